@@ -106,3 +106,20 @@ def with_row_numbers(
     return with_run_ids(df, keys, order, F.lit(True), bucket, name).withColumn(
         name, F.col(name) - 1 + start
     )
+
+
+def with_row_index(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Number rows 0, 1, 2, ... in scan order without a single-task window.
+
+    Each partition's rows are numbered locally (``monotonically_increasing_id``
+    keeps the partition in its upper bits), and a per-partition count table,
+    one row per partition, supplies the offsets.
+    """
+    d = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
+    d = d.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = d.groupBy("_pid").agg(F.count("*").alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    return d.join(offsets, "_pid").withColumn(name, F.col("_off") + F.col("_local")).drop(
+        "_mid", "_pid", "_local", "_off"
+    )
