@@ -304,3 +304,28 @@ def light_features(rows: DataFrame, prefix: str = "phone_light_") -> DataFrame:
     return rows.groupBy(*SEG).agg(
         F.count("*").alias(f"{prefix}count"), *describe("double_light_lux", "lux", prefix=prefix)
     )
+
+
+def update_app_catalogue(catalogue: DataFrame, launched: DataFrame) -> DataFrame:
+    """Complete the catalogue: packages without a genre take it from their stored store page.
+
+    The genre is the text of the ``itemprop="genre"`` element, lower-cased,
+    spaces and ``&`` removed; ``unknown`` when there is no page, no such
+    element, or the page says Not Found. Returns package_name, genre, source.
+    """
+    names = catalogue.select("package_name").unionByName(launched.select("package_name")).distinct()
+    c = names.join(catalogue, "package_name", "left")
+    found = F.regexp_extract(F.col("store_page"), r'itemprop="genre"[^>]*>([^<]*)<', 1)
+    page_genre = F.regexp_replace(F.lower(found), r"[\s&]", "")
+    from_page = (
+        F.when(F.col("store_page").isNull(), F.lit("unknown"))
+        .when(F.col("store_page").contains("Not Found"), F.lit("unknown"))
+        .when(page_genre == "", F.lit("unknown"))
+        .otherwise(page_genre)
+    )
+    has = F.col("genre").isNotNull()
+    return c.select(
+        "package_name",
+        F.when(has, F.trim("genre")).otherwise(from_page).alias("genre"),
+        F.when(has, F.lit("catalogue")).otherwise(F.lit("page")).alias("source"),
+    )

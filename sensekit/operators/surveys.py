@@ -178,7 +178,7 @@ def episode_summary(episodes: DataFrame) -> DataFrame:
     )
 
 
-def phase_summary(phases: DataFrame, cohorts: DataFrame) -> DataFrame:
+def phase_summary(phases: DataFrame, cohorts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number of phases and min, max, mean phase length per participant and study group."""
     lengths = phases.groupBy("pid", "phase_id", "phase").agg(F.count("*").alias("days"))
     per_pid = lengths.groupBy("pid", "phase").agg(
