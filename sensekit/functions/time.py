@@ -11,7 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c) -> Column:
@@ -20,14 +24,14 @@ def col(c) -> Column:
 
 def utc_wallclock(ms) -> Column:
     """Epoch milliseconds -> UTC wall clock (TIMESTAMP_NTZ, millisecond precision)."""
-    return F.timestamp_add("MILLISECOND", col(ms), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", col(ms), epoch_ntz())
 
 
 def local_wallclock(ms, tz, whole_seconds: bool = True) -> Column:
     """Epoch milliseconds -> wall clock in zone ``tz``; truncated to the second by default."""
     m = col(ms)
     base = (
-        F.timestamp_add("SECOND", F.floor(m / 1000), EPOCH_NTZ)
+        F.timestamp_add("SECOND", F.floor(m / 1000), epoch_ntz())
         if whole_seconds
         else utc_wallclock(m)
     )
@@ -40,7 +44,7 @@ def wallclock_to_ms(ntz, tz) -> Column:
     A repeated hour takes the earlier instant; a skipped hour moves forward.
     Use :func:`is_real_wallclock` to drop skipped times.
     """
-    return F.timestamp_diff("MILLISECOND", EPOCH_NTZ, F.convert_timezone(col(tz), F.lit("UTC"), col(ntz)))
+    return F.timestamp_diff("MILLISECOND", epoch_ntz(), F.convert_timezone(col(tz), F.lit("UTC"), col(ntz)))
 
 
 def is_real_wallclock(ntz, tz) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.time import (
     DAY_MS,
-    EPOCH_NTZ,
     daily_key,
     date_start,
     duration_text_ms,
@@ -301,7 +300,6 @@ def whole_day_instances(df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "EPOCH_NTZ",
     "assign_segments",
     "daily_segments",
     "day_bounds",

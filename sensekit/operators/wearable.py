@@ -109,12 +109,8 @@ def exclude_sleep(samples: DataFrame, sleep: DataFrame) -> DataFrame:
     return x.join(s, cond, "left_anti").drop("_sd")
 
 
-CALORIE_CLASSES = {
-    "sedentary": F.col("level") == 0,
-    "lightlyactive": F.col("level") == 1,
-    "fairlyactive": F.col("level") == 2,
-    "veryactive": F.col("level") == 3,
-}
+# activity classes of intraday calorie samples by level
+CALORIE_LEVELS = {"sedentary": 0, "lightlyactive": 1, "fairlyactive": 2, "veryactive": 3}
 
 
 def calorie_episode_features(rows: DataFrame, gap_minutes: int = 5, mvpa_level: int = 2) -> DataFrame:
@@ -124,7 +120,7 @@ def calorie_episode_features(rows: DataFrame, gap_minutes: int = 5, mvpa_level:
     Classes are levels 0-3 and mvpa (level >= ``mvpa_level``). Per class:
     countepisode and sum, avg, min, max, std of duration (sum 0 when none).
     """
-    classes = dict(CALORIE_CLASSES)
+    classes = {name: F.col("level") == lv for name, lv in CALORIE_LEVELS.items()}
     classes["mvpa"] = F.col("level") >= mvpa_level
     parts = [rows.filter(cond).withColumn("_class", F.lit(name)) for name, cond in classes.items()]
     u = parts[0]

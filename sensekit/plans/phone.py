@@ -33,8 +33,8 @@ YIELD_SENSORS = (
 def participant_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device table of the roster, written with a report of invalid roster rows."""
     study = Study(spark, data_dir)
-    write_table(invalid_devices(study.devices), output_path(spark, "roster_problems"), partition_by=None)
-    return write_table(study.devices, output_path(spark, "devices"), partition_by=None)
+    write_table(invalid_devices(study.devices), output_path(spark, data_dir, "roster_problems"), partition_by=None)
+    return write_table(study.devices, output_path(spark, data_dir, "devices"), partition_by=None)
 
 
 def timezone_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def unified_calls(study: Study) -> DataFrame:
 def ingest_phone_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest job for calls: roster phones, repeats once, iOS sequences to calls, written per participant."""
     study = Study(spark, data_dir)
-    return write_table(unified_calls(study), output_path(spark, "phone_calls"))
+    return write_table(unified_calls(study), output_path(spark, data_dir, "phone_calls"))
 
 
 def call_feature_rows(study: Study) -> DataFrame:
@@ -151,7 +151,7 @@ def ingest_phone_accelerometer(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = study.phone("phone_accelerometer").select(
         "pid", "device_id", "timestamp", "double_values_0", "double_values_1", "double_values_2"
     )
-    return write_table(rows, output_path(spark, "phone_accelerometer"))
+    return write_table(rows, output_path(spark, data_dir, "phone_accelerometer"))
 
 
 def accelerometer_magnitude_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def ingest_phone_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     out = unified_screen(study).select("pid", "device_id", "timestamp", "screen_status")
     unknown = unknown_device_rows(study.table("phone_screen"), study.phone_owners)
-    write_table(unknown, output_path(spark, "phone_screen_unknown_devices"), partition_by=None)
-    return write_table(out, output_path(spark, "phone_screen"))
+    write_table(unknown, output_path(spark, data_dir, "phone_screen_unknown_devices"), partition_by=None)
+    return write_table(out, output_path(spark, data_dir, "phone_screen"))
 
 
 def localize_screen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,21 @@ def daily_screen_feature_rows(study: Study) -> DataFrame:
 def daily_screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: screen events -> unlock episodes -> daily unlock features, written per participant."""
     study = Study(spark, data_dir)
-    return write_table(daily_screen_feature_rows(study), output_path(spark, "features/phone_screen"))
+    return write_table(daily_screen_feature_rows(study), output_path(spark, data_dir, "features/phone_screen"))
+
+
+def stream_screen_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingest of the study's screen files; a rerun resumes from its saved progress."""
+    from ..streaming.screen import read_ingested, start_screen_ingest
+
+    study = Study(spark, data_dir)
+    out = output_path(spark, data_dir, "stream/phone_screen")
+    q = start_screen_ingest(
+        spark,
+        f"{data_dir.rstrip('/')}/phone_screen*.parquet",
+        study.table("participants"),
+        out,
+        output_path(spark, data_dir, "stream/_checkpoints/phone_screen"),
+    )
+    q.awaitTermination()
+    return read_ingested(spark, out)

@@ -20,9 +20,9 @@ def fitbit_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each distinct payload into a data kind or quarantine it; good and bad payloads are written apart."""
     study = Study(spark, data_dir)
     c = fb.classify_payloads(_raw(study), study.fitbit_owners)
-    c = write_table(c, output_path(spark, "fitbit_payloads_classified"), partition_by=None)
-    write_table(c.filter(F.col("reason").isNull()), output_path(spark, "fitbit_payloads"), partition_by="kind")
-    write_table(c.filter(F.col("reason").isNotNull()), output_path(spark, "fitbit_quarantine"), partition_by="reason")
+    c = write_table(c, output_path(spark, data_dir, "fitbit_payloads_classified"), partition_by=None)
+    write_table(c.filter(F.col("reason").isNull()), output_path(spark, data_dir, "fitbit_payloads"), partition_by="kind")
+    write_table(c.filter(F.col("reason").isNotNull()), output_path(spark, data_dir, "fitbit_quarantine"), partition_by="reason")
     return c.select("device_id", "timestamp", "pid", "kind", "reason", "copies")
 
 

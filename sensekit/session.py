@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,9 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under the shared folder."""
-    return f"{shared_dir(spark)}/sensekit/{name}"
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of a named output table of the study stored at ``data_dir``.
+
+    Outputs of different input folders never share a location, so one
+    study's partitions cannot leak into another's table.
+    """
+    scope = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/sensekit/{scope}/{name}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
