@@ -1,0 +1,209 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, for testing them.
+
+Each constant is a complete query over the study tables registered as views
+under their names. The SQL takes a different route from the Spark code where
+it can: an ``ASOF JOIN`` for zones, the screen rules as staged filters, and
+clipped durations summed over explicit minute slices.
+"""
+
+_OWNERS = """
+owner_ids AS (
+    SELECT DISTINCT pid, device_id, pos, platforms, n_ids FROM (
+        SELECT pid,
+               trim(unnest(ids)) AS device_id,
+               generate_subscripts(ids, 1) AS pos,
+               list_filter(list_transform(string_split(coalesce(phone_platforms, ''), ';'), lambda x: lower(trim(x))), lambda x: x <> '') AS platforms,
+               len(ids) AS n_ids
+        FROM (SELECT pid, phone_platforms,
+                     list_filter(list_transform(string_split(coalesce(phone_device_ids, ''), ';'), lambda x: trim(x)), lambda x: x <> '') AS ids
+              FROM participants)
+    )
+),
+owners AS (
+    SELECT device_id, min(pid) AS pid,
+           min(CASE WHEN len(platforms) = 1 THEN platforms[1] WHEN len(platforms) = n_ids THEN platforms[pos] END) AS platform
+    FROM owner_ids GROUP BY device_id HAVING count(DISTINCT pid) = 1
+)"""
+
+_HISTORY = r"""
+zone_rows AS (
+    SELECT DISTINCT device_id, "timestamp",
+           trim(regexp_extract(timezone, '([A-Za-z][A-Za-z_]*(/[A-Za-z0-9_+\-]+)+)', 1)) AS tzcode
+    FROM timezones WHERE "timestamp" IS NOT NULL
+),
+zone_marked AS (
+    SELECT *, lag(tzcode) OVER (PARTITION BY device_id ORDER BY "timestamp", tzcode) AS prev_tz
+    FROM zone_rows WHERE tzcode <> ''
+),
+zone_history AS (
+    SELECT device_id, tzcode, "timestamp" AS valid_from,
+           lead("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp", tzcode) AS valid_to
+    FROM zone_marked WHERE prev_tz IS NULL OR prev_tz <> tzcode
+)"""
+
+
+def _zoned(table: str, name: str = "zoned") -> str:
+    """Rows of roster phones of ``table`` (distinct) with their as-of zone and local wall clock."""
+    return f"""
+{name}_raw AS (SELECT DISTINCT t.*, o.pid, o.platform FROM {table} t JOIN owners o USING (device_id)),
+{name}_asof AS (
+    SELECT r.*, h.tzcode,
+           (SELECT min(valid_from) FROM zone_history z WHERE z.device_id = r.device_id) AS first_from
+    FROM {name}_raw r ASOF LEFT JOIN zone_history h ON r.device_id = h.device_id AND r."timestamp" >= h.valid_from
+),
+{name} AS (
+    SELECT * EXCLUDE (tzcode, first_from),
+           coalesce(tzcode, 'America/New_York') AS local_timezone,
+           timezone(coalesce(tzcode, 'America/New_York'), make_timestamptz(("timestamp" // 1000) * 1000000)) AS local_date_time
+    FROM {name}_asof WHERE first_from IS NULL OR "timestamp" >= first_from
+)"""
+
+
+TIMEZONE_HISTORY_SQL = f"WITH {_HISTORY.strip()}\nSELECT device_id, tzcode, valid_from, valid_to FROM zone_history"
+
+DOMINANT_TIMEZONE_SQL = f"""WITH {_HISTORY.strip()},
+spans AS (
+    SELECT device_id, tzcode, valid_from,
+           least(coalesce(valid_to, 1775433600000), 1775433600000) - valid_from AS len
+    FROM zone_history WHERE valid_from <= 1775433600000
+)
+SELECT device_id, arg_max(tzcode, (len, -valid_from)) AS dominant_tz, max(len) AS longest_ms
+FROM spans GROUP BY device_id"""
+
+APP_CATEGORIES_SQL = """SELECT a."timestamp", a.device_id, a.package_name, a.application_name, a.is_system_app,
+       lower(trim(c.genre)) AS genre
+FROM (SELECT DISTINCT * FROM phone_apps) a LEFT JOIN app_catalogue c USING (package_name)"""
+
+INGEST_PHONE_ACCELEROMETER_SQL = f"""WITH {_OWNERS.strip()}
+SELECT o.pid, a.device_id, a."timestamp", a.double_values_0, a.double_values_1, a.double_values_2
+FROM (SELECT DISTINCT * FROM phone_accelerometer) a JOIN owners o USING (device_id)"""
+
+CLEAN_LOCATIONS_SQL = f"""WITH {_OWNERS.strip()},
+fixes AS (
+    SELECT DISTINCT o.pid, l.* FROM phone_locations l JOIN owners o USING (device_id)
+    WHERE l.double_latitude IS NOT NULL AND l.double_longitude IS NOT NULL
+      AND l.double_latitude <> 0 AND l.double_longitude <> 0
+)
+SELECT pid, device_id, "timestamp", double_latitude, double_longitude, double_bearing, double_speed,
+       double_altitude, provider, accuracy
+FROM fixes
+QUALIFY row_number() OVER (
+    PARTITION BY pid, "timestamp"
+    ORDER BY accuracy ASC NULLS LAST, provider, device_id, double_latitude NULLS LAST, double_longitude NULLS LAST,
+             double_bearing NULLS LAST, double_speed NULLS LAST, double_altitude NULLS LAST) = 1"""
+
+
+def _screen_episode_ctes(source: str) -> str:
+    """The unlock-episode rules as successive filters over ``source`` (pid, device_id, timestamp, screen_status, platform)."""
+    w = "PARTITION BY device_id ORDER BY \"timestamp\", screen_status"
+    return f"""
+ios_marks AS (
+    SELECT *, lag(screen_status) OVER ({w}) AS ps, lead(screen_status) OVER ({w}) AS ns
+    FROM {source} WHERE platform = 'ios'
+),
+screen_rows AS (
+    SELECT pid, device_id, "timestamp", screen_status, local_timezone FROM {source} WHERE platform IS DISTINCT FROM 'ios'
+    UNION ALL
+    SELECT pid, device_id, "timestamp", CASE WHEN screen_status = 2 THEN 0 ELSE screen_status END, local_timezone
+    FROM ios_marks WHERE (screen_status = 3 AND ns = 2) OR (screen_status = 2 AND ps = 3)
+),
+s1 AS (SELECT *, lag(screen_status) OVER ({w}) AS ps, lag("timestamp") OVER ({w}) AS pt FROM screen_rows),
+s1_kept AS (SELECT * EXCLUDE (ps, pt) FROM s1 WHERE NOT coalesce(screen_status = 2 AND ps = 1 AND "timestamp" - pt < 50, false)),
+s2 AS (SELECT *, lag(screen_status) OVER ({w}) AS ps, lag("timestamp") OVER ({w}) AS pt FROM s1_kept),
+s2_kept AS (SELECT * EXCLUDE (ps, pt) FROM s2 WHERE NOT coalesce(screen_status = 2 AND ps = 0 AND "timestamp" - pt < 50, false)),
+s3 AS (
+    SELECT *, lag(screen_status) OVER ({w}) AS ps, lag("timestamp") OVER ({w}) AS pt,
+              lead(screen_status) OVER ({w}) AS ns, lead("timestamp") OVER ({w}) AS nt
+    FROM s2_kept
+),
+swapped AS (
+    SELECT pid, device_id, "timestamp", local_timezone, screen_status AS orig,
+           CASE WHEN screen_status = 1 AND ps = 3 AND "timestamp" - pt < 800 THEN 3
+                WHEN screen_status = 3 AND ns = 1 AND nt - "timestamp" < 800 THEN 1
+                ELSE screen_status END AS st
+    FROM s3
+),
+no_on AS (
+    SELECT *, lead(st) OVER (PARTITION BY device_id ORDER BY "timestamp", orig) AS next_st,
+              lead("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp", orig) AS next_ts
+    FROM swapped WHERE st <> 1
+),
+episodes AS (
+    SELECT pid, device_id, local_timezone,
+           row_number() OVER (PARTITION BY device_id ORDER BY "timestamp") - 1 AS episode_id,
+           "timestamp" AS start_timestamp, next_ts AS end_timestamp
+    FROM no_on WHERE st = 3 AND next_st = 0
+)"""
+
+
+SCREEN_EPISODES_SQL = f"""WITH {_OWNERS.strip()},
+screen_src AS (
+    SELECT DISTINCT s.*, o.pid, o.platform, NULL AS local_timezone FROM phone_screen s JOIN owners o USING (device_id)
+),{_screen_episode_ctes("screen_src")}
+SELECT pid, device_id, episode_id, start_timestamp, end_timestamp FROM episodes"""
+
+RESAMPLE_EPISODES_SQL = f"""WITH {_OWNERS.strip()},
+screen_src AS (
+    SELECT DISTINCT s.*, o.pid, o.platform, NULL AS local_timezone FROM phone_screen s JOIN owners o USING (device_id)
+),{_screen_episode_ctes("screen_src")}
+SELECT pid, device_id, episode_id, CAST(i AS INTEGER) AS slice,
+       start_timestamp + 60000 * i AS start_timestamp,
+       least(end_timestamp, start_timestamp + 60000 * i + 59999) AS end_timestamp
+FROM episodes, range(0, 1 + (end_timestamp - start_timestamp) // 60001) AS r(i)"""
+
+DAILY_SCREEN_FEATURES_SQL = f"""WITH {_OWNERS.strip()},{_HISTORY}, {_zoned("phone_screen").strip()},{_screen_episode_ctes("zoned")},
+days AS (
+    SELECT e.*, d::DATE AS local_date
+    FROM episodes e,
+         generate_series(timezone(local_timezone, make_timestamptz(start_timestamp * 1000))::DATE,
+                         timezone(local_timezone, make_timestamptz(end_timestamp * 1000))::DATE,
+                         INTERVAL 1 DAY) AS g(d)
+),
+clipped AS (
+    SELECT pid, local_timezone, local_date,
+           greatest(start_timestamp, epoch_ms(local_date::TIMESTAMP AT TIME ZONE local_timezone)) AS a,
+           least(end_timestamp, epoch_ms((local_date::TIMESTAMP + INTERVAL '23:59:59.999') AT TIME ZONE local_timezone)) AS b
+    FROM days
+),
+sliced AS (
+    SELECT pid, local_timezone, local_date, a, b,
+           sum(least(a + 60000 * i + 59999, b) - (a + 60000 * i)) / 60000.0 AS duration
+    FROM clipped, range(0, (b - a) // 60000 + 1) AS r(i)
+    WHERE a <= b
+    GROUP BY ALL
+)
+SELECT pid,
+       'daily#' || strftime(local_date, '%Y-%m-%d') || ' 00:00:00,' || strftime(local_date, '%Y-%m-%d') || ' 23:59:59' AS local_segment,
+       count(*) AS phone_screen_countepisodeunlock,
+       sum(duration) AS phone_screen_sumdurationunlock,
+       max(duration) AS phone_screen_maxdurationunlock,
+       min(duration) AS phone_screen_mindurationunlock,
+       avg(duration) AS phone_screen_avgdurationunlock,
+       stddev_samp(duration) AS phone_screen_stddurationunlock,
+       min(hour(t) * 60 + minute(t) + second(t) / 60.0) AS phone_screen_firstuseafter00unlock
+FROM (SELECT *, timezone(local_timezone, make_timestamptz((a // 1000) * 1000000)) AS t FROM sliced)
+GROUP BY pid, local_date"""
+
+ACCELEROMETER_MAGNITUDE_FEATURES_SQL = f"""WITH {_OWNERS.strip()},{_HISTORY}, {_zoned("phone_accelerometer").strip()}
+SELECT pid,
+       'daily#' || strftime(local_date_time, '%Y-%m-%d') || ' 00:00:00,' || strftime(local_date_time, '%Y-%m-%d') || ' 23:59:59' AS local_segment,
+       max(m) AS phone_accelerometer_maxmagnitude, min(m) AS phone_accelerometer_minmagnitude,
+       avg(m) AS phone_accelerometer_avgmagnitude, median(m) AS phone_accelerometer_medianmagnitude,
+       stddev_samp(m) AS phone_accelerometer_stdmagnitude
+FROM (SELECT *, sqrt(double_values_0 ^ 2 + double_values_1 ^ 2 + double_values_2 ^ 2) AS m FROM zoned)
+GROUP BY ALL"""
+
+EPISODE_SUMMARY_SQL = f"""WITH {_OWNERS.strip()},{_HISTORY},
+log_dedup AS (
+    SELECT o.pid, l.device_id, min(l."timestamp") AS "timestamp", l.log_message
+    FROM phone_log l JOIN owners o USING (device_id)
+    GROUP BY o.pid, l.device_id, l.log_message, l."timestamp" // 1000
+),
+log_first AS (
+    SELECT pid, arg_min(device_id, "timestamp") AS device_id, min("timestamp") AS "timestamp", log_message
+    FROM log_dedup GROUP BY pid, log_message, "timestamp" // 1000
+),{_zoned("log_first").strip().replace("SELECT DISTINCT t.*, o.pid, o.platform FROM log_first t JOIN owners o USING (device_id)", "SELECT t.*, NULL AS platform FROM log_first t")}
+SELECT pid, CAST(hour(local_date_time) // 6 * 6 AS INTEGER) AS part, count(*) AS episodes,
+       count(*) FILTER (WHERE trim(substr(log_message, 13)) <> '') AS with_notes
+FROM zoned WHERE starts_with(log_message, 'episode|log|')
+GROUP BY ALL"""
