@@ -31,6 +31,18 @@ def day_bucket(ts_col: str = "timestamp", size_ms: int = DAY_MS) -> Column:
     return F.floor(F.col(ts_col) / F.lit(size_ms))
 
 
+def _keyed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Rows with a non-null key and their (never null) bucket.
+
+    Filtering the keys here, rather than letting the planner infer it on some
+    branches only, keeps every branch's shuffle identical so it is reused.
+    """
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.filter(cond).withColumn(_B, F.coalesce(bucket.cast("long"), F.lit(-(2**62))))
+
+
 def _cols(names: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
@@ -48,27 +60,25 @@ def with_neighbours(
 
     Neighbours are found in ``order`` within ``keys``; the first row of a key
     has a null ``prev`` and the last a null ``next``.
+
+    Two windows, no join: the first runs per (key, bucket); the second puts
+    the first and last row of every bucket of a key together (two rows per
+    bucket) while other rows stay in their bucket, so a bucket's first row
+    finds the previous non-empty bucket's last row, and vice versa.
     """
     bucket = bucket if bucket is not None else day_bucket(order[0])
     rec = F.struct(*[F.col(c) for c in carry])
-    ordkey = F.struct(*_cols(order))
-    d = df.withColumn(_B, bucket).withColumn("_rec", rec).withColumn("_ord", ordkey)
-    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
-    d = d.withColumn("_p", F.lag("_rec").over(w)).withColumn("_n", F.lead("_rec").over(w))
-    edges = d.groupBy(*keys, _B).agg(
-        F.max_by("_rec", "_ord").alias("_last"), F.min_by("_rec", "_ord").alias("_first")
-    )
-    we = Window.partitionBy(*keys).orderBy(_B)
-    edges = edges.select(
-        *keys,
-        _B,
-        F.lag("_last").over(we).alias("_pe"),
-        F.lead("_first").over(we).alias("_ne"),
+    d = _keyed(df, keys, bucket).withColumn("_rec", rec)
+    w1 = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
+    d = d.withColumn("_p", F.lag("_rec").over(w1)).withColumn("_n", F.lead("_rec").over(w1))
+    edge = F.col("_p").isNull() | F.col("_n").isNull()
+    w2 = Window.partitionBy(*keys, F.when(edge, F.lit(None).cast("long")).otherwise(F.col(_B))).orderBy(*_cols(order))
+    d = d.withColumn("_pe", F.lag("_rec").over(w2)).withColumn("_ne", F.lead("_rec").over(w2))
+    return d.select(
+        *df.columns,
+        F.when(F.col("_p").isNull(), F.col("_pe")).otherwise(F.col("_p")).alias(prev_name),
+        F.when(F.col("_n").isNull(), F.col("_ne")).otherwise(F.col("_n")).alias(next_name),
     )
-    out = d.join(edges, [*keys, _B], "inner")
-    return out.withColumn(prev_name, F.coalesce("_p", "_pe")).withColumn(
-        next_name, F.coalesce("_n", "_ne")
-    ).drop("_p", "_n", "_pe", "_ne", "_rec", "_ord", _B)
 
 
 def with_run_ids(
@@ -82,16 +92,23 @@ def with_run_ids(
     """Number runs: ``run_id`` counts rows where ``starts`` holds, up to and including this row.
 
     ``starts`` should be true on the first row of each key so ids begin at 1.
+    Three windows, no join: a running count per (key, bucket); over the last
+    rows of a key's buckets (gathered as in :func:`with_neighbours`) the sum
+    of earlier buckets' counts; that offset spread over its bucket.
     """
     bucket = bucket if bucket is not None else day_bucket(order[0])
-    d = df.withColumn(_B, bucket).withColumn("_s", F.coalesce(starts.cast("long"), F.lit(0)))
-    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_local", F.sum("_s").over(w))
-    totals = d.groupBy(*keys, _B).agg(F.sum("_s").alias("_n"))
-    we = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, _B, F.coalesce(F.sum("_n").over(we), F.lit(0)).alias("_off"))
-    out = d.join(totals, [*keys, _B], "inner")
-    return out.withColumn(run_name, F.col("_off") + F.col("_local")).drop("_s", "_local", "_off", _B)
+    d = _keyed(df, keys, bucket).withColumn("_s", F.coalesce(starts.cast("long"), F.lit(0)))
+    w1 = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
+    d = d.withColumn("_local", F.sum("_s").over(w1.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_last", F.lead(F.lit(1)).over(w1).isNull()
+    )
+    w2 = Window.partitionBy(*keys, F.when(F.col("_last"), F.lit(None).cast("long")).otherwise(F.col(_B))).orderBy(
+        *_cols(order)
+    )
+    d = d.withColumn("_off", F.coalesce(F.sum("_local").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    w3 = Window.partitionBy(*keys, _B)
+    d = d.withColumn("_boff", F.max(F.when(F.col("_last"), F.col("_off"))).over(w3))
+    return d.withColumn(run_name, F.col("_boff") + F.col("_local")).drop("_s", "_local", "_last", "_off", "_boff", _B)
 
 
 def with_row_numbers(
