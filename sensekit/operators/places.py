@@ -25,6 +25,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .locations import haversine_m
 
 METRES_PER_DEGREE = 111_120.0
@@ -83,6 +84,8 @@ def cluster_places(
     pts = pts.join(extra, [*keys, "lat", "lon"], "left").withColumn(
         "core", (F.col("cell_w") + F.coalesce("_extra", F.lit(0)) >= min_samples) & (F.col("_npts") >= min_samples)
     )
+    # distinct points with their core flag feed four joins below; written once
+    pts = cut_lineage(pts.select(*keys, "lat", "lon", "rows", "cx", "cy", "core"))
     core = pts.filter("core").select(*keys, "lat", "lon", "cx", "cy")
     # cell graph: a core cell links to a nearby core cell when two core points are within eps
     links = _nearby_pairs(core, core, keys, eps).filter(

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from ..operators import places as pl
 from ..operators.locations import mark_stationary
+from ..session import cut_lineage
 from .locations import cleaned_fixes
 from .study import Study
 
 
 def clustered_rows(study: Study) -> DataFrame:
     """Accurate fixes with speed, zone, local time and a cluster label from their stationary points."""
-    rows = study.daily(mark_stationary(cleaned_fixes(study)))
+    # The localized fixes feed several self-joins below; they are written once
+    # so each branch reads the table instead of re-running zone assignment.
+    rows = cut_lineage(study.daily(mark_stationary(cleaned_fixes(study))))
     labels = pl.cluster_places(rows.filter("stationary")).select("pid", "timestamp", "cluster")
     return rows.join(labels, ["pid", "timestamp"], "left").withColumn(
         "cluster", F.when(F.col("stationary"), F.col("cluster"))
