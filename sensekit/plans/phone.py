@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sequence import with_row_index
+from ..operators import bluetooth as bt
 from ..operators import phone as ph
 from ..operators.episodes import clip_to_daily
 from ..operators.segments import event_segments as build_event_segments
@@ -13,7 +14,7 @@ from ..operators.segments import validate_event_segments as find_violations
 from ..operators.segments import day_bounds
 from ..operators.timezones import dominant_timezone as longest_zone
 from ..operators.timezones import participant_dominant_timezone
-from ..session import output_path
+from ..session import cut_lineage, output_path
 from ..sources.roster import invalid_devices
 from ..sources.sinks import write_table
 from .study import Study
@@ -133,6 +134,19 @@ def bluetooth_scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ph.scan_features(study.phone_daily("phone_bluetooth"), "bt_address")
 
 
+def bluetooth_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's scanned addresses classed as own or other by scan frequency and days seen."""
+    study = Study(spark, data_dir)
+    return bt.bluetooth_ownership(study.phone_daily("phone_bluetooth"))
+
+
+def bluetooth_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily scan features for all, own and other Bluetooth devices."""
+    study = Study(spark, data_dir)
+    rows = cut_lineage(study.phone_daily("phone_bluetooth"))
+    return bt.bluetooth_device_features(rows, bt.bluetooth_ownership(rows))
+
+
 def custom_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user aggregate (mean RSSI) per daily instance, named like built-in features."""
     from ..operators.reports import custom_features
