@@ -287,6 +287,10 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
 
 # ---------------------------------------------------------------- daily features
 
+def _turn(o, a, b) -> float:
+    return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+
 def _diameter(pdf: pd.DataFrame) -> pd.DataFrame:
     """Largest distance between two points of the group, over its convex hull."""
     pts = np.unique(pdf[["x", "y"]].to_numpy(), axis=0)
@@ -296,7 +300,7 @@ def _diameter(pdf: pd.DataFrame) -> pd.DataFrame:
         def half(seq):
             h = []
             for p in seq:
-                while len(h) >= 2 and np.cross(h[-1] - h[-2], p - h[-2]) <= 0:
+                while len(h) >= 2 and _turn(h[-2], h[-1], p) <= 0:
                     h.pop()
                 h.append(p)
             return h[:-1]
