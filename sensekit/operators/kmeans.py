@@ -1,12 +1,11 @@
 """Lloyd's k-means for many small problems at once, as Spark jobs.
 
 Each problem is identified by ``keys`` (for example a participant and a
-cluster count). Points stay in a table partitioned by those keys; each
-iteration joins them with the current centres of the still-moving problems
-(a few rows per problem), assigns every point to its nearest centre and
-recomputes the centres as weighted means with a partial aggregation. No
-problem is ever gathered into one task, so a participant with millions of
-points costs no more memory than one with ten.
+cluster count). Each iteration joins the points with the current centres of
+the still-moving problems (a few rows per problem), assigns every point to
+its nearest centre and recomputes the centres as weighted means with a
+partial aggregation. No problem is ever gathered into one task, so a
+participant with millions of points costs no more memory than one with ten.
 
 A problem stops when its centres move by at most ``tol`` times the mean
 per-dimension variance of its points (squared shift, summed over centres),
@@ -56,8 +55,10 @@ def kmeans(
     """
     w = F.col(weight) if weight else F.lit(1.0)
     pts = points.withColumn("_w", w.cast("double"))
-    # cluster the points by problem once; every round's join reuses this layout
-    pts = cut_lineage(pts.repartition(*keys))
+    # written once and left in place: each round joins them with the few centre
+    # rows per problem (broadcast when small), and the new means are summed
+    # map-side, so a participant with most of the points is not one task
+    pts = cut_lineage(pts)
     spread = pts.groupBy(*keys).agg(
         (reduce(lambda a, b: a + b, [F.var_pop(d) for d in dims]) / len(dims) * tol).alias("_tol")
     )
