@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sequence import with_neighbours, with_row_numbers
-from ..functions.time import daily_key, local_wallclock
+from ..functions.time import daily_key, local_wallclock, wallclock_to_ms
 from ..session import cut_lineage
 from .kmeans import kmeans
 from .segments import day_bounds
@@ -383,3 +383,69 @@ def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, r
         F.greatest(F.lit(1440.0) - used, zero).alias("minsmissing"),
         used.alias("minutes_data_used"),
     )
+
+
+# ----------------------------------------------------------------- routine index
+
+def _within_counts(points: DataFrame, keys: list[str], radius_m: float) -> DataFrame:
+    """Per point (``keys``, ``local_date``): other points of its ``keys`` within ``radius_m``.
+
+    Cells of side radius/sqrt(2): points of one cell are all within the
+    radius and are counted by aggregation; only points of the 5 x 5 block of
+    cells around are tested in pairs.
+    """
+    side = radius_m / math.sqrt(2)
+    p = points.withColumn("cx", F.floor(F.col("x") / side)).withColumn("cy", F.floor(F.col("y") / side))
+    own = p.groupBy(*keys, "cx", "cy").agg(F.count("*").alias("_own"))
+    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in range(-2, 3) for dy in range(-2, 3)
+                     if (dx, dy) != (0, 0)])
+    a = p.select(*keys, "local_date", "x", "y", "cx", "cy").withColumn("_o", F.explode(offs)).select(
+        *keys, "local_date", F.col("x").alias("_ax"), F.col("y").alias("_ay"),
+        (F.col("cx") + F.col("_o.dx")).alias("cx"), (F.col("cy") + F.col("_o.dy")).alias("cy"),
+    )
+    near = a.join(p.select(*keys, "cx", "cy", "x", "y"), [*keys, "cx", "cy"]).filter(
+        F.hypot(F.col("x") - F.col("_ax"), F.col("y") - F.col("_ay")) <= radius_m
+    ).groupBy(*keys, "local_date").agg(F.count("*").alias("_near"))
+    return p.join(own, [*keys, "cx", "cy"]).join(near, [*keys, "local_date"], "left").select(
+        *keys, "local_date", (F.col("_own") - 1 + F.coalesce("_near", F.lit(0))).alias("within")
+    )
+
+
+def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200.0) -> DataFrame:
+    """``circdnrtn`` and ``wkenddayrtn`` per participant and local day.
+
+    Each day is checked at the 24 local half hours (00:30 ... 23:30): the
+    position is that of the segment covering the instant (a flight is
+    interpolated). Two days agree at a checkpoint when both have a position
+    and they lie within ``radius_m``. ``circdnrtn`` is the mean share of
+    agreeing checkpoints over all other days of the participant;
+    ``wkenddayrtn`` the same over other days of the same kind (Saturday and
+    Sunday, or weekdays).
+    """
+    tz = F.col("tz")
+    s = trajectory.join(zones.select("pid", "tz"), "pid")
+    first = F.date_trunc("HOUR", local_wallclock(F.col("t0"), tz))
+    last = local_wallclock(F.col("t1"), tz)
+    marks = F.sequence(F.timestamp_add("MINUTE", F.lit(-30), first), last, F.expr("INTERVAL 30 MINUTES"))
+    c = s.withColumn("_wc", F.explode(marks)).filter(F.minute("_wc") == 30)
+    c = c.withColumn("_ms", wallclock_to_ms(F.col("_wc"), tz)).filter((F.col("_ms") >= F.col("t0")) & (F.col("_ms") < F.col("t1")))
+    frac = F.when(F.col("t1") > F.col("t0"), (F.col("_ms") - F.col("t0")) / (F.col("t1") - F.col("t0"))).otherwise(0.0)
+    c = c.select(
+        "pid", F.to_date("_wc").alias("local_date"), F.hour("_wc").alias("hour"),
+        (F.col("x0") + frac * (F.col("x1") - F.col("x0"))).alias("x"),
+        (F.col("y0") + frac * (F.col("y1") - F.col("y0"))).alias("y"),
+    ).dropDuplicates(["pid", "local_date", "hour"])
+    c = c.withColumn("weekend", F.dayofweek("local_date").isin(1, 7))
+    c = cut_lineage(c)
+    days = c.groupBy("pid").agg(F.count_distinct("local_date").alias("_n"))
+    kind_days = c.groupBy("pid", "weekend").agg(F.count_distinct("local_date").alias("_nk"))
+    all_days = _within_counts(c, ["pid", "hour"], radius_m).groupBy("pid", "local_date").agg(F.sum("within").alias("_a"))
+    same_kind = _within_counts(c, ["pid", "hour", "weekend"], radius_m).groupBy("pid", "weekend", "local_date").agg(
+        F.sum("within").alias("_k")
+    )
+    out = same_kind.join(all_days, ["pid", "local_date"]).join(days, "pid").join(kind_days, ["pid", "weekend"])
+    return out.select(
+        "pid", "local_date",
+        F.coalesce(F.try_divide(F.col("_a"), 24.0 * (F.col("_n") - 1)), F.lit(0.0)).alias("circdnrtn"),
+        F.coalesce(F.try_divide(F.col("_k"), 24.0 * (F.col("_nk") - 1)), F.lit(0.0)).alias("wkenddayrtn"),
+    )

@@ -46,6 +46,8 @@ def significant_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_mobility_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-day home time, distance, gyration, diameter, flights, pause probability and significant places."""
+    """Per-day home time, distance, gyration, diameter, flights, pause probability, significant places and routine."""
     traj, zones, places = _places(Study(spark, data_dir))
-    return mob.daily_mobility(traj, places, zones)
+    routine = mob.routine_index(traj, zones)
+    daily = mob.daily_mobility(traj, places, zones).join(routine, ["pid", "local_date"], "left")
+    return daily.fillna(0.0, ["circdnrtn", "wkenddayrtn"])

@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -70,3 +72,28 @@ def test_two_far_places_and_a_night_home(spark):
     assert len(got) == 2
     home = [r for r in got if r.home]
     assert len(home) == 1 and abs(home[0].x) < 1 and home[0].timepresent == 4 * 8 * 3600
+
+
+def test_routine_index_counts_agreeing_checkpoints(spark):
+    from datetime import datetime, timezone
+
+    from sensekit.operators.mobility import routine_index
+
+    def day_ms(d):
+        return int(datetime(2026, 3, d, tzinfo=timezone.utc).timestamp() * 1000)
+
+    # made-up days: Monday and Tuesday at home, Saturday 100 m away, Sunday 1 km away
+    places = {2: 0.0, 3: 0.0, 7: 100.0, 8: 1000.0}
+    rows = [("p", "pause", day_ms(d), day_ms(d) + 24 * HOUR, x, 0.0, x, 0.0) for d, x in places.items()]
+    traj = spark.createDataFrame(rows, "pid string, kind string, t0 long, t1 long, x0 double, y0 double, x1 double, y1 double")
+    zones = spark.createDataFrame([("p", "UTC")], "pid string, tz string")
+    got = {r.local_date.day: (r.circdnrtn, r.wkenddayrtn) for r in routine_index(traj, zones).collect()}
+    want = {}
+    for d, x in places.items():
+        others = [e for e in places if e != d]
+        same = [e for e in others if (e >= 7) == (d >= 7)]
+        within = lambda es: sum(abs(places[e] - x) <= 200 for e in es)
+        want[d] = (within(others) / len(others), within(same) / len(same))
+    assert got.keys() == want.keys()
+    for d in want:
+        assert got[d] == pytest.approx(want[d])
