@@ -18,6 +18,7 @@ from ..session import cut_lineage, output_path
 from ..sources.roster import invalid_devices
 from ..sources.sinks import write_table
 from .study import Study
+from .sql_fragments import HISTORY_CTE, OWNERS_CTE, zoned_cte
 
 YIELD_SENSORS = (
     "phone_screen",
@@ -205,3 +206,38 @@ def phone_data_yield_rows(study: Study) -> DataFrame:
 def phone_data_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of valid sensed minutes and hours per daily instance."""
     return phone_data_yield_rows(Study(spark, data_dir))
+
+
+# SQL (DuckDB) stating what the jobs above return, used to test them.
+
+TIMEZONE_HISTORY_SQL = f"WITH {HISTORY_CTE.strip()}\nSELECT device_id, tzcode, valid_from, valid_to FROM zone_history"
+
+
+DOMINANT_TIMEZONE_SQL = f"""WITH {HISTORY_CTE.strip()},
+spans AS (
+    SELECT device_id, tzcode, valid_from,
+           least(coalesce(valid_to, 1775433600000), 1775433600000) - valid_from AS len
+    FROM zone_history WHERE valid_from <= 1775433600000
+)
+SELECT device_id, arg_max(tzcode, (len, -valid_from)) AS dominant_tz, max(len) AS longest_ms
+FROM spans GROUP BY device_id"""
+
+
+APP_CATEGORIES_SQL = """SELECT a."timestamp", a.device_id, a.package_name, a.application_name, a.is_system_app,
+       lower(trim(c.genre)) AS genre
+FROM (SELECT DISTINCT * FROM phone_apps) a LEFT JOIN app_catalogue c USING (package_name)"""
+
+
+INGEST_PHONE_ACCELEROMETER_SQL = f"""WITH {OWNERS_CTE.strip()}
+SELECT o.pid, a.device_id, a."timestamp", a.double_values_0, a.double_values_1, a.double_values_2
+FROM (SELECT DISTINCT * FROM phone_accelerometer) a JOIN owners o USING (device_id)"""
+
+
+ACCELEROMETER_MAGNITUDE_FEATURES_SQL = f"""WITH {OWNERS_CTE.strip()},{HISTORY_CTE}, {zoned_cte("phone_accelerometer").strip()}
+SELECT pid,
+       'daily#' || strftime(local_date_time, '%Y-%m-%d') || ' 00:00:00,' || strftime(local_date_time, '%Y-%m-%d') || ' 23:59:59' AS local_segment,
+       max(m) AS phone_accelerometer_maxmagnitude, min(m) AS phone_accelerometer_minmagnitude,
+       avg(m) AS phone_accelerometer_avgmagnitude, median(m) AS phone_accelerometer_medianmagnitude,
+       stddev_samp(m) AS phone_accelerometer_stdmagnitude
+FROM (SELECT *, sqrt(double_values_0 ^ 2 + double_values_1 ^ 2 + double_values_2 ^ 2) AS m FROM zoned)
+GROUP BY ALL"""

@@ -12,6 +12,7 @@ from ..session import output_path
 from ..sources.roster import unknown_device_rows
 from ..sources.sinks import write_table
 from .study import Study
+from .sql_fragments import HISTORY_CTE, OWNERS_CTE, screen_episode_ctes, zoned_cte
 
 
 def unified_screen(study: Study) -> DataFrame:
@@ -123,3 +124,56 @@ def stream_screen_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return read_ingested(spark, out)
+
+
+# SQL (DuckDB) stating what the jobs above return, used to test them.
+
+SCREEN_EPISODES_SQL = f"""WITH {OWNERS_CTE.strip()},
+screen_src AS (
+    SELECT DISTINCT s.*, o.pid, o.platform, NULL AS local_timezone FROM phone_screen s JOIN owners o USING (device_id)
+),{screen_episode_ctes("screen_src")}
+SELECT pid, device_id, episode_id, start_timestamp, end_timestamp FROM episodes"""
+
+
+RESAMPLE_EPISODES_SQL = f"""WITH {OWNERS_CTE.strip()},
+screen_src AS (
+    SELECT DISTINCT s.*, o.pid, o.platform, NULL AS local_timezone FROM phone_screen s JOIN owners o USING (device_id)
+),{screen_episode_ctes("screen_src")}
+SELECT pid, device_id, episode_id, CAST(i AS INTEGER) AS slice,
+       start_timestamp + 60000 * i AS start_timestamp,
+       least(end_timestamp, start_timestamp + 60000 * i + 59999) AS end_timestamp
+FROM episodes, range(0, 1 + (end_timestamp - start_timestamp) // 60001) AS r(i)"""
+
+
+DAILY_SCREEN_FEATURES_SQL = f"""WITH {OWNERS_CTE.strip()},{HISTORY_CTE}, {zoned_cte("phone_screen").strip()},{screen_episode_ctes("zoned")},
+days AS (
+    SELECT e.*, d::DATE AS local_date
+    FROM episodes e,
+         generate_series(timezone(local_timezone, make_timestamptz(start_timestamp * 1000))::DATE,
+                         timezone(local_timezone, make_timestamptz(end_timestamp * 1000))::DATE,
+                         INTERVAL 1 DAY) AS g(d)
+),
+clipped AS (
+    SELECT pid, local_timezone, local_date,
+           greatest(start_timestamp, epoch_ms(local_date::TIMESTAMP AT TIME ZONE local_timezone)) AS a,
+           least(end_timestamp, epoch_ms((local_date::TIMESTAMP + INTERVAL '23:59:59.999') AT TIME ZONE local_timezone)) AS b
+    FROM days
+),
+sliced AS (
+    SELECT pid, local_timezone, local_date, a, b,
+           sum(least(a + 60000 * i + 59999, b) - (a + 60000 * i)) / 60000.0 AS duration
+    FROM clipped, range(0, (b - a) // 60000 + 1) AS r(i)
+    WHERE a <= b
+    GROUP BY ALL
+)
+SELECT pid,
+       'daily#' || strftime(local_date, '%Y-%m-%d') || ' 00:00:00,' || strftime(local_date, '%Y-%m-%d') || ' 23:59:59' AS local_segment,
+       count(*) AS phone_screen_countepisodeunlock,
+       sum(duration) AS phone_screen_sumdurationunlock,
+       max(duration) AS phone_screen_maxdurationunlock,
+       min(duration) AS phone_screen_mindurationunlock,
+       avg(duration) AS phone_screen_avgdurationunlock,
+       stddev_samp(duration) AS phone_screen_stddurationunlock,
+       min(hour(t) * 60 + minute(t) + second(t) / 60.0) AS phone_screen_firstuseafter00unlock
+FROM (SELECT *, timezone(local_timezone, make_timestamptz((a // 1000) * 1000000)) AS t FROM sliced)
+GROUP BY pid, local_date"""

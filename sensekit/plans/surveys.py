@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import surveys as sv
 from .study import Study
+from .sql_fragments import HISTORY_CTE, OWNERS_CTE, zoned_cte
 
 
 def cohorts(study: Study) -> DataFrame:
@@ -63,3 +64,21 @@ def episode_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.episode_summary(episodes(Study(spark, data_dir)))
+
+
+# SQL (DuckDB) stating what the jobs above return, used to test them.
+
+EPISODE_SUMMARY_SQL = f"""WITH {OWNERS_CTE.strip()},{HISTORY_CTE},
+log_dedup AS (
+    SELECT o.pid, l.device_id, min(l."timestamp") AS "timestamp", l.log_message
+    FROM phone_log l JOIN owners o USING (device_id)
+    GROUP BY o.pid, l.device_id, l.log_message, l."timestamp" // 1000
+),
+log_first AS (
+    SELECT pid, arg_min(device_id, "timestamp") AS device_id, min("timestamp") AS "timestamp", log_message
+    FROM log_dedup GROUP BY pid, log_message, "timestamp" // 1000
+),{zoned_cte("log_first").strip().replace("SELECT DISTINCT t.*, o.pid, o.platform FROM log_first t JOIN owners o USING (device_id)", "SELECT t.*, NULL AS platform FROM log_first t")}
+SELECT pid, CAST(hour(local_date_time) // 6 * 6 AS INTEGER) AS part, count(*) AS episodes,
+       count(*) FILTER (WHERE trim(substr(log_message, 13)) <> '') AS with_notes
+FROM zoned WHERE starts_with(log_message, 'episode|log|')
+GROUP BY ALL"""
