@@ -9,8 +9,9 @@ or one more, the extra ones going to rows with the smallest hash), and the
 neighbour and the interpolation gap come from hashes of the row and slot,
 so the result is the same on every run.
 
-Nearest neighbours are exact without comparing all pairs: rows are placed
-on a 1-D projection cut into buckets of about ``bucket_rows`` rows. A first
+Nearest neighbours are exact without comparing all pairs: repeated feature
+vectors are searched once, and distinct vectors are placed on a 1-D
+projection cut into buckets of about ``bucket_rows`` vectors. A first
 pass over the own and adjacent buckets bounds each row's k-th neighbour
 distance; since projected gaps never exceed true distances, the second pass
 only visits buckets within that bound of the row's projection.
@@ -32,9 +33,8 @@ def _dist(features: list[str]) -> F.Column:
     return F.sqrt(reduce(lambda a, b: a + b, [(F.col("a." + f) - F.col("b." + f)) ** 2 for f in features]))
 
 
-def nearest_neighbours(rows: DataFrame, features: list[str], scope: list[str], k: int = 5,
-                       bucket_rows: int = 64) -> DataFrame:
-    """``(scope, row_id, nn_rank, nn_id)`` for the ``k`` nearest other rows (ties: smaller id)."""
+def _band_neighbours(rows: DataFrame, features: list[str], scope: list[str], k: int, bucket_rows: int) -> DataFrame:
+    """``(scope, row_id, nn_rank, nn_id, d)``: the ``k`` nearest other rows by a banded search (ties: smaller id)."""
     proj = reduce(lambda a, b: a + b, [F.col(f) for f in features]) / math.sqrt(len(features))
     p = rows.withColumn("_proj", proj)
     span = p.groupBy(*scope).agg(
@@ -68,7 +68,36 @@ def nearest_neighbours(rows: DataFrame, features: list[str], scope: list[str], k
     hi = F.least(hi, F.col("a._bmax"))
     exact = probe(lo.cast("long"), hi.cast("long"))
     exact = exact.withColumn("nn_rank", F.row_number().over(w)).filter(F.col("nn_rank") <= k)
-    return exact.select(*scope, "row_id", "nn_rank", "nn_id")
+    return exact.select(*scope, "row_id", "nn_rank", "nn_id", "d")
+
+
+def nearest_neighbours(rows: DataFrame, features: list[str], scope: list[str], k: int = 5,
+                       bucket_rows: int = 64) -> DataFrame:
+    """``(scope, row_id, nn_rank, nn_id)`` for the ``k`` nearest other rows.
+
+    Repeated feature vectors are searched once: the banded search runs over
+    distinct vectors, then each row takes its candidates from the smallest
+    ``k + 1`` row ids of its own vector and of its vector's ``k`` nearest
+    vectors, so a vector held by millions of rows adds at most ``k + 1``
+    candidates per row. Ties go to the nearer vector in the search, then to
+    the smaller id.
+    """
+    r = rows.withColumn("_v", F.xxhash64(*features))
+    vectors = r.groupBy(*scope, "_v").agg(*[F.first(f).alias(f) for f in features]).withColumnRenamed("_v", "row_id")
+    vnn = _band_neighbours(vectors, features, scope, k, bucket_rows).select(
+        *scope, F.col("row_id").alias("_v"), F.col("nn_id").alias("_u"), "d"
+    )
+    ids = r.select(*scope, "_v", "row_id")
+    top = with_row_numbers(ids, [*scope, "_v"], ["row_id"], bucket=F.floor(F.col("row_id") / F.lit(1 << 52)), name="_idr")
+    top = cut_lineage(top.filter(F.col("_idr") <= k).select(*scope, "_v", F.col("row_id").alias("nn_id")))
+    own = ids.join(top, [*scope, "_v"]).filter(F.col("nn_id") != F.col("row_id")).withColumn("d", F.lit(0.0))
+    near = ids.join(vnn, [*scope, "_v"]).join(
+        top.withColumnRenamed("_v", "_u"), [*scope, "_u"]
+    ).select(*scope, "_v", "row_id", "nn_id", "d")
+    cand = own.select(*scope, "row_id", "nn_id", "d").unionByName(near.select(*scope, "row_id", "nn_id", "d"))
+    w = Window.partitionBy(*scope, "row_id").orderBy("d", "nn_id")
+    best = cand.withColumn("nn_rank", F.row_number().over(w)).filter(F.col("nn_rank") <= k)
+    return best.select(*scope, "row_id", "nn_rank", "nn_id")
 
 
 def _unit(*cols) -> F.Column:
