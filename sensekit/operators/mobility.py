@@ -152,15 +152,18 @@ def extract_segments(bins: DataFrame, r: float = math.sqrt(10), w: float | None
     else:
         width = bins.withColumn("w", F.lit(float(w)))
 
-    def per_burst(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        # one participant's UTC day: at most 86 400 000 / bin_ms bins, walked burst by burst
         pdf = pdf.sort_values("t")
-        segs = _flights_and_pauses(pdf["t"].to_numpy(), pdf["x"].to_numpy(), pdf["y"].to_numpy(), r, float(pdf["w"].iloc[0]))
-        segs = _collapse_pauses(segs, pause_m, pause_s)
+        segs = []
+        for _, b in pdf.groupby("burst", sort=True):
+            part = _flights_and_pauses(b["t"].to_numpy(), b["x"].to_numpy(), b["y"].to_numpy(), r, float(b["w"].iloc[0]))
+            segs.extend(_collapse_pauses(part, pause_m, pause_s))
         out = pd.DataFrame(segs, columns=["kind", "t0", "t1", "x0", "y0", "x1", "y1"])
         out.insert(0, "pid", pdf["pid"].iloc[0])
         return out.astype({"t0": "int64", "t1": "int64"})
 
-    return width.groupBy("pid", "day", "burst").applyInPandas(per_burst, SEGMENT_SCHEMA)
+    return width.groupBy("pid", "day").applyInPandas(per_day, SEGMENT_SCHEMA)
 
 
 def fill_gaps(segments: DataFrame, pause_m: float = 60.0) -> DataFrame:
