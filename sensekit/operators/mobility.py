@@ -18,7 +18,8 @@ whole multiples of ``min_pause_s``), growing k from 2 until two centres lie
 closer than twice ``radius_m``, then stepping back one. Seeds are nested
 farthest-first picks starting at the heaviest pause, so results do not
 depend on a random state. Home is the location with the most pause time
-whose midpoint falls between 21:00 and 06:00 local time.
+whose midpoint falls between 21:00 and 06:00 local time. A participant with
+a single pause has that pause as their one location and home.
 """
 
 from __future__ import annotations
@@ -264,11 +265,14 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
         chosen = cut_lineage(chosen)
         active = cut_lineage(active.join(stop, "pid", "left_anti"))
         k_lo = k_hi + 1
+    # a participant with a single pause has that pause as the one place (and home)
+    lone = pauses.groupBy("pid").agg(F.count("*").alias("_np"), F.first("x").alias("cx"), F.first("y").alias("cy"))
+    lone = lone.filter(F.col("_np") == 1).select("pid", F.lit(0).alias("center_id"), "cx", "cy")
     if chosen is None:
-        return pauses.limit(0).select(
-            "pid", F.lit(0).alias("place"), "x", "y", F.lit(0.0).alias("timepresent"), F.lit(False).alias("home")
-        )
-    centres = results.join(chosen, ["pid", "k"]).select("pid", "center_id", F.col("x").alias("cx"), F.col("y").alias("cy"))
+        centres = lone
+    else:
+        centres = results.join(chosen, ["pid", "k"]).select("pid", "center_id", F.col("x").alias("cx"), F.col("y").alias("cy"))
+        centres = centres.unionByName(lone)
     mid_ms = ((F.col("t0") + F.col("t1")) / 2).cast("long")
     hour = F.hour(local_wallclock(mid_ms, F.col("tz")))
     near = pauses.join(zones.select("pid", "tz"), "pid", "left").join(centres, "pid").filter(
@@ -280,7 +284,9 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
     )
     placed = centres.join(tally, ["pid", "center_id"], "left").fillna(0.0, ["timepresent", "_night"])
     home = placed.groupBy("pid").agg(F.min_by("center_id", F.struct(-F.col("_night"), F.col("center_id"))).alias("_home"))
-    placed = placed.join(home, "pid").filter(F.col("timepresent") > 0)
+    single = F.col("_np_all") == 1
+    placed = placed.join(home, "pid").join(pauses.groupBy("pid").agg(F.count("*").alias("_np_all")), "pid")
+    placed = placed.filter((F.col("timepresent") > 0) | single)
     w = Window.partitionBy("pid").orderBy(F.desc("timepresent"), "center_id")
     return placed.select(
         "pid", F.row_number().over(w).alias("place"), F.col("cx").alias("x"), F.col("cy").alias("y"),
@@ -316,11 +322,23 @@ def _diameter(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"pid": [pdf["pid"].iloc[0]], "local_date": [pdf["local_date"].iloc[0]], "maxdiam": [d]})
 
 
+def usable_trajectories(trajectory: DataFrame, min_hours: float = 24.0) -> DataFrame:
+    """Participants whose trajectory spans ``min_hours`` and holds at least one flight and one pause."""
+    q = trajectory.groupBy("pid").agg(
+        ((F.max("t1") - F.min("t0")) / 3_600_000.0).alias("_hours"),
+        F.count(F.when(F.col("kind") == "flight", 1)).alias("_flights"),
+        F.count(F.when(F.col("kind") == "pause", 1)).alias("_pauses"),
+    )
+    return q.filter((F.col("_hours") >= min_hours) & (F.col("_flights") > 0) & (F.col("_pauses") > 0)).select("pid")
+
+
 def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """Per participant and local day (in ``zones.tz``): home time, distance, gyration, diameter, flights,
-    pause probability, significant places and missing minutes, keyed by the daily segment."""
+    pause probability, significant places and missing minutes, keyed by the daily segment.
+
+    Only participants with a usable trajectory (:func:`usable_trajectories`) get rows."""
     tz = F.col("tz")
-    s = trajectory.join(zones.select("pid", "tz"), "pid")
+    s = trajectory.join(usable_trajectories(trajectory), "pid", "left_semi").join(zones.select("pid", "tz"), "pid")
     s = s.withColumn("_d0", F.to_date(local_wallclock(F.col("t0"), tz))).withColumn(
         "_d1", F.to_date(local_wallclock(F.col("t1") - 1, tz))
     )

@@ -97,3 +97,10 @@ def test_routine_index_counts_agreeing_checkpoints(spark):
     assert got.keys() == want.keys()
     for d in want:
         assert got[d] == pytest.approx(want[d])
+
+
+def test_single_pause_is_the_home(spark):
+    df = spark.createDataFrame([("q", "pause", 0, HOUR, 10.0, 20.0)], "pid string, kind string, t0 long, t1 long, x0 double, y0 double")
+    zones = spark.createDataFrame([("q", "UTC")], "pid string, tz string")
+    got = significant_locations(df, zones).collect()
+    assert [(r.place, r.x, r.y, r.home) for r in got] == [(1, 10.0, 20.0, True)]
