@@ -136,11 +136,10 @@ def cohort_compliance(compliance: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def mood_distribution(sessions: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Count and share of each score 0-4 among the scored sessions of each study group."""
-    spark = sessions.sparkSession
     s = sessions.filter(F.col("score").isNotNull()).join(cohorts, "pid", "left")
     counts = s.groupBy("study_group", "score").agg(F.count("*").alias("count"))
     totals = s.groupBy("study_group").agg(F.count("*").alias("_n"))
-    grid = totals.crossJoin(spark.range(5).select(F.col("id").cast("int").alias("score")))
+    grid = totals.withColumn("score", F.explode(F.sequence(F.lit(0), F.lit(4))))
     out = grid.join(counts, [grid.study_group.eqNullSafe(counts.study_group), grid.score == counts.score], "left")
     return out.select(
         grid.study_group, grid.score, F.coalesce(counts["count"], F.lit(0)).cast("long").alias("count"),

@@ -38,10 +38,9 @@ def _append_new_rows(spark: SparkSession, owners: DataFrame, out_path: str):
             return
         if _table_exists(spark, out_path):
             span = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-            pids = [r[0] for r in rows.select("pid").distinct().collect()]
             seen = (
                 spark.read.schema(f"{SCREEN_SCHEMA}, pid string, batch long").parquet(out_path)
-                .filter(F.col("pid").isin(pids))
+                .join(rows.select("pid").distinct(), "pid", "left_semi")
                 .filter(F.col("timestamp").between(span[0], span[1]))
                 .filter(F.col("batch") != batch_id)
                 .select(*OUT_COLUMNS)
