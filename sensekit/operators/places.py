@@ -25,6 +25,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sequence import with_neighbours
 from ..session import cut_lineage
 from .locations import haversine_m
 
@@ -222,8 +223,9 @@ def place_features(rows: DataFrame, home_radius_m: float = 200.0) -> DataFrame:
         F.stddev_samp("_t").alias("stdlengthstayatclusters"),
         (F.ln(total_t) - F.sum(F.col("_t") * F.ln("_t")) / total_t).alias("locationentropy"),
     ).withColumn("normalizedlocationentropy", F.try_divide(F.col("locationentropy"), F.col("numberofsignificantplaces")))
-    ws = Window.partitionBy("pid").orderBy("timestamp")
-    trans = st.withColumn("_chg", (F.lag("cluster").over(ws) != F.col("cluster")).cast("int")).groupBy(*seg).agg(
+    # previous stationary fix of the participant, found per (pid, day) and stitched across days
+    st = with_neighbours(st, ["pid"], ["timestamp", "device_id"], ["cluster"])
+    trans = st.withColumn("_chg", (F.col("prev.cluster") != F.col("cluster")).cast("int")).groupBy(*seg).agg(
         F.coalesce(F.sum("_chg"), F.lit(0)).alias("numberlocationtransitions"),
         F.try_divide(F.sum(F.when(F.col("cluster") == -1, mins)), F.sum(mins)).alias("outlierstimepercent"),
     )
