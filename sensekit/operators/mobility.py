@@ -470,3 +470,27 @@ def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200
         F.coalesce(F.try_divide(F.col("_a"), 24.0 * (F.col("_n") - 1)), F.lit(0.0)).alias("circdnrtn"),
         F.coalesce(F.try_divide(F.col("_k"), 24.0 * (F.col("_nk") - 1)), F.lit(0.0)).alias("wkenddayrtn"),
     )
+
+
+# ------------------------------------------------------------------ segment roll-up
+
+_SUMMED = ("hometime", "disttravelled", "siglocsvisited", "minutes_data_used", "minsmissing")
+_MAXED = ("maxdiam", "maxhomedist")
+
+
+def mobility_by_segment(daily: DataFrame, instances: DataFrame) -> DataFrame:
+    """Daily mobility features rolled up to whole-day segment instances.
+
+    ``instances`` holds ``pid``, ``local_segment`` and the local dates
+    ``start_date`` and ``end_date`` it spans. Home time, distance, places
+    visited and minutes are summed, the diameter and largest distance from
+    home take the maximum, the other features the mean. Instances are
+    expanded to their dates and joined on (pid, date), so no range join.
+    """
+    days = instances.select("pid", "local_segment", F.explode(F.sequence("start_date", "end_date")).alias("local_date"))
+    feats = [c for c in daily.columns if c not in ("pid", "local_segment", "local_date")]
+    j = daily.drop("local_segment").join(days, ["pid", "local_date"])
+    aggs = [
+        (F.sum(c) if c in _SUMMED else F.max(c) if c in _MAXED else F.avg(c)).alias(c) for c in feats
+    ]
+    return j.groupBy("pid", "local_segment").agg(*aggs)

@@ -50,4 +50,7 @@ def daily_mobility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     traj, zones, places = _places(Study(spark, data_dir))
     routine = mob.routine_index(traj, zones)
     daily = mob.daily_mobility(traj, places, zones).join(routine, ["pid", "local_date"], "left")
-    return daily.fillna(0.0, ["circdnrtn", "wkenddayrtn"])
+    daily = cut_lineage(daily.fillna(0.0, ["circdnrtn", "wkenddayrtn"]))
+    # whole-day instances of the daily segment: one date each
+    instances = daily.select("pid", "local_segment", F.col("local_date").alias("start_date"), F.col("local_date").alias("end_date"))
+    return mob.mobility_by_segment(daily, instances)

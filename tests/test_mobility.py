@@ -104,3 +104,21 @@ def test_single_pause_is_the_home(spark):
     zones = spark.createDataFrame([("q", "UTC")], "pid string, tz string")
     got = significant_locations(df, zones).collect()
     assert [(r.place, r.x, r.y, r.home) for r in got] == [(1, 10.0, 20.0, True)]
+
+
+def test_roll_up_sums_maxes_and_means(spark):
+    from datetime import date
+
+    from sensekit.operators.mobility import mobility_by_segment
+
+    daily = spark.createDataFrame(
+        [("p", "d1", date(2026, 3, 2), 60.0, 1000.0, 300.0, 0.2), ("p", "d2", date(2026, 3, 3), 30.0, 500.0, 700.0, 0.6),
+         ("p", "d3", date(2026, 3, 4), 10.0, 100.0, 50.0, 0.1)],
+        "pid string, local_segment string, local_date date, hometime double, disttravelled double, maxdiam double, probpause double",
+    )
+    inst = spark.createDataFrame([("p", "two_days", date(2026, 3, 2), date(2026, 3, 3))],
+                                 "pid string, local_segment string, start_date date, end_date date")
+    r = mobility_by_segment(daily, inst).collect()
+    assert len(r) == 1
+    assert (r[0].hometime, r[0].disttravelled, r[0].maxdiam) == (90.0, 1500.0, 700.0)
+    assert r[0].probpause == pytest.approx(0.4)
