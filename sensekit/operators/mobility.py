@@ -452,10 +452,14 @@ def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200
     c = c.withColumn("_ms", wallclock_to_ms(F.col("_wc"), tz)).filter((F.col("_ms") >= F.col("t0")) & (F.col("_ms") < F.col("t1")))
     frac = F.when(F.col("t1") > F.col("t0"), (F.col("_ms") - F.col("t0")) / (F.col("t1") - F.col("t0"))).otherwise(0.0)
     c = c.select(
-        "pid", F.to_date("_wc").alias("local_date"), F.hour("_wc").alias("hour"),
+        "pid", "_ms", F.to_date("_wc").alias("local_date"), F.hour("_wc").alias("hour"),
         (F.col("x0") + frac * (F.col("x1") - F.col("x0"))).alias("x"),
         (F.col("y0") + frac * (F.col("y1") - F.col("y0"))).alias("y"),
-    ).dropDuplicates(["pid", "local_date", "hour"])
+    )
+    # a repeated local hour (clocks set back) keeps its earlier instant
+    c = c.groupBy("pid", "local_date", "hour").agg(F.min_by(F.struct("x", "y"), "_ms").alias("_p")).select(
+        "pid", "local_date", "hour", "_p.x", "_p.y"
+    )
     c = c.withColumn("weekend", F.dayofweek("local_date").isin(1, 7))
     c = cut_lineage(c)
     days = c.groupBy("pid").agg(F.count_distinct("local_date").alias("_n"))
