@@ -122,3 +122,19 @@ def test_roll_up_sums_maxes_and_means(spark):
     assert len(r) == 1
     assert (r[0].hometime, r[0].disttravelled, r[0].maxdiam) == (90.0, 1500.0, 700.0)
     assert r[0].probpause == pytest.approx(0.4)
+
+
+def test_bins_average_and_bursts_split_at_gaps_and_days(spark):
+    from sensekit.operators.mobility import DAY_MS, bin_positions
+
+    t_first = DAY_MS - 30_000  # 30 s before a UTC midnight
+    # made-up fixes: two in the first bin, then bins 1 and 2, a gap, bins 5 and 6 (after midnight)
+    fixes = [(0, 0.0), (4_000, 2.0), (10_000, 4.0), (20_000, 6.0), (50_000, 8.0), (60_000, 10.0)]
+    rows = [("p", t_first + dt, t_first, x, 0.0) for dt, x in fixes]
+    df = spark.createDataFrame(rows, "pid string, timestamp long, t_first long, x double, y double")
+    got = sorted((r.bin, r.x, r.day, r.burst) for r in bin_positions(df).collect())
+    assert [(b, x) for b, x, _, _ in got] == [(0, 1.0), (1, 4.0), (2, 6.0), (5, 8.0), (6, 10.0)]
+    runs = {}
+    for b, _, day, burst in got:
+        runs.setdefault((day, burst), []).append(b)
+    assert sorted(runs.values()) == [[0, 1, 2], [5, 6]]
