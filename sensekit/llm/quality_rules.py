@@ -2,8 +2,8 @@
 
 Every document is measured by a few rules. Failures are counted per host, the hosts' failure rates are shrunk
 towards what is usual over all hosts, and the hosts' verdicts go back to the documents: a document that breaks a
-rule is dropped when its host breaks that rule habitually, and forgiven otherwise. Documents that break no rule are
-kept whatever their host. All of it is DataFrame expressions.
+rule is dropped, except on hosts that hardly ever break that rule, where it is taken for an exception. Documents that
+break no rule are kept whatever their host. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbols_per_word: float = 0.1
-    max_dup_line_share: float = 0.3
-    min_mean_word: float = 2.0
-    max_mean_word: float = 15.0
-    max_host_rate: float = 0.5  # shrunk failure rate above which a host breaks a rule habitually
+    max_dup_line_share: float = 0.5
+    min_mean_word: float = 1.5
+    max_mean_word: float = 60.0
+    max_host_rate: float = 0.01  # shrunk failure rate up to which a host's failures are exceptions
 
 
 def _covered(starts: Column, width: int) -> Column:
@@ -126,12 +126,12 @@ def judge_documents(measured: DataFrame, host: str = "source", rules: QualityRul
     """``measured`` (as stored from ``measure_texts``) plus base_failed and kept.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in repeated windows.
-    ``kept``: not base_failed, and no rule broken that the host breaks habitually.
+    ``kept``: not base_failed, and no rule broken that the host breaks more than exceptionally.
     """
     of_host = F.col("row")[host]
     hosts = host_rates(measured, of_host, rules)
-    habits = hosts.select("host", *[(F.col(f"{rule}_rate") > rules.max_host_rate).alias(f"host_{rule}") for rule in HOST_RULES])
-    joined = measured.join(habits, of_host.eqNullSafe(F.col("host")), "left")
+    verdicts = hosts.select("host", *[(F.col(f"{rule}_rate") > rules.max_host_rate).alias(f"host_{rule}") for rule in HOST_RULES])
+    joined = measured.join(verdicts, of_host.eqNullSafe(F.col("host")), "left")
     base = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     rejected = base
     for rule, broken in _failures(rules).items():
