@@ -61,9 +61,10 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def address_versions(versions: DataFrame, text: str = "text") -> DataFrame:
-    """The columns ``row`` (a struct of all columns), ``text`` (null: empty) and ``blob_id``, the hash of the text."""
-    rows = versions.select(F.struct("*").alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+def address_versions(versions: DataFrame, text: str = "text", columns: list[str] | None = None) -> DataFrame:
+    """The columns ``row`` (a struct of ``columns``), ``text`` (null: empty) and ``blob_id``, the hash of the text."""
+    row = F.struct(*[F.col(f"`{c}`") for c in columns or versions.columns])
+    rows = versions.select(row.alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     return rows.withColumn("blob_id", F.sha2("text", 256))
 
 
@@ -100,13 +101,13 @@ def current_findings(ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -
     return hits.groupBy("blob_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
-def find_secrets(versions: DataFrame, ledger_path: str, text: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """``row`` (all columns of ``versions``), ``blob_id`` and ``spans`` of every version; empty where nothing was found.
+def find_secrets(versions: DataFrame, ledger_path: str, text: str = "text", rules: tuple[SecretRule, ...] = RULES, columns: list[str] | None = None) -> DataFrame:
+    """``row`` (``columns`` of ``versions``, else all), ``blob_id`` and ``spans`` of every version; no span where nothing was found.
 
     A span holds start and end in code points (end exclusive), its rule's rank and its kind. Repeated rows stay
     repeated, a null text is an empty one, and an empty table gives no rows.
     """
-    addressed = address_versions(versions, text)
+    addressed = address_versions(versions, text, columns)
     scan_unseen(addressed, ledger_path, rules)
     findings = stored(current_findings(read_ledger(versions.sparkSession, ledger_path), rules), "secret-findings")
     joined = addressed.select("row", "blob_id").join(findings, "blob_id", "left")
@@ -155,7 +156,7 @@ def spans_text(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and spans of the secrets in every document; the ledger stays in the output folder of ``data_dir``."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_secrets(docs.select("doc_id", "text"), output_path(spark, data_dir, "secret_ledger"))
+    found = find_secrets(docs, output_path(spark, data_dir, "secret_ledger"), columns=["doc_id"])
     counts = [count_kind(F.col("spans"), r.kind).alias(f"n_{r.kind}") for r in RULES]
     joined = spans_text(F.col("spans"))
     return found.select("row.doc_id", *counts, F.sha2(joined, 256).alias("base_sha256"), joined.alias("spans"))
