@@ -8,31 +8,31 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """What is larger than a node hangs on the smallest of its neighbourhood."""
+    near = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = near.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least"))
+    return near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours hang on the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    return edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a > b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node in the edges (a, b).
 
-    Each round links every node's larger neighbours, then its smaller ones, to the smallest it knows. Edges never grow in
-    number, stars need one round and long chains a number of rounds that grows with their logarithm. Only edges move.
+    Each round hangs nodes on smaller ones until only stars are left. Edges never grow in number, stars need one round and
+    long chains a number of rounds that grows with their logarithm. Only edges move.
     """
-    edges = stored(_both_ways(edges.select("a", "b")).where("a > b").distinct(), "edges")
-    before = None
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        # Large star: what is larger than a node hangs on the smallest of its neighbourhood.
-        near = _both_ways(edges)
-        least = near.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = near.where("b > a").join(stored(least, "least"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        # Small star: what is smaller, and the node itself, hangs on the smallest of those.
-        large = stored(large, "edges")
-        least = stored(large.groupBy("a").agg(F.min("b").alias("least")), "least")
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-        edges = stored(small.where("a > b").distinct(), "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        edges = stored(_small_star(_large_star(edges)), "edges")
+        # Stars only: no node hangs on two others, and none that others hang on hangs itself.
+        hung = edges.groupBy("a").count()
+        if hung.where("count > 1").isEmpty() and edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
             break
-        before = state
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
