@@ -152,7 +152,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     members = sketches.select("content", F.explode("bands").alias("bucket")).distinct()
     full = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "full-buckets")
     members = stored(members.join(full, "bucket"), "bucket-members")
-    weight = stored(members.groupBy("content").agg(F.sum("n").alias("weight")), "bucket-weights")
+    weight = members.groupBy("content").agg(F.sum("n").alias("weight"))
     central = F.max(F.struct("weight", "content")).alias("central")
     other = F.min(F.struct(F.xxhash64("content", "bucket"), "content")).alias("other")
     leaders = members.join(weight, "content").groupBy("bucket").agg(central, other)
@@ -177,20 +177,22 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     asked = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     first = sketches.groupBy("content").agg(F.min("key").alias("key"))
     sources = stored(first.join(asked, "content", "left_semi"), "compared-texts")
-    windows = add_computed(rows.join(sources, "key"), "windows", "content binary, units array<int>", ["text"], _windows)
+    # What is compared grows with the corpus, so these joins move rows at every size instead of broadcasting.
+    windows = add_computed(rows.join(sources.hint("merge"), "key"), "windows", "content binary, units array<int>", ["text"], _windows)
     windows = windows.where(F.col("content") == F.col("windows.content"))  # a repeated key may bring another text
     windows = stored(windows.select("windows.*"), "compared-windows")
 
     # First the leader with most common buckets; the other pairs only where that has not joined the two.
     best = pairs.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
-    links = stored(_similar(best, windows, similarity), "links")
+    links = stored(_similar(best.hint("merge"), windows, similarity), "links")
     groups = connected_components(links)
     apart = pairs
     for side in ("a", "b"):
         apart = apart.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
     apart = apart.where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
     more = stored(_similar(apart.join(best, ["a", "b"], "left_anti"), windows, similarity), "more-links")
-    groups = connected_components(links.union(more))
+    if not more.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = first.join(groups.withColumnRenamed("node", "content"), "content", "left")
     classes = classes.select("content", "key", F.coalesce("component", "content").alias("component"))
