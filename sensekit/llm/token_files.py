@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 
+import numpy as np
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,7 +34,6 @@ class WordIds:
     """Ids of texts by a tokenizer that never joins characters across a space; repeated words are encoded once."""
 
     CACHED_WORDS = 700_000
-    _closed = re.compile(r"(.*[^\W_])([.,!?]+)", re.DOTALL)  # closing marks after a letter or digit stand alone
 
     def __init__(self, data: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each Spark task
@@ -44,7 +43,7 @@ class WordIds:
     def _ids(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            ids = b"".join(i.to_bytes(ID_BYTES, "little") for i in self.tokenizer.encode(word, add_special_tokens=False).ids)
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
             if len(word) < 64:
                 self.known[word] = ids
         return ids
@@ -57,8 +56,10 @@ class WordIds:
         for word in text.replace("\n", " ").split(" "):
             ids = known.get(word)
             if ids is None:
-                closed = self._closed.fullmatch(word)
-                ids = b"".join(map(self._ids, closed.groups())) if closed else self._ids(word)
+                core = word.rstrip(".,!?")
+                # Closing marks after a letter or digit are words of their own.
+                apart = core != word and core[-1:].isalnum()
+                ids = self._ids(core) + self._ids(word[len(core) :]) if apart else self._ids(word)
                 if len(word) < 64:
                     known[word] = ids
             out.append(ids)
@@ -99,7 +100,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, sample: int =
         encoder = _encoder(model.value)
         return lambda text: (encoder.encode(text or ""),)
 
-    chosen = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = docs.join(F.broadcast(ids), "doc_id").limit(2 * sample)
     samples = [bytes(r[0]) for r in add_computed(chosen, "raw", "ids binary", ["text"], raw).select("raw.ids").collect()]
     data = train_dictionary(samples)
     name = hashlib.sha256(data).hexdigest()
