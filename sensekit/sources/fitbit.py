@@ -107,7 +107,7 @@ def classify_payloads(raw: DataFrame, owners: DataFrame) -> DataFrame:
 
 def _zones(j: str = "j") -> tuple[Column, Column]:
     """Zones at top level, or under ``value``; resting rate as number or ``value.restingHeartRate``."""
-    first = F.col(f"{j}.`activities-heart`")[0]
+    first = F.get(F.col(f"{j}.`activities-heart`"), F.lit(0))
     value = first["value"]
     nested = F.from_json(value, f"struct<heartRateZones:{_ZONE},restingHeartRate:double>")
     zones = F.coalesce(first["heartRateZones"], nested["heartRateZones"])
@@ -121,10 +121,10 @@ def heartrate_summary(raw: DataFrame) -> DataFrame:
     """Daily resting rate and calories per zone (Out of Range, Fat Burn, Cardio, Peak)."""
     d = _parsed(raw, "activities-heart", HEART_SCHEMA)
     zones, resting = _zones()
-    first = F.col("j.`activities-heart`")[0]
+    first = F.get(F.col("j.`activities-heart`"), F.lit(0))
 
     def cal(name):
-        return F.filter(zones, lambda z: z["name"] == name)[0]["caloriesOut"]
+        return F.get(F.filter(zones, lambda z: z["name"] == name), F.lit(0))["caloriesOut"]
 
     rows = d.select(
         "timestamp",
@@ -143,7 +143,7 @@ def heartrate_intraday(raw: DataFrame) -> DataFrame:
     """Per-sample heart rate with the first zone (payload order) whose range contains it."""
     d = _parsed(raw, "activities-heart", HEART_SCHEMA)
     zones, _ = _zones()
-    first = F.col("j.`activities-heart`")[0]
+    first = F.get(F.col("j.`activities-heart`"), F.lit(0))
     s = d.select(
         "timestamp",
         "device_id",
@@ -152,7 +152,7 @@ def heartrate_intraday(raw: DataFrame) -> DataFrame:
         F.explode("j.`activities-heart-intraday`.dataset").alias("_s"),
     )
     hr = F.col("_s.value")
-    zone = F.filter("_zones", lambda z: (z["min"] <= hr) & (hr <= z["max"]))[0]["name"]
+    zone = F.get(F.filter("_zones", lambda z: (z["min"] <= hr) & (hr <= z["max"])), F.lit(0))["name"]
     rows = s.select(
         "timestamp",
         "device_id",
@@ -168,7 +168,7 @@ def heartrate_intraday(raw: DataFrame) -> DataFrame:
 def steps_summary(raw: DataFrame) -> DataFrame:
     """Daily step totals at local midnight."""
     d = _parsed(raw, "activities-steps", STEPS_SCHEMA)
-    first = F.col("j.`activities-steps`")[0]
+    first = F.get(F.col("j.`activities-steps`"), F.lit(0))
     rows = d.select(
         "timestamp",
         "device_id",
@@ -181,7 +181,7 @@ def steps_summary(raw: DataFrame) -> DataFrame:
 def steps_intraday(raw: DataFrame) -> DataFrame:
     """Step counts per sample interval (zero-step samples kept)."""
     d = _parsed(raw, "activities-steps", STEPS_SCHEMA)
-    first = F.col("j.`activities-steps`")[0]
+    first = F.get(F.col("j.`activities-steps`"), F.lit(0))
     s = d.select(
         "timestamp", "device_id", first["dateTime"].alias("_date"),
         F.explode("j.`activities-steps-intraday`.dataset").alias("_s"),
@@ -198,7 +198,7 @@ def steps_intraday(raw: DataFrame) -> DataFrame:
 def calories_intraday(raw: DataFrame) -> DataFrame:
     """Calorie samples with activity level (0-3), METs (payload value / 10) and calories."""
     d = _parsed(raw, "activities-calories", CALORIES_SCHEMA)
-    first = F.col("j.`activities-calories`")[0]
+    first = F.get(F.col("j.`activities-calories`"), F.lit(0))
     s = d.select(
         "timestamp", "device_id", first["dateTime"].alias("_date"),
         F.explode("j.`activities-calories-intraday`.dataset").alias("_s"),

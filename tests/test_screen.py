@@ -51,10 +51,10 @@ def test_episode_ids_number_per_device(spark):
 
 
 def test_clipped_minutes_known_values(spark):
-    # hand-worked spans: each whole minute slice loses 1 ms
-    df = spark.createDataFrame([(1583481030687, 1583481390148), (1583506824937, 1583508124530), (1583513853831, 1583513999999)], "a long, b long")
+    # each whole minute that ends before the span does loses 1 ms: none in 30 s, two in the others
+    df = spark.createDataFrame([(10_000, 40_000), (0, 150_000), (5_000, 125_000)], "a long, b long")
     got = [round(r.m, 7) for r in df.select(clipped_minutes(F.col("a"), F.col("b")).alias("m")).collect()]
-    assert got == [5.9909333, 21.6595333, 2.4361]
+    assert got == [0.5, 2.4999667, 1.9999667]
 
 
 def test_clip_across_midnight_and_dst(spark):
