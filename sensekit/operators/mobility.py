@@ -231,10 +231,15 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
     pauses = trajectory.filter(F.col("kind") == "pause").select(
         "pid", "t0", "t1", F.col("x0").alias("x"), F.col("y0").alias("y"), ((F.col("t1") - F.col("t0")) / 1000.0).alias("secs")
     )
-    weighted = pauses.withColumn("weight", F.floor(F.col("secs") / min_pause_s)).filter(F.col("weight") > 0)
-    weighted = cut_lineage(weighted.select("pid", "x", "y", "weight", "t0"))
-    n_pos = weighted.groupBy("pid").agg(F.count("*").alias("n_pos")).filter(F.col("n_pos") >= 2)
-    weighted = weighted.join(n_pos, "pid")
+    # whole units of min_pause_s; where no pause is that long, seconds
+    has_long = pauses.groupBy("pid").agg((F.max("secs") >= min_pause_s).alias("_long"))
+    weight = F.when(F.col("_long"), F.floor(F.col("secs") / min_pause_s)).otherwise(F.greatest(F.ceil("secs"), F.lit(1)))
+    points = pauses.join(has_long, "pid").withColumn("weight", weight).filter(F.col("weight") > 0)
+    points = points.groupBy("pid", "x", "y").agg(F.sum("weight").alias("weight"), F.min("t0").alias("t0"))
+    points = cut_lineage(points)
+    n_all = points.groupBy("pid").agg(F.count("*").alias("n_pos"))
+    n_pos = n_all.filter(F.col("n_pos") >= 2)
+    weighted = points.join(n_pos, "pid")
     first = weighted.groupBy("pid").agg(F.max_by(F.struct("x", "y"), F.struct("weight", -F.col("t0"))).alias("_p"))
     seeds = cut_lineage(first.select("pid", F.lit(0).alias("center_id"), "_p.x", "_p.y"))
     chosen = None
@@ -265,9 +270,10 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
         chosen = cut_lineage(chosen)
         active = cut_lineage(active.join(stop, "pid", "left_anti"))
         k_lo = k_hi + 1
-    # a participant with a single pause has that pause as the one place (and home)
-    lone = pauses.groupBy("pid").agg(F.count("*").alias("_np"), F.first("x").alias("cx"), F.first("y").alias("cy"))
-    lone = lone.filter(F.col("_np") == 1).select("pid", F.lit(0).alias("center_id"), "cx", "cy")
+    # a participant with one position to place has that as the one place (and home)
+    lone = points.join(n_all.filter(F.col("n_pos") == 1).select("pid"), "pid").select(
+        "pid", F.lit(0).alias("center_id"), F.col("x").alias("cx"), F.col("y").alias("cy")
+    )
     if chosen is None:
         centres = lone
     else:
@@ -284,9 +290,7 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
     )
     placed = centres.join(tally, ["pid", "center_id"], "left").fillna(0.0, ["timepresent", "_night"])
     home = placed.groupBy("pid").agg(F.min_by("center_id", F.struct(-F.col("_night"), F.col("center_id"))).alias("_home"))
-    single = F.col("_np_all") == 1
-    placed = placed.join(home, "pid").join(pauses.groupBy("pid").agg(F.count("*").alias("_np_all")), "pid")
-    placed = placed.filter((F.col("timepresent") > 0) | single)
+    placed = placed.join(home, "pid").filter((F.col("timepresent") > 0) | (F.col("center_id") == F.col("_home")))
     w = Window.partitionBy("pid").orderBy(F.desc("timepresent"), "center_id")
     return placed.select(
         "pid", F.row_number().over(w).alias("place"), F.col("cx").alias("x"), F.col("cy").alias("y"),
@@ -322,23 +326,13 @@ def _diameter(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"pid": [pdf["pid"].iloc[0]], "local_date": [pdf["local_date"].iloc[0]], "maxdiam": [d]})
 
 
-def usable_trajectories(trajectory: DataFrame, min_hours: float = 24.0) -> DataFrame:
-    """Participants whose trajectory spans ``min_hours`` and holds at least one flight and one pause."""
-    q = trajectory.groupBy("pid").agg(
-        ((F.max("t1") - F.min("t0")) / 3_600_000.0).alias("_hours"),
-        F.count(F.when(F.col("kind") == "flight", 1)).alias("_flights"),
-        F.count(F.when(F.col("kind") == "pause", 1)).alias("_pauses"),
-    )
-    return q.filter((F.col("_hours") >= min_hours) & (F.col("_flights") > 0) & (F.col("_pauses") > 0)).select("pid")
-
-
 def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """Per participant and local day (in ``zones.tz``): home time, distance, gyration, diameter, flights,
     pause probability, significant places and missing minutes, keyed by the daily segment.
 
-    Only participants with a usable trajectory (:func:`usable_trajectories`) get rows."""
+    Every participant with a trajectory gets rows. Without a pause there is no home: its columns are null."""
     tz = F.col("tz")
-    s = trajectory.join(usable_trajectories(trajectory), "pid", "left_semi").join(zones.select("pid", "tz"), "pid")
+    s = trajectory.join(zones.select("pid", "tz"), "pid")
     s = s.withColumn("_d0", F.to_date(local_wallclock(F.col("t0"), tz))).withColumn(
         "_d1", F.to_date(local_wallclock(F.col("t1") - 1, tz))
     )
@@ -389,11 +383,11 @@ def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, r
     zero = F.lit(0.0)
     return d.select(
         "pid", daily_key(F.col("local_date")).alias("local_segment"), "local_date",
-        F.coalesce("hometime", zero).alias("hometime"),
+        F.when(F.col("maxhomedist").isNotNull(), F.coalesce("hometime", zero)).alias("hometime"),
         F.coalesce("disttravelled", zero).alias("disttravelled"),
         F.coalesce(F.sqrt(F.greatest(rog2, zero)), zero).alias("rog"),
         F.coalesce("maxdiam", zero).alias("maxdiam"),
-        F.coalesce("maxhomedist", zero).alias("maxhomedist"),
+        "maxhomedist",
         F.coalesce("siglocsvisited", F.lit(0)).alias("siglocsvisited"),
         F.coalesce("avgflightlen", zero).alias("avgflightlen"),
         F.coalesce("stdflightlen", zero).alias("stdflightlen"),

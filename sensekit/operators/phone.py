@@ -65,10 +65,11 @@ def unify_calls(rows: DataFrame) -> DataFrame:
 
 
 def _top_contact_per_label(rows: DataFrame, contact: str, label_cols=("pid", "local_segment_label")) -> DataFrame:
-    """Most frequent contact per participant and label (ties: first seen in time)."""
-    per = rows.groupBy(*label_cols, contact).agg(F.count("*").alias("_n"), F.min("timestamp").alias("_t"))
+    """Most frequent contact per participant and label (ties: first seen in time, then the smallest)."""
+    known = rows.filter(F.col(contact).isNotNull())
+    per = known.groupBy(*label_cols, contact).agg(F.count("*").alias("_n"), F.min("timestamp").alias("_t"))
     return per.groupBy(*label_cols).agg(
-        F.max_by(contact, F.struct(F.col("_n"), -F.col("_t"))).alias("_top")
+        F.min_by(contact, F.struct(-F.col("_n"), F.col("_t"), F.col(contact))).alias("_top")
     )
 
 
@@ -163,13 +164,16 @@ def accelerometer_exertion(rows: DataFrame, prefix: str = "phone_accelerometer_"
     is a combinable aggregate); a minute counts with at least 2 rows and is
     exertional when var x + var y + var z > 0.15 g^2. Episodes are runs of
     consecutive counted minutes of one class within an instance and zone; a
-    day has at most 1440 minutes, so the run window is small.
+    day has at most 1440 minutes, so the run window is small. Instances
+    without a counted minute have zeros.
     """
     minute_key = F.date_trunc("minute", F.col("local_date_time")).cast("timestamp_ntz")
     m = rows.groupBy(*SEG, "local_timezone", minute_key.alias("_minute")).agg(
         F.count("*").alias("_n"),
         (F.var_samp("double_values_0") + F.var_samp("double_values_1") + F.var_samp("double_values_2")).alias("_v"),
-    ).filter(F.col("_n") >= 2)
+    )
+    valid = m.groupBy(*SEG).agg(F.count(F.when(F.col("_n") >= 2, 1)).cast("double").alias(f"{prefix}validsensedminutes"))
+    m = m.filter(F.col("_n") >= 2)
     m = m.withColumn("_ex", (F.col("_v") > 0.15 * GRAVITY**2).cast("int"))
     w = Window.partitionBy(*SEG, "local_timezone").orderBy("_minute")
     gap = F.timestamp_diff("MINUTE", F.lag("_minute").over(w), F.col("_minute"))
@@ -178,15 +182,15 @@ def accelerometer_exertion(rows: DataFrame, prefix: str = "phone_accelerometer_"
         "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     eps = m.groupBy(*SEG, "local_timezone", "_run", "_ex").agg(F.count("*").cast("double").alias("_dur"))
-    valid = m.groupBy(*SEG).agg(F.count("*").cast("double").alias(f"{prefix}validsensedminutes"))
-    aggs = []
+    aggs, zeros = [], []
     for flag, name in ((1, "exertional"), (0, "nonexertional")):
         dur = F.when(F.col("_ex") == flag, F.col("_dur"))
         suffix = f"duration{name}activityepisode"
         for stat, fn in (("sum", F.sum), ("max", F.max), ("min", F.min), ("avg", F.avg), ("median", F.median)):
-            aggs.append(F.coalesce(fn(dur), F.lit(0.0)).alias(f"{prefix}{stat}{suffix}"))
+            zeros.append(f"{prefix}{stat}{suffix}")
+            aggs.append(fn(dur).alias(zeros[-1]))
         aggs.append(F.stddev_samp(dur).alias(f"{prefix}std{suffix}"))
-    return eps.groupBy(*SEG).agg(*aggs).join(valid, SEG, "inner")
+    return valid.join(eps.groupBy(*SEG).agg(*aggs), SEG, "left").fillna(0.0, zeros)
 
 
 # ---------------------------------------------------------------- apps ----------

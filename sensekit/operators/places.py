@@ -30,7 +30,7 @@ from ..session import cut_lineage
 from .locations import haversine_m
 
 METRES_PER_DEGREE = 111_120.0
-_OFFSETS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+_OFFSETS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) != (0, 0)]
 
 
 def _cells(points: DataFrame, side: float) -> DataFrame:
@@ -38,7 +38,10 @@ def _cells(points: DataFrame, side: float) -> DataFrame:
 
 
 def _nearby_pairs(a: DataFrame, b: DataFrame, keys: list[str], eps: float) -> DataFrame:
-    """Pairs (a point, b point) in the same scope within eps, via the 5x5 block of cells around a."""
+    """Pairs (a point, b point) in the same scope within eps, from different cells of the 5x5 block around a.
+
+    Points of one cell are neighbours anyway and are never paired.
+    """
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
     ax = a.select(*[F.col(c).alias("a_" + c) for c in a.columns]).withColumn("_o", F.explode(offs))
     ax = ax.withColumn("_bx", F.col("a_cx") + F.col("_o.dx")).withColumn("_by", F.col("a_cy") + F.col("_o.dy"))
@@ -73,25 +76,24 @@ def cluster_places(
     pts = pts.withColumn("w", F.col("rows") if weighted else F.lit(1))
     pts = _cells(pts, side)
     cell_w = pts.groupBy(*keys, "cx", "cy").agg(F.sum("w").alias("cell_w"))
-    distinct_n = pts.groupBy(*keys).agg(F.count("*").alias("_npts"))
-    pts = pts.join(cell_w, [*keys, "cx", "cy"]).join(distinct_n, keys)
+    pts = pts.join(cell_w, [*keys, "cx", "cy"])
     dense = F.col("cell_w") >= min_samples
     # points of sparse cells: add the weight of other cells' points within eps
     sparse = pts.filter(~dense)
     extra = _nearby_pairs(sparse.select(*keys, "lat", "lon", "cx", "cy"), pts.select(*keys, "lat", "lon", "cx", "cy", "w"), keys, eps)
-    extra = extra.filter((F.col("a_cx") != F.col("b_cx")) | (F.col("a_cy") != F.col("b_cy"))).groupBy(
+    extra = extra.groupBy(
         *[F.col("a_" + k).alias(k) for k in keys], F.col("a_lat").alias("lat"), F.col("a_lon").alias("lon")
     ).agg(F.sum("b_w").alias("_extra"))
     pts = pts.join(extra, [*keys, "lat", "lon"], "left").withColumn(
-        "core", (F.col("cell_w") + F.coalesce("_extra", F.lit(0)) >= min_samples) & (F.col("_npts") >= min_samples)
+        "core", F.col("cell_w") + F.coalesce("_extra", F.lit(0)) >= min_samples
     )
     # distinct points with their core flag feed four joins below; written once
     pts = cut_lineage(pts.select(*keys, "lat", "lon", "rows", "cx", "cy", "core"))
     core = pts.filter("core").select(*keys, "lat", "lon", "cx", "cy")
     # cell graph: a core cell links to a nearby core cell when two core points are within eps
-    links = _nearby_pairs(core, core, keys, eps).filter(
-        (F.col("a_cx") != F.col("b_cx")) | (F.col("a_cy") != F.col("b_cy"))
-    ).select(*[F.col("a_" + k).alias(k) for k in keys], "a_cx", "a_cy", "b_cx", "b_cy").distinct()
+    links = _nearby_pairs(core, core, keys, eps).select(
+        *[F.col("a_" + k).alias(k) for k in keys], "a_cx", "a_cy", "b_cx", "b_cy"
+    ).distinct()
     core_cells = core.select(*keys, F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy")).distinct()
     graph = core_cells.withColumn("b_cx", F.col("a_cx")).withColumn("b_cy", F.col("a_cy")).unionByName(links)
 
@@ -144,14 +146,14 @@ def cluster_places(
 
 def infer_home(clustered: DataFrame, night_end_hour: int = 6) -> DataFrame:
     """Home per participant: mean position of the biggest cluster among rows before ``night_end_hour``;
-    adds ``distance_from_home`` (metres). Participants without night rows in a cluster get no home."""
+    adds ``distance_from_home`` (metres). Participants without night rows in a cluster keep their rows, with null home columns."""
     night = clustered.filter((F.col("local_hour") < night_end_hour) & (F.col("cluster") > 0))
     sizes = night.groupBy("pid", "cluster").agg(F.count("*").alias("_n"))
     top = sizes.groupBy("pid").agg(F.min_by("cluster", F.struct(-F.col("_n"), F.col("cluster"))).alias("_home_cluster"))
     home = night.join(top, "pid").filter(F.col("cluster") == F.col("_home_cluster")).groupBy("pid").agg(
         F.avg("double_latitude").alias("home_latitude"), F.avg("double_longitude").alias("home_longitude")
     )
-    out = clustered.join(home, "pid", "inner")
+    out = clustered.join(home, "pid", "left")
     return out.withColumn(
         "distance_from_home", haversine_m("double_latitude", "double_longitude", "home_latitude", "home_longitude")
     )

@@ -165,6 +165,7 @@ def periodic_segments(localized: DataFrame, definitions: DataFrame, include_past
 
 # ---------------------------------------------------------------- events --------
 
+MIN_EVENT_MS = 10**12  # smaller numbers are taken for seconds
 _PARTS = r"^(0|[0-9]+[HMS]( [0-9]+[HMS])*)$"
 
 
@@ -173,13 +174,15 @@ def validate_event_segments(events: DataFrame) -> DataFrame:
 
     ``events`` must carry ``row_id`` (position in the source). Violations:
     null_timestamp, seconds_timestamp, bad_length, bad_shift, bad_direction,
-    duplicate (same event ignoring label; later rows), overlap (with a valid
-    earlier-starting instance of the same label and device).
+    duplicate (same event ignoring label; later rows), overlap (shares time with
+    another valid event of the same label and device that starts earlier, or at
+    the same time and stands earlier). A duplicate is not compared with the
+    rows it repeats, but with all others.
     """
     ts = F.col("event_timestamp")
     checks = {
         "null_timestamp": ts.isNull(),
-        "seconds_timestamp": ts.isNotNull() & (ts < F.lit(10**11)),
+        "seconds_timestamp": ts.isNotNull() & (ts < F.lit(MIN_EVENT_MS)),
         "bad_length": ~F.coalesce(F.trim("length").rlike(_PARTS), F.lit(False)),
         "bad_shift": ~F.coalesce(F.trim("shift").rlike(_PARTS), F.lit(False)),
         "bad_direction": ~F.coalesce(F.col("shift_direction").isin(-1, 0, 1), F.lit(False)),
@@ -196,17 +199,30 @@ def validate_event_segments(events: DataFrame) -> DataFrame:
         .filter(F.col("_k") > 1)
         .select("row_id", "label", "device_id", F.lit("duplicate").alias("violation"))
     )
-    firsts = events.withColumn("_k", F.row_number().over(same)).filter(F.col("_k") == 1).drop("_k")
-    inst = event_bounds(firsts).filter(F.col("start_ms").isNotNull())
-    lanes = Window.partitionBy("label", "device_id").orderBy("start_ms", "row_id")
-    over = (
-        inst.withColumn("_prev_end", F.max("end_ms").over(lanes.rowsBetween(Window.unboundedPreceding, -1)))
-        .filter(F.col("_prev_end") >= F.col("start_ms"))
-        .select("row_id", "label", "device_id", F.lit("overlap").alias("violation"))
+    event = F.struct("event_timestamp", "length", "shift", "shift_direction")
+    inst = event_bounds(events).filter(F.col("start_ms").isNotNull()).withColumn("_event", event)
+    # Repeats of an event start together: any earlier start is another event, and
+    # among equal starts the first row of another event decides.
+    earlier = Window.partitionBy("label", "device_id").orderBy("start_ms").rangeBetween(Window.unboundedPreceding, -1)
+    together = Window.partitionBy("label", "device_id", "start_ms")
+    inst = inst.withColumn("_prev_end", F.max("end_ms").over(earlier)).withColumn(
+        "_first", F.min(F.struct("row_id", "_event")).over(together)
     )
+    other = F.col("_event") != F.col("_first._event")
+    inst = inst.withColumn("_second", F.min(F.when(other, F.col("row_id"))).over(together))
+    overlaps = (F.col("_prev_end") >= F.col("start_ms")) | other | (F.col("_second") < F.col("row_id"))
+    over = inst.filter(overlaps).select("row_id", "label", "device_id", F.lit("overlap").alias("violation"))
     return flagged.unionByName(dups).unionByName(over)
 
 
+def require_valid_events(events: DataFrame) -> DataFrame:
+    """``events`` unchanged, or an error that counts the violations by kind."""
+    found = validate_event_segments(events).groupBy("violation").count().orderBy("violation").collect()
+    if found:
+        raise ValueError("invalid event segments: " + ", ".join(f"{r['count']} x {r['violation']}" for r in found))
+    return events
+
+
 def event_bounds(events: DataFrame) -> DataFrame:
     """Add ``start_ms`` and ``end_ms`` to valid event rows (null for invalid rows).
 
@@ -217,7 +233,7 @@ def event_bounds(events: DataFrame) -> DataFrame:
     shift = duration_text_ms("shift")
     ok = (
         ts.isNotNull()
-        & (ts >= F.lit(10**11))
+        & (ts >= F.lit(MIN_EVENT_MS))
         & length.isNotNull()
         & shift.isNotNull()
         & F.col("shift_direction").isin(-1, 0, 1)
@@ -309,6 +325,7 @@ __all__ = [
     "frequency_segments",
     "periodic_definitions",
     "periodic_segments",
+    "require_valid_events",
     "validate_event_segments",
     "whole_day_instances",
     "with_daily_segment",

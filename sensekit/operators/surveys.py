@@ -177,14 +177,21 @@ def episode_summary(episodes: DataFrame) -> DataFrame:
     )
 
 
-def phase_summary(phases: DataFrame, cohorts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number of phases and min, max, mean phase length per participant and study group."""
-    lengths = phases.groupBy("pid", "phase_id", "phase").agg(F.count("*").alias("days"))
-    per_pid = lengths.groupBy("pid", "phase").agg(
-        F.count("*").alias("phases"), F.min("days").alias("min_days"), F.max("days").alias("max_days"), F.avg("days").alias("mean_days")
-    )
-    per_group = lengths.join(cohorts, "pid", "left").groupBy("study_group", "phase").agg(
-        F.count("*").alias("phases"), F.min("days").alias("min_days"), F.max("days").alias("max_days"),
-        F.avg("days").alias("mean_days"), F.count(F.when(F.col("days") == 1, 1)).alias("one_day_phases"),
+def phase_summary(phases: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Number and length in days of each phase letter's unbroken runs, per participant and per study group.
+
+    ``level`` is participant or group; group rows have a null ``pid`` and cover all runs of the group's participants.
+    """
+    runs = phases.groupBy("pid", "phase_id", "phase").agg(F.count("*").alias("days")).join(cohorts, "pid", "left")
+    levels = F.array(
+        F.struct(F.lit("participant").alias("level"), F.col("pid").alias("who")),
+        F.struct(F.lit("group").alias("level"), F.lit(None).cast("string").alias("who")),
+    )
+    runs = runs.withColumn("_l", F.explode(levels))
+    return runs.groupBy(F.col("_l.level").alias("level"), F.col("_l.who").alias("pid"), "study_group", "phase").agg(
+        F.count("*").alias("number_phases"),
+        F.count(F.when(F.col("days") == 1, 1)).alias("length_1_phases"),
+        F.min("days").alias("min_length"),
+        F.max("days").alias("max_length"),
+        F.avg("days").alias("avg_length"),
     )
-    return per_pid, per_group

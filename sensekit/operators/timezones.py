@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import DAY_MS, local_wallclock
+from ..functions.time import DAY_MS, is_real_wallclock, local_wallclock, wallclock_to_ms
 
 DEFAULT_TZ = "America/New_York"
 
@@ -63,6 +63,33 @@ def dominant_timezone(history: DataFrame, as_of: int = 1775433600000, key: str =
     return best.select(key, F.col("b.tzcode").alias("dominant_tz"), F.col("b._len").alias("longest_ms"))
 
 
+def assign_timezone_wallclock(rows: DataFrame, history: DataFrame, default_tz: str = DEFAULT_TZ) -> DataFrame:
+    """Give rows with a wall clock only (``pid``, ``local_date_time``) their ``local_timezone`` and ``timestamp``.
+
+    ``history`` holds the zone intervals of all phones of each ``pid``. An interval holds from its start on the wall clock
+    of its own zone until a later one starts on its own. Rows before the first interval and times that daylight saving
+    skips are dropped; a participant without history takes ``default_tz``.
+    """
+    # A participant's reports of a new zone are few, so a window over them is small.
+    w = Window.partitionBy("pid").orderBy("valid_from", "tzcode")
+    spans = history.select("pid", "valid_from", "tzcode", local_wallclock("valid_from", F.col("tzcode"), False).alias("_from"))
+    spans = spans.withColumn("_until", F.min("_from").over(w.rowsBetween(1, Window.unboundedFollowing)))
+    day = F.to_date("local_date_time")
+    seen = rows.groupBy("pid").agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    spans = seen.join(spans, "pid", "left").select(
+        "pid",
+        F.coalesce("tzcode", F.lit(default_tz)).alias("local_timezone"),
+        F.coalesce("_from", F.col("_first").cast("timestamp_ntz")).alias("_from"),
+        F.coalesce("_until", F.date_add("_last", 1).cast("timestamp_ntz")).alias("_until"),
+    ).filter(F.col("_from") < F.col("_until"))
+    spans = spans.withColumn("_day", F.explode(F.sequence(F.to_date("_from"), F.to_date("_until"))))
+    t = F.col("local_date_time")
+    found = rows.drop("timestamp").withColumn("_day", day).join(spans, ["pid", "_day"])
+    found = found.filter((t >= F.col("_from")) & (t < F.col("_until"))).drop("_day", "_from", "_until")
+    found = found.filter(is_real_wallclock("local_date_time", "local_timezone"))
+    return found.withColumn("timestamp", wallclock_to_ms("local_date_time", "local_timezone"))
+
+
 def assign_timezone(
     rows: DataFrame,
     history: DataFrame,

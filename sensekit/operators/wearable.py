@@ -168,6 +168,47 @@ def wearable_yield(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def sleep_summary_by_type(summary: DataFrame, owners: DataFrame, last_night_end: int = 660) -> DataFrame:
+    """Sleep per sleep day for ``sleep_type`` main, nap and all: counts, minutes, efficiency, bed and wake times.
+
+    A record counts for its own sleep day and gives the wake times of the day after. Where a day has records but none of
+    a type, its count and minutes are 0; on a day without records they are null.
+    """
+    day = F.to_date(F.timestamp_add("MINUTE", F.lit(-last_night_end), F.col("local_start_date_time")))
+    s = summary.join(owners.select("device_id", "pid"), "device_id").withColumn("_day", day)
+    s = s.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("local_date", F.date_add("_day", F.col("_later")))
+    is_main = F.col("is_main_sleep")
+    types = {"main": F.coalesce(is_main == 1, F.lit(False)), "nap": F.coalesce(is_main == 0, F.lit(False)), "all": F.lit(True)}
+    types = [F.struct(F.lit(t).alias("sleep_type"), m.alias("member")) for t, m in types.items()]
+    s = with_daily_segment(s.withColumn("_t", F.explode(F.array(*types))).select("*", "_t.*"))
+    own = F.col("_later") == 0
+    mine, before = own & F.col("member"), ~own & F.col("member")
+    recorded = F.count(F.when(own, 1)) > 0
+
+    def from_midnight(t):
+        return F.timestamp_diff("SECOND", F.col("local_segment_start_datetime"), F.col(t)) / 60.0
+
+    minutes = {
+        "afterwakeup": "minutes_after_wakeup", "asleep": "minutes_asleep", "awake": "minutes_awake",
+        "tofallasleep": "minutes_to_fall_asleep", "inbed": "minutes_in_bed",
+    }
+    durations = [
+        F.when(recorded, F.coalesce(fn(F.when(mine, F.col(c))).cast("double"), F.lit(0.0))).alias(f"{stat}duration{name}")
+        for stat, fn in (("sum", F.sum), ("avg", F.avg))
+        for name, c in minutes.items()
+    ]
+    bed, wake = F.when(mine, from_midnight("local_start_date_time")), F.when(before, from_midnight("local_end_date_time"))
+    return s.groupBy(*SEG, "sleep_type").agg(
+        F.when(recorded, F.count(F.when(mine, 1))).alias("countepisode"),
+        *durations,
+        F.avg(F.when(mine, F.col("efficiency"))).alias("avgefficiency"),
+        F.min(bed).alias("firstbedtime"),
+        F.max(bed).alias("lastbedtime"),
+        F.min(wake).alias("firstwaketime"),
+        F.max(wake).alias("lastwaketime"),
+    )
+
+
 def sleep_summary_features(summary: DataFrame, owners: DataFrame, last_night_end: int = 660) -> DataFrame:
     """Per sleep day: countepisodemain, avgefficiencymain, sumdurationasleepmain,
     sumdurationinbedmain (0 when the day has no main sleep) and firstbedtimemain

@@ -62,6 +62,11 @@ def episode_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.episode_phases(log.select("pid", "local_date"), sv.reported_episodes(log))
 
 
+def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases with and without reported episodes, per participant and study group."""
+    return sv.phase_summary(episode_phases(spark, data_dir), cohorts(Study(spark, data_dir)))
+
+
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.episode_summary(episodes(Study(spark, data_dir)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import wearable as wr
+from ..operators.timezones import assign_timezone_wallclock
 from ..session import output_path
 from ..sources import fitbit as fb
 from ..sources.sinks import write_table
@@ -114,6 +115,22 @@ def sleep_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return wr.sleep_summary_features(fb.sleep_summary(_raw(study)), study.fitbit_owners)
 
 
+def sleep_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily main sleep, naps and all sleep."""
+    study = Study(spark, data_dir)
+    return wr.sleep_summary_by_type(fb.sleep_summary(_raw(study)), study.fitbit_owners)
+
+
+def localize_tracker_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate samples with the zone of their owner's phones and their instant."""
+    study = Study(spark, data_dir)
+    rows = fb.heartrate_intraday(_raw(study)).join(study.fitbit_owners.select("device_id", "pid"), "device_id")
+    history = study.zone_history.join(study.phone_owners.select("device_id", "pid"), "device_id")
+    return assign_timezone_wallclock(rows, history, study.default_tz).select(
+        "pid", "device_id", "local_date_time", "heartrate", "local_timezone", "timestamp"
+    )
+
+
 def _sleep_episodes(study: Study) -> DataFrame:
     eps = wr.sleep_episodes(fb.sleep_intraday(_raw(study)))
     return eps.join(study.fitbit_owners.select("device_id", "pid"), "device_id", "inner")

@@ -225,6 +225,7 @@ def sleep_summary(raw: DataFrame) -> DataFrame:
     """One row per recorded sleep; ``type`` is classic for the older API (``awakeCount``)."""
     r = _sleep_records(raw)
     out = r.select(
+        "timestamp",
         "device_id",
         _wallclock(F.col("r.startTime")).alias("local_start_date_time"),
         _wallclock(F.col("r.endTime")).alias("local_end_date_time"),
@@ -237,7 +238,7 @@ def sleep_summary(raw: DataFrame) -> DataFrame:
         F.col("r.isMainSleep").cast("int").alias("is_main_sleep"),
         F.when(F.col("r.awakeCount").isNotNull(), F.lit("classic")).otherwise(F.col("r.type")).alias("type"),
     ).filter(F.col("local_start_date_time").isNotNull())
-    return out.dropDuplicates()
+    return latest_upload(out, ("device_id", "local_start_date_time", "is_main_sleep"))
 
 
 def sleep_intraday(raw: DataFrame) -> DataFrame:

@@ -88,9 +88,8 @@ def device_owners(devices: DataFrame, family: str = "phone") -> DataFrame:
 
 def attach_participants(rows: DataFrame, owners: DataFrame, dedupe: bool = True) -> DataFrame:
     """Keep rows of known devices, add ``pid`` and ``platform``; exact repeated rows count once."""
-    if dedupe:
-        rows = rows.dropDuplicates()
-    return rows.join(owners, "device_id", "inner")
+    rows = rows.join(owners, "device_id", "inner")
+    return rows.dropDuplicates() if dedupe else rows
 
 
 def unknown_device_rows(rows: DataFrame, owners: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ def _brute_dbscan(points, weights, eps, min_samples):
     d = np.sqrt(((points[:, None, :] - points[None, :, :]) ** 2).sum(axis=2))
     near = d <= eps
     core = (near * weights[None, :]).sum(axis=1) >= min_samples
-    if n < min_samples:
-        core[:] = False
     comp = -np.ones(n, int)
     c = 0
     for i in range(n):
