@@ -154,9 +154,8 @@ def infer_home(clustered: DataFrame, night_end_hour: int = 6) -> DataFrame:
         F.avg("double_latitude").alias("home_latitude"), F.avg("double_longitude").alias("home_longitude")
     )
     out = clustered.join(home, "pid", "left")
-    return out.withColumn(
-        "distance_from_home", haversine_m("double_latitude", "double_longitude", "home_latitude", "home_longitude")
-    )
+    distance = haversine_m("double_latitude", "double_longitude", "home_latitude", "home_longitude")
+    return out.withColumn("distance_from_home", F.when(F.col("home_latitude").isNotNull(), distance))
 
 
 def infer_home_changes(clustered: DataFrame, min_days: int = 3) -> DataFrame:

@@ -238,7 +238,8 @@ def sleep_summary(raw: DataFrame) -> DataFrame:
         F.col("r.isMainSleep").cast("int").alias("is_main_sleep"),
         F.when(F.col("r.awakeCount").isNotNull(), F.lit("classic")).otherwise(F.col("r.type")).alias("type"),
     ).filter(F.col("local_start_date_time").isNotNull())
-    return latest_upload(out, ("device_id", "local_start_date_time", "is_main_sleep"))
+    latest = latest_upload(out, ("device_id", "local_start_date_time", "is_main_sleep"))
+    return latest.select(*[c for c in out.columns if c != "timestamp"])
 
 
 def sleep_intraday(raw: DataFrame) -> DataFrame:
