@@ -90,7 +90,7 @@ def reported_episodes(log: DataFrame) -> DataFrame:
 
 
 def daily_mood(sessions: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Last morning and evening score per local date, and whether an episode was reported."""
+    """Last morning and evening score per local date, and ``episode``: true when one was reported, else null."""
     scored = sessions.filter(F.col("score").isNotNull())
     mood = scored.groupBy("pid", "local_date").agg(
         F.max_by(F.when(F.col("part_of_day") == "morning", F.col("score")), F.when(F.col("part_of_day") == "morning", F.col("session_start"))).alias("morning_score"),
@@ -99,7 +99,7 @@ def daily_mood(sessions: DataFrame, episodes: DataFrame) -> DataFrame:
     days = sessions.select("pid", "local_date").unionByName(episodes.select("pid", "local_date")).distinct()
     ep = episodes.select("pid", "local_date").distinct().withColumn("episode", F.lit(True))
     return days.join(mood, ["pid", "local_date"], "left").join(ep, ["pid", "local_date"], "left").select(
-        "pid", "local_date", "morning_score", "evening_score", F.coalesce("episode", F.lit(False)).alias("episode")
+        "pid", "local_date", "morning_score", "evening_score", "episode"
     )
 
 

@@ -42,11 +42,10 @@ def heartrate_intraday_features(rows: DataFrame) -> DataFrame:
 
 
 def heartrate_summary_features(rows: DataFrame) -> DataFrame:
-    """Statistics of daily resting rate and the sum of peak-zone calories over whole-day instances."""
-    d = rows.filter(F.col("heartrate_daily_restinghr").isNotNull())
-    return d.groupBy(*SEG).agg(
+    """Statistics of known resting rates and the sum of peak-zone calories of all days, over whole-day instances."""
+    return rows.groupBy(*SEG).agg(
         *describe("heartrate_daily_restinghr", "restinghr"),
-        F.sum("heartrate_daily_caloriespeak").alias("sumcaloriespeak"),
+        F.coalesce(F.sum("heartrate_daily_caloriespeak"), F.lit(0.0)).alias("sumcaloriespeak"),
     )
 
 

@@ -121,10 +121,7 @@ def app_episode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = study.with_zone(study.phone("phone_apps"))
     eps = ph.app_episodes(apps, carry=("local_timezone",))
     eps = eps.filter(~F.coalesce(F.col("is_system_app") == 1, F.lit(False)))
-    clipped = clip_to_daily(eps).withColumn(
-        "duration", (F.col("end_timestamp") - F.col("start_timestamp")) / 60000.0
-    )
-    return ph.app_episode_features(clipped)
+    return ph.app_episode_features(clip_to_daily(eps))
 
 
 # -------------------------------------------------------------- bluetooth -------

@@ -10,7 +10,7 @@ from sensekit.operators.models import majority_predictions, random_guess_metrics
 from sensekit.operators.segments import require_valid_events, validate_event_segments
 from sensekit.operators.surveys import phase_summary
 from sensekit.operators.timezones import assign_timezone_wallclock
-from sensekit.operators.wearable import sleep_summary_by_type
+from sensekit.operators.wearable import heartrate_summary_features, sleep_summary_by_type
 from sensekit.sources.wristband import read_archives
 
 MINUTE = 60_000
@@ -139,3 +139,10 @@ def test_random_guess_differs_from_majority(spark):
     always, guess = classification_metrics(majority).first(), random_guess_metrics(majority, draws=200).first()
     assert always.accuracy == 0.75 and always.recall_1 == 0
     assert guess.accuracy == pytest.approx(0.625, abs=0.02) and guess.auc == pytest.approx(0.5, abs=0.02)
+
+
+def test_days_without_resting_rate_count_their_calories(spark):
+    rows = [("p", "a", 60.0, 10.0), ("p", "a", None, 5.0), ("p", "b", None, None)]
+    df = spark.createDataFrame(rows, "pid string, local_segment string, heartrate_daily_restinghr double, heartrate_daily_caloriespeak double")
+    got = {r.local_segment: (r.avgrestinghr, r.sumcaloriespeak) for r in heartrate_summary_features(df).collect()}
+    assert got == {"a": (60.0, 15.0), "b": (None, 0.0)}
