@@ -123,7 +123,7 @@ def host_rates(measured: DataFrame, host: Column, rules: QualityRules = QualityR
 
 
 def judge_documents(measured: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """``measured`` (as stored from ``measure_texts``) plus base_failed and kept.
+    """``measured`` (from ``measure_texts``) plus base_failed and kept.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in repeated windows.
     ``kept``: not base_failed, and no rule broken that the host breaks more than exceptionally.
@@ -133,16 +133,19 @@ def judge_documents(measured: DataFrame, host: str = "source", rules: QualityRul
     verdicts = hosts.select("host", *[(F.col(f"{rule}_rate") > rules.max_host_rate).alias(f"host_{rule}") for rule in HOST_RULES])
     joined = measured.join(verdicts, of_host.eqNullSafe(F.col("host")), "left")
     base = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    rejected = base
-    for rule, broken in _failures(rules).items():
-        rejected = rejected | (broken & F.coalesce(F.col(f"host_{rule}"), F.lit(False)))
+    broken = [broken & F.coalesce(F.col(f"host_{rule}"), F.lit(False)) for rule, broken in _failures(rules).items()]
+    # One array instead of a chain of ORs: a filter on ``kept`` then stays above the join as a whole. Parts of it pushed
+    # below would spell out the measures' expressions again wherever they are used.
+    rejected = F.array_contains(F.array(base, *broken), True)
     return joined.select("row", *MEASURES, base.alias("base_failed"), (~rejected).alias("kept"))
 
 
 def drop_poor_documents(docs: DataFrame, host: str = "source", text: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
-    measured = stored(measure_texts(docs, text), "measured-texts")
-    return judge_documents(measured, host, rules).where("kept").select("row.*")
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged.
+
+    Texts are read twice, and never written: the hosts' rates need only the cheap measures.
+    """
+    return judge_documents(measure_texts(docs, text), host, rules).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
