@@ -195,9 +195,10 @@ def infer_home_changes(clustered: DataFrame, min_days: int = 3) -> DataFrame:
 def place_features(rows: DataFrame, home_radius_m: float = 200.0) -> DataFrame:
     """Daily place features from clustered, timed rows (``seconds_to_next`` as the time a row stands for).
 
-    numberofsignificantplaces, numberlocationtransitions (noise counts as a
-    place), radiusgyration (time-weighted about the mean of cluster centres),
-    timeattop1/2/3location, max/min/avg/std lengthstayatclusters, outlierstimepercent,
+    numberofsignificantplaces, numberlocationtransitions (within the instance; noise
+    counts as a place), radiusgyration (time-weighted about the mean of cluster centres),
+    timeattop1/2/3location (the participant's clusters 1 to 3), max/min/avg/std
+    lengthstayatclusters (all 0 on a day away from every cluster), outlierstimepercent,
     locationentropy, normalizedlocationentropy (divided by the cluster count),
     timeathome (minutes within ``home_radius_m``) and homelabel (most common cluster at home).
     """
@@ -207,25 +208,22 @@ def place_features(rows: DataFrame, home_radius_m: float = 200.0) -> DataFrame:
     per_cluster = st.filter(F.col("cluster") > 0).groupBy(*seg, "cluster").agg(
         F.sum(mins).alias("_t"), F.avg("double_latitude").alias("_clat"), F.avg("double_longitude").alias("_clon")
     )
-    w = Window.partitionBy(*seg).orderBy(F.desc("_t"), "cluster")
-    ranked = per_cluster.withColumn("_r", F.row_number().over(w))
     centre = per_cluster.groupBy(*seg).agg(F.avg("_clat").alias("_mlat"), F.avg("_clon").alias("_mlon"))
-    g = ranked.join(centre, seg).withColumn("_d2", haversine_m("_clat", "_clon", "_mlat", "_mlon") ** 2)
+    g = per_cluster.join(centre, seg).withColumn("_d2", haversine_m("_clat", "_clon", "_mlat", "_mlon") ** 2)
     total_t = F.sum("_t")
     clusters = g.groupBy(*seg).agg(
         F.count("*").alias("numberofsignificantplaces"),
         F.sqrt(F.try_divide(F.sum(F.col("_t") * F.col("_d2")), total_t)).alias("radiusgyration"),
-        F.coalesce(F.max(F.when(F.col("_r") == 1, F.col("_t"))), F.lit(0.0)).alias("timeattop1location"),
-        F.coalesce(F.max(F.when(F.col("_r") == 2, F.col("_t"))), F.lit(0.0)).alias("timeattop2location"),
-        F.coalesce(F.max(F.when(F.col("_r") == 3, F.col("_t"))), F.lit(0.0)).alias("timeattop3location"),
+        F.max(F.when(F.col("cluster") == 1, F.col("_t"))).alias("timeattop1location"),
+        F.max(F.when(F.col("cluster") == 2, F.col("_t"))).alias("timeattop2location"),
+        F.max(F.when(F.col("cluster") == 3, F.col("_t"))).alias("timeattop3location"),
         F.max("_t").alias("maxlengthstayatclusters"),
         F.min("_t").alias("minlengthstayatclusters"),
         F.avg("_t").alias("avglengthstayatclusters"),
         F.stddev_samp("_t").alias("stdlengthstayatclusters"),
         (F.ln(total_t) - F.sum(F.col("_t") * F.ln("_t")) / total_t).alias("locationentropy"),
     ).withColumn("normalizedlocationentropy", F.try_divide(F.col("locationentropy"), F.col("numberofsignificantplaces")))
-    # previous stationary fix of the participant, found per (pid, day) and stitched across days
-    st = with_neighbours(st, ["pid"], ["timestamp", "device_id"], ["cluster"])
+    st = with_neighbours(st, seg, ["timestamp", "device_id"], ["cluster"])
     trans = st.withColumn("_chg", (F.col("prev.cluster") != F.col("cluster")).cast("int")).groupBy(*seg).agg(
         F.coalesce(F.sum("_chg"), F.lit(0)).alias("numberlocationtransitions"),
         F.try_divide(F.sum(F.when(F.col("cluster") == -1, mins)), F.sum(mins)).alias("outlierstimepercent"),
@@ -234,4 +232,6 @@ def place_features(rows: DataFrame, home_radius_m: float = 200.0) -> DataFrame:
         F.sum(F.when(F.col("distance_from_home") <= home_radius_m, mins).otherwise(0.0)).alias("timeathome"),
         F.mode(F.when((F.col("distance_from_home") <= home_radius_m) & (F.col("cluster") > 0), F.col("cluster")), True).alias("homelabel"),
     )
-    return home.join(trans, seg, "left").join(clusters, seg, "left")
+    stays = [f"timeattop{i}location" for i in (1, 2, 3)] + [f"{stat}lengthstayatclusters" for stat in ("max", "min", "avg", "std")]
+    zeros = ["numberofsignificantplaces", "numberlocationtransitions", *stays]
+    return home.join(trans, seg, "left").join(clusters, seg, "left").fillna(0, zeros)

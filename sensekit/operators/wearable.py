@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import describe, signal_stats, weighted_entropy
-from ..functions.time import DAY_MS, minute_of_day
+from ..functions.stats import describe, signal_stats
+from ..functions.time import DAY_MS
 from .segments import with_daily_segment
 
 SEG = ["pid", "local_segment"]
@@ -56,7 +56,8 @@ def steps_summary_features(rows: DataFrame) -> DataFrame:
 
 def steps_intraday_features(rows: DataFrame, threshold: int = 10, interval_minutes: float = 5.0) -> DataFrame:
     """Step statistics and bouts: runs of consecutive samples (time order) at or above
-    ``threshold`` (active) or below it (sedentary); duration = samples x interval.
+    ``threshold`` (active) or below it (sedentary); duration = samples x their
+    ``interval_minutes`` (the parameter where the payload named none).
 
     Runs are cut per instance; an instance holds at most one day of samples,
     so its window is small.
@@ -71,7 +72,7 @@ def steps_intraday_features(rows: DataFrame, threshold: int = 10, interval_minut
         F.sum(s).alias("sumsteps"), F.max(s).alias("maxsteps"), F.min(s).alias("minsteps"),
         F.avg(s).alias("avgsteps"), F.stddev_samp(s).alias("stdsteps"),
     )
-    bouts = d.groupBy(*SEG, "_run", "_active").agg((F.count("*") * interval_minutes).alias("_dur"))
+    bouts = d.groupBy(*SEG, "_run", "_active").agg(F.sum(F.coalesce("interval_minutes", F.lit(interval_minutes))).alias("_dur"))
     agg = []
     for flag, name in ((1, "active"), (0, "sedentary")):
         dur = F.when(F.col("_active") == flag, F.col("_dur"))
@@ -250,21 +251,50 @@ def sleep_episodes(levels: DataFrame) -> DataFrame:
     )
 
 
+# sleep levels by family: the tracker's two scales, the scale common to both, and whole sleeps
+SLEEP_LEVELS = {
+    "classic": ("asleep", "restless", "awake"),
+    "stages": ("deep", "light", "rem", "wake"),
+    "unified": ("asleep", "awake"),
+    "all": ("all",),
+}
+SLEEP_STATS = ("sum", "max", "min", "avg", "median", "std")
+
+
 def sleep_stage_features(episodes: DataFrame) -> DataFrame:
-    """``countepisode`` and ``{sum,max,min,avg,median,std}duration`` per level and sleep type (main, nap, all),
-    long format: one row per (pid, local_segment, sleep_type, level)."""
-    d = episodes.withColumn("sleep_type", F.when(F.col("is_main_sleep") == 1, "main").otherwise("nap"))
-    by_level = d.groupBy(*SEG, "sleep_type", "level")
-    cols = [F.count("*").alias("countepisode")] + describe("duration", "duration", ("sum", "max", "min", "avg", "median", "std"))
-    per = by_level.agg(*cols)
-    all_types = d.groupBy(*SEG, "level").agg(*cols).withColumn("sleep_type", F.lit("all"))
-    unified = d.withColumn("level", F.when(F.col("unified_level") == 1, "asleep_unified").otherwise("awake_unified"))
-    uni = unified.groupBy(*SEG, "sleep_type", "level").agg(*cols)
-    out = per.unionByName(all_types).unionByName(uni)
-    totals = out.groupBy(*SEG, "sleep_type").agg(F.sum("countepisode").alias("_n"), F.sum("sumduration").alias("_d"))
-    return out.join(totals, [*SEG, "sleep_type"]).withColumn(
-        "ratiocount", F.try_divide(F.col("countepisode"), F.col("_n"))
-    ).withColumn("ratioduration", F.try_divide(F.col("sumduration"), F.col("_d"))).drop("_n", "_d")
+    """Episodes per (pid, local_segment, sleep_type, family, level): count, durations in minutes and ratios.
+
+    ``sleep_type`` is main, nap or all. Neighbouring episodes of one unified level count as one, and a whole sleep is one
+    episode of level ``all``. Every instance has a row for every type and level, with zeros where nothing was recorded.
+    ``ratio{count,duration}`` is the level's share of its family within the sleep type, ``typeratio{count,duration}`` the
+    sleep type's share of all sleep at that level; both are null where there is nothing to share.
+    """
+    unified = F.when(F.col("unified_level") == 1, "asleep").otherwise("awake")
+    views = [(F.col("type"), F.col("level")), (F.lit("unified"), unified), (F.lit("all"), F.lit("all"))]
+    views = F.array(*[F.struct(family.alias("family"), level.alias("level")) for family, level in views])
+    d = episodes.withColumn("_v", F.explode(views)).drop("type", "level").select("*", "_v.*")
+    record = [*SEG, "device_id", "type_episode_id", "family"]
+    w = Window.partitionBy(*record).orderBy("local_start_date_time")
+    d = d.withColumn("_new", F.coalesce((F.lag("level").over(w) != F.col("level")).cast("int"), F.lit(1)))
+    d = d.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = d.groupBy(*record, "_run", "level", "is_main_sleep").agg(F.sum("duration").alias("duration"))
+    own_type = F.when(F.col("is_main_sleep") == 1, "main").otherwise("nap")
+    runs = runs.withColumn("sleep_type", F.explode(F.array(own_type, F.lit("all"))))
+    key = [*SEG, "sleep_type", "family", "level"]
+    found = runs.groupBy(*key).agg(F.count("*").alias("countepisode"), *describe("duration", "duration", SLEEP_STATS))
+
+    grid = [
+        F.struct(F.lit(t).alias("sleep_type"), F.lit(family).alias("family"), F.lit(level).alias("level"))
+        for t in ("main", "nap", "all") for family, levels in SLEEP_LEVELS.items() for level in levels
+    ]
+    every = episodes.select(*SEG).distinct().withColumn("_g", F.explode(F.array(*grid))).select(*SEG, "_g.*")
+    out = every.join(found, key, "left").fillna(0, ["countepisode", *[f"{stat}duration" for stat in SLEEP_STATS]])
+    for name, total in (("count", "countepisode"), ("duration", "sumduration")):
+        in_family = F.sum(total).over(Window.partitionBy(*SEG, "sleep_type", "family"))
+        all_types = F.max(total).over(Window.partitionBy(*SEG, "family", "level"))
+        out = out.withColumn(f"ratio{name}", F.try_divide(total, in_family))
+        out = out.withColumn(f"typeratio{name}", F.try_divide(total, all_types))
+    return out
 
 
 def sleep_timing(episodes: DataFrame, last_night_end: int = 660) -> DataFrame:
@@ -318,6 +348,3 @@ def sleep_regularity(nights: DataFrame) -> DataFrame:
 def wrist_signal_features(rows: DataFrame, value: str, suffix: str, prefix: str = "") -> DataFrame:
     """Signal statistics of one wristband signal per instance."""
     return rows.groupBy(*SEG).agg(*signal_stats(value, suffix, prefix))
-
-
-__all__ = ["weighted_entropy", "minute_of_day"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import wearable as wr
+from ..operators.segments import with_daily_segment
 from ..operators.timezones import assign_timezone_wallclock
 from ..session import output_path
 from ..sources import fitbit as fb
@@ -40,7 +41,7 @@ def flatten_steps_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_steps_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fb.steps_intraday(_raw(Study(spark, data_dir)))
+    return fb.steps_intraday(_raw(Study(spark, data_dir))).drop("interval_minutes")
 
 
 def flatten_calories_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +141,6 @@ def sleep_stage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, durations and ratios of sleep-level episodes per level family and sleep type, per sleep day."""
     study = Study(spark, data_dir)
     eps = _sleep_episodes(study)
-    from ..operators.segments import with_daily_segment
-
     eps = with_daily_segment(eps.withColumn("local_date", F.to_date(F.timestamp_add("MINUTE", F.lit(-660), F.col("local_start_date_time")))))
     return wr.sleep_stage_features(eps)
 

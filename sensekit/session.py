@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are longs and wall clocks are
 # TIMESTAMP_NTZ, so the session zone must not shift values; ANSI errors on
-# division by zero are avoided by using try_divide everywhere.
+# division by zero are avoided by using try_divide everywhere. JSON objects may
+# repeat a key.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

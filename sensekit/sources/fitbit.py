@@ -29,7 +29,7 @@ HEART_SCHEMA = (
 )
 STEPS_SCHEMA = (
     "`activities-steps` array<struct<dateTime:string,value:string>>,"
-    "`activities-steps-intraday` struct<dataset:array<struct<time:string,value:double>>>"
+    "`activities-steps-intraday` struct<datasetInterval:double,dataset:array<struct<time:string,value:double>>>"
 )
 CALORIES_SCHEMA = (
     "`activities-calories` array<struct<dateTime:string,value:string>>,"
@@ -49,13 +49,19 @@ def _keys(c: str = "fitbit_data") -> Column:
     return F.json_object_keys(F.col(c))
 
 
+def _is_json(c: str = "fitbit_data") -> Column:
+    """Whether the text is one JSON value. Inside brackets, text after the value no longer goes unnoticed."""
+    listed = F.concat(F.lit("["), F.col(c), F.lit("]"))
+    return F.try_parse_json(listed).isNotNull() & F.coalesce(F.json_array_length(listed) == 1, F.lit(False))
+
+
 def _distinct_payloads(raw: DataFrame) -> DataFrame:
     return raw.select("timestamp", "device_id", "fitbit_data").dropDuplicates()
 
 
 def _parsed(raw: DataFrame, key: str, schema: str) -> DataFrame:
     """Distinct payloads that parse and hold ``key``, with the parsed struct in ``j``."""
-    d = _distinct_payloads(raw).filter(F.array_contains(_keys(), key))
+    d = _distinct_payloads(raw).filter(F.array_contains(_keys(), key) & _is_json())
     return d.withColumn("j", F.from_json("fitbit_data", schema))
 
 
@@ -92,15 +98,15 @@ def classify_payloads(raw: DataFrame, owners: DataFrame) -> DataFrame:
     kind = F.lit(None).cast("string")
     for k, name in reversed(list(KINDS.items())):
         kind = F.when(F.array_contains(keys, k), F.lit(name)).otherwise(kind)
-    g = g.withColumn("_keys", keys).withColumn("kind", F.when(F.col("_keys").isNotNull(), kind))
+    g = g.withColumn("_json", _is_json()).withColumn("_keys", keys).withColumn("kind", F.when(F.col("_json"), kind))
     g = g.join(owners.select("device_id", "pid"), "device_id", "left")
     reason = (
-        F.when(F.col("_keys").isNull(), F.lit("invalid_json"))
+        F.when(~F.col("_json"), F.lit("invalid_json"))
         .when(F.array_contains("_keys", "errors"), F.lit("api_error"))
         .when(F.col("kind").isNull(), F.lit("no_data_key"))
         .when(F.col("pid").isNull(), F.lit("unknown_device"))
     )
-    return g.withColumn("reason", reason).drop("_keys")
+    return g.withColumn("reason", reason).drop("_json", "_keys")
 
 
 # ------------------------------------------------------------------ heart rate ---
@@ -179,11 +185,12 @@ def steps_summary(raw: DataFrame) -> DataFrame:
 
 
 def steps_intraday(raw: DataFrame) -> DataFrame:
-    """Step counts per sample interval (zero-step samples kept)."""
+    """Step counts per sample (zero-step samples kept) and ``interval_minutes``, the payload's time between samples."""
     d = _parsed(raw, "activities-steps", STEPS_SCHEMA)
     first = F.get(F.col("j.`activities-steps`"), F.lit(0))
     s = d.select(
         "timestamp", "device_id", first["dateTime"].alias("_date"),
+        F.col("j.`activities-steps-intraday`.datasetInterval").alias("interval_minutes"),
         F.explode("j.`activities-steps-intraday`.dataset").alias("_s"),
     )
     rows = s.select(
@@ -191,6 +198,7 @@ def steps_intraday(raw: DataFrame) -> DataFrame:
         "device_id",
         _at(F.col("_date"), F.col("_s.time")).alias("local_date_time"),
         F.col("_s.value").cast("int").alias("steps"),
+        "interval_minutes",
     ).filter(F.col("local_date_time").isNotNull())
     return latest_upload(rows)
 

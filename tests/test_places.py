@@ -1,6 +1,6 @@
 import numpy as np
 
-from sensekit.operators.places import METRES_PER_DEGREE, cluster_places
+from sensekit.operators.places import METRES_PER_DEGREE, cluster_places, place_features
 
 
 def _brute_dbscan(points, weights, eps, min_samples):
@@ -57,3 +57,14 @@ def test_clusters_match_brute_force(spark):
     ordered = [sizes[k] for k in sorted(sizes)]
     assert ordered == sorted(ordered, reverse=True)
     assert len(sizes) == len({c for c in comp if c >= 0})
+
+
+def test_transitions_stay_within_the_day_and_top_places_are_the_participants(spark):
+    # made-up fixes: day one ends at place 1; day two is spent at place 2 and once in noise; day three on the road
+    fixes = [("d1", 1, 1, True), ("d1", 2, 1, True), ("d2", 86_400_001, 2, True), ("d2", 86_400_002, -1, True), ("d2", 86_400_003, 2, True), ("d3", 172_800_001, -1, False)]
+    rows = spark.createDataFrame(fixes, "local_segment string, timestamp long, cluster int, stationary boolean").selectExpr(
+        "*", "'p' pid", "'phone' device_id", "600 seconds_to_next", "40.7 + cluster / 100 double_latitude", "-74.0D double_longitude", "5000.0D distance_from_home")
+    got = {r.local_segment: r for r in place_features(rows).collect()}
+    assert [got[d].numberlocationtransitions for d in ("d1", "d2", "d3")] == [0, 2, 0]
+    assert (got["d2"].timeattop1location, got["d2"].timeattop2location) == (0.0, 20.0)
+    assert (got["d3"].numberofsignificantplaces, got["d3"].maxlengthstayatclusters) == (0, 0.0)
