@@ -9,13 +9,14 @@ participant with millions of points costs no more memory than one with ten.
 
 A problem stops when its centres move by at most ``tol`` times the mean
 per-dimension variance of its points (squared shift, summed over centres),
-or after ``max_iter`` rounds. A centre that loses all its points keeps its
+or after ``max_iter`` rounds, with a warning. A centre that loses all its points keeps its
 position. Labels are the index of the nearest centre; ties go to the lower
 index.
 """
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -83,6 +84,9 @@ def kmeans(
         state = cut_lineage(state.filter("_done").unionByName(moved))
         if state.filter(~F.col("_done")).isEmpty():
             break
+    else:
+        moving = state.filter(~F.col("_done")).select(*keys).distinct().count()
+        warnings.warn(f"{moving} k-means problems still moved after {max_iter} rounds; their last centres are used", stacklevel=2)
     centres = state.select(*keys, "center_id", *dims)
     labelled = _nearest(pts, centres, keys, dims).drop("_w")
     return labelled, centres

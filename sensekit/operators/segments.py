@@ -110,15 +110,17 @@ def periodic_definitions(defs: DataFrame) -> DataFrame:
     )
 
 
-def _matches(repeats_on: Column, value: Column, d: Column) -> Column:
-    qstart = F.make_date(F.year(d), (F.quarter(d) - 1) * 3 + 1, F.lit(1))
-    return (
-        (repeats_on == "every_day")
-        | ((repeats_on == "wday") & (F.weekday(d) + 1 == value))
-        | ((repeats_on == "mday") & (F.dayofmonth(d) == value))
-        | ((repeats_on == "qday") & (F.datediff(d, qstart) + 1 == value))
-        | ((repeats_on == "yday") & (F.dayofyear(d) == value))
-    )
+def _repeats(d: Column) -> Column:
+    """What a date answers to, as an array of (repeats_on, repeats_value); ``every_day`` has the value 0."""
+    quarter_start = F.make_date(F.year(d), (F.quarter(d) - 1) * 3 + 1, F.lit(1))
+    values = {
+        "every_day": F.lit(0),
+        "wday": F.weekday(d) + 1,
+        "mday": F.dayofmonth(d),
+        "qday": F.datediff(d, quarter_start) + 1,
+        "yday": F.dayofyear(d),
+    }
+    return F.array(*[F.struct(F.lit(on).alias("repeats_on"), v.alias("repeats_value")) for on, v in values.items()])
 
 
 def periodic_segments(localized: DataFrame, definitions: DataFrame, include_past: bool = False) -> DataFrame:
@@ -136,7 +138,9 @@ def periodic_segments(localized: DataFrame, definitions: DataFrame, include_past
         span = span.withColumn("d0", F.date_sub("d0", int(-(-longest // 86400))))
     zones = localized.select("pid", "local_timezone").distinct()
     dates = span.select("pid", F.explode(F.sequence("d0", "d1")).alias("d"))
-    inst = dates.join(definitions, _matches(F.col("repeats_on"), F.col("repeats_value"), F.col("d")))
+    dates = dates.withColumn("_r", F.explode(_repeats(F.col("d")))).select("pid", "d", "_r.*")
+    value = F.when(F.col("repeats_on") == "every_day", 0).otherwise(F.col("repeats_value"))
+    inst = dates.join(definitions.withColumn("repeats_value", value), ["repeats_on", "repeats_value"])
     inst = inst.withColumn(
         "local_segment_start_datetime",
         F.timestamp_add("SECOND", F.col("start_second"), date_start(F.col("d"))),
