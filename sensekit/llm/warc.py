@@ -22,7 +22,7 @@ from .storage import stored
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 ID = "urn:page:"
-SEGMENT = """file string, block bigint, number int, at bigint, size bigint, length bigint, type string, id string,
+SEGMENT = """file string, block bigint, digest binary, at bigint, size bigint, length bigint, type string, id string,
     refers_to string, payload_bytes bigint, payload_digest string"""
 
 
@@ -96,24 +96,20 @@ def parse_record(data: bytes) -> tuple | None:
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """The text between one magic and the next: file, block (start of the task's part of the file), and body."""
-    lines = spark.read.option("lineSep", MAGIC).text(path)
-    return lines.select("_metadata.file_name", "_metadata.file_block_start", F.col("value").cast("binary"))
-
-
-def _numbered(rows):
-    """Rows with their number within the block and their offset from the block's first one."""
-    last, number, at = None, 0, 0
-    for file, block, body in rows:
-        if (file, block) != last:
-            last, number, at = (file, block), 0, 0
-        yield file, block, number, at, body
-        number, at = number + 1, at + len(body) + len(MAGIC)
+    """The text between one magic and the next: file, block (start of the task's part of the file), digest and body."""
+    lines = spark.read.option("lineSep", MAGIC).text(path).withColumn("body", F.col("value").cast("binary"))
+    digest = F.substring(F.unhex(F.sha2("body", 256)), 1, 16).alias("digest")
+    return lines.select("_metadata.file_name", "_metadata.file_block_start", digest, "body")
 
 
 def _candidates(rows):
-    for file, block, number, at, body in _numbered(rows):
-        yield file, block, number, at, len(body) + len(MAGIC), *(parse_record(body) or (None,) * 6)
+    last, at = None, 0  # offset from the block's first segment
+    for file, block, digest, body in rows:
+        if (file, block) != last:
+            last, at = (file, block), 0
+        size = len(body) + len(MAGIC)
+        yield file, block, digest, at, size, *(parse_record(body) or (None,) * 6)
+        at += size
 
 
 def reachable(records: DataFrame) -> DataFrame:
@@ -152,13 +148,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, path: str, placed: DataFrame, parted: DataFrame) -> DataFrame:
-    """Records whose content holds the magic, put together from their segments."""
+    """Records whose content holds the magic, put together from their segments.
+
+    The bodies are read again and found by digest: Spark may cut the files at other places than before.
+    """
     owner = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     starts = parted.select("file", "at", F.struct("at", F.expr("at + length").alias("end")).alias("record"))
-    owned = placed.select("file", "block", "number", "at").join(starts, ["file", "at"], "left").withColumn("record", F.last("record", ignorenulls=True).over(owner))
-    owned = stored(owned.where(F.col("at") < F.col("record.end")).select("file", "block", "number", "at", F.col("record.at").alias("start")), "parts")
-    bodies = map_rows(_segments(spark, path), "file string, block bigint, number int, local bigint, body binary", _numbered)
-    parts = bodies.join(owned, ["file", "block", "number"]).groupBy("file", "start").agg(F.sort_array(F.collect_list(F.struct("at", "body"))).alias("parts"))
+    owned = placed.select("file", "digest", "at").join(starts, ["file", "at"], "left").withColumn("record", F.last("record", ignorenulls=True).over(owner))
+    owned = stored(owned.where(F.col("at") < F.col("record.end")).select("file", "digest", "at", F.col("record.at").alias("start")), "parts")
+    bodies = _segments(spark, path).select("digest", "body").join(owned.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    parts = owned.join(bodies, "digest").groupBy("file", "start").agg(F.sort_array(F.collect_list(F.struct("at", "body"))).alias("parts"))
 
     def parse(rows):
         for file, start, found in rows:

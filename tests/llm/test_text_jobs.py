@@ -152,6 +152,20 @@ def test_archives_ignore_records_inside_pages(spark, tmp_path):
     assert got["<urn:page:1>"].refers_to == "<urn:page:3>" and got["<urn:page:3>"].type == "response"
 
 
+def test_archives_may_be_cut_anew_while_read(spark, tmp_path):
+    # made-up pages that name the format's first line
+    pages = [(i, "u", f"{i} WARC/1.0\r\n {prose(i, 40)}") for i in range(40)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        records = warc.read_archives(spark, str(tmp_path / "w"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3100")  # as when executors join or leave
+        got = {r.id: r.payload_bytes for r in records.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {f"<urn:page:{i}>": len(html) for i, _, html in pages}
+
+
 def test_token_files_round_trip(spark, tmp_path, odd):
     from tokenizers import Tokenizer
 
