@@ -5,8 +5,9 @@ at random times that depend on the window alone. A text keeps, for each of ``COO
 hits it. Two texts agree on a coordinate with the probability of their weighted Jaccard similarity, and the time limit for
 darts falls with the text's weight, so that long texts cost little more than reading them.
 
-Texts that agree on a band of coordinates share a bucket. In each bucket every text is compared only with the bucket's leaders,
-exactly, and texts at or above the threshold are linked. Connected texts form a class.
+Texts that agree on a band of coordinates share a bucket. In each bucket every text is first compared with the bucket's leaders,
+exactly, and texts at or above the threshold are linked. Where that leaves several classes among a bucket's texts, an exact
+search by rare windows finds the links that are still missing. Connected texts form a class.
 """
 
 from __future__ import annotations
@@ -143,11 +144,11 @@ def _similar(pairs: DataFrame, windows: DataFrame, similarity: float) -> DataFra
     return both.where(common >= similarity * (F.size("units_a") + F.size("units_b") - common)).select("a", "b")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b, shared) of a text and a leader of one of its buckets; shared counts their common buckets.
+def shared_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts of all buckets that hold several (bucket, content, n), and the leaders of these buckets (bucket, leaders).
 
     A bucket has two leaders: the text whose buckets are the fullest, which is close to most others in a group of edited
-    copies, and one picked by hash. Pairs grow with the number of texts, not with the square of a bucket.
+    copies, and one picked by hash.
     """
     members = sketches.select("content", F.explode("bands").alias("bucket")).distinct()
     full = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "full-buckets")
@@ -156,11 +157,69 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     central = F.max(F.struct("weight", "content")).alias("central")
     other = F.min(F.struct(F.xxhash64("content", "bucket"), "content")).alias("other")
     leaders = members.join(weight, "content").groupBy("bucket").agg(central, other)
-    leaders = stored(leaders.select("bucket", F.array("central.content", "other.content").alias("leaders")), "bucket-leaders")
+    return members, stored(leaders.select("bucket", F.array("central.content", "other.content").alias("leaders")), "bucket-leaders")
+
+
+def leader_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs (a, b, shared) of a text and a leader of one of its buckets; shared counts their common buckets.
+
+    Pairs grow with the number of texts, not with the square of a bucket.
+    """
     pairs = members.join(leaders, "bucket").select(F.col("content").alias("a"), F.explode(F.array_distinct("leaders")).alias("b"))
     return pairs.where("a != b").groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
+def unsettled_texts(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts (content, component) that share a bucket with one of another class, where neither of the two leads the bucket."""
+    led = members.where("n > 2").join(leaders, "bucket").where(~F.array_contains("leaders", F.col("content")))
+    led = led.join(groups.withColumnRenamed("node", "content"), "content", "left")
+    led = stored(led.select("bucket", "content", F.coalesce("component", "content").alias("component")), "led-texts")
+    mixed = led.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return led.join(mixed, "bucket", "left_semi").select("content", "component").distinct()
+
+
+def rare_window_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b, shared) of ``texts`` (content, component, units) from different classes that share one of their rarest windows.
+
+    A text of n windows has at most (1 - similarity) n that a similar text lacks. So two similar texts share one of that
+    many and one more, taken in an order common to all texts: no similar pair is missing. With the rarest windows first,
+    texts that have only a template in common do not meet.
+    """
+    units = texts.select("content", F.explode(F.array_distinct("units")).alias("unit"))
+    common = units.groupBy("unit").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = units.join(common, "unit").groupBy("content").agg(F.sort_array(F.collect_list(F.struct("n", "unit"))).alias("ranked"))
+    size = F.size("units")
+    sizes = texts.select("content", "component", size.alias("size"), F.size(F.array_distinct("units")).alias("n_distinct"))
+    # Windows of one text only come first in the order; they use up places and match nothing.
+    places = (F.col("size") - F.floor(similarity * F.col("size")) + 1 - F.col("n_distinct") + F.size("ranked")).cast("int")
+    rare = sizes.join(ranked, "content").withColumn("places", places).where("places > 0")
+    rare = rare.select("content", "component", "size", F.size("ranked").alias("left"), F.posexplode(F.slice("ranked", F.lit(1), F.col("places"))).alias("at", "window"))
+    rare = stored(rare.select("content", "component", "size", (F.col("left") - F.col("at")).alias("left"), "window.unit"), "rare-windows")
+    a, b = (rare.select("unit", *[F.col(c).alias(f"{c}_{x}") for c in ("content", "component", "size", "left")]) for x in "ab")
+    # From the first window that two similar texts share, both have enough windows left for all they share.
+    enough = F.least("left_a", "left_b") * (1 + similarity) + 1e-6 >= similarity * (F.col("size_a") + F.col("size_b"))
+    pairs = a.join(b, "unit").where((F.col("content_a") < F.col("content_b")) & (F.col("component_a") != F.col("component_b")) & enough)
+    pairs = pairs.select(F.col("content_a").alias("a"), F.col("content_b").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _linked(pairs: DataFrame, windows: DataFrame, similarity: float, groups: DataFrame | None = None) -> DataFrame:
+    """The components ``groups`` (node, component) after linking all similar ones of ``pairs`` (a, b, shared)."""
+
+    def grown(links: DataFrame) -> DataFrame:
+        return connected_components(links if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    # First each text's partner with which it shares most; the other pairs only where that has not joined the two.
+    best = pairs.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
+    groups = grown(stored(_similar(best.hint("merge"), windows, similarity), "links"))
+    apart = pairs
+    for side in ("a", "b"):
+        apart = apart.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
+    apart = apart.where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
+    more = stored(_similar(apart.join(best, ["a", "b"], "left_anti"), windows, similarity), "more-links")
+    return groups if more.isEmpty() else grown(more)
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: its key, ``content`` (hash of its words) and ``class_id``, the smallest key of its class.
 
@@ -171,7 +230,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     sketches = add_computed(rows, "sketch", "content binary, bands array<bigint>", ["text"], _sketch)
     sketches = stored(sketches.select("key", "sketch.*"), "sketches")
-    pairs = stored(candidate_pairs(sketches), "candidate-pairs")
+    members, leaders = shared_buckets(sketches)
+    pairs = stored(leader_pairs(members, leaders), "candidate-pairs")
 
     # Windows of the texts in question, read from one document each.
     asked = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
@@ -182,17 +242,11 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     windows = windows.where(F.col("content") == F.col("windows.content"))  # a repeated key may bring another text
     windows = stored(windows.select("windows.*"), "compared-windows")
 
-    # First the leader with most common buckets; the other pairs only where that has not joined the two.
-    best = pairs.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
-    links = stored(_similar(best.hint("merge"), windows, similarity), "links")
-    groups = connected_components(links)
-    apart = pairs
-    for side in ("a", "b"):
-        apart = apart.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
-    apart = apart.where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
-    more = stored(_similar(apart.join(best, ["a", "b"], "left_anti"), windows, similarity), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = _linked(pairs, windows, similarity)
+    unsettled = stored(unsettled_texts(members, leaders, groups), "unsettled-texts")
+    if not unsettled.isEmpty():
+        rest = stored(rare_window_pairs(windows.join(unsettled, "content"), similarity), "rare-window-pairs")
+        groups = _linked(rest, windows, similarity, groups)
 
     classes = first.join(groups.withColumnRenamed("node", "content"), "content", "left")
     classes = classes.select("content", "key", F.coalesce("component", "content").alias("component"))

@@ -114,6 +114,15 @@ def test_classes_equal_brute_force(spark, odd):
     assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 5, 7]
 
 
+def test_close_pairs_within_a_template_are_linked(spark):
+    # 60 texts share 87% of their words; each two neighbours share some more, which takes them over the threshold
+    template, texts = prose(1, 870), []
+    for i in range(60):
+        texts.append(f"{template} {prose(1000 + i // 2, 30)} {prose(2000 + i, 100)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {i: i - i % 2 for i in range(60)}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert {r.node: r.component for r in components.connected_components(edges).collect()} == {**{i: 0 for i in range(41)}, 99: 99, 100: 99}
