@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from ..sources.tables import read_table
 from .batches import map_rows
 from .storage import stored
-from .tokenizer_files import broadcast_file, tokenizer_path
+from .tokenizer_files import broadcast_file, byte_symbols, tokenizer_path
 
 # Cut before a run of white space that begins with a space: neither tokenizer joins characters across such a place.
 WORDS = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
@@ -35,13 +35,6 @@ CHUNK = """chunk bigint, doc_ids array<bigint>, digests array<string>, sizes arr
     link_sizes binary, links binary, pairs array<bigint>, n array<bigint>"""
 
 
-def byte_symbols() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Aligner:
     """Encodes words with both tokenizers and links their tokens. Words seen before are looked up."""
 
@@ -52,7 +45,7 @@ class Aligner:
         self.a = Tokenizer.from_str(byte_level.decode())
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        symbols = byte_symbols()
+        symbols = {symbol: byte for byte, symbol in byte_symbols().items()}
         added = {t["id"] for t in json.loads(byte_level)["added_tokens"]}
         self.a_bytes = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab().items():

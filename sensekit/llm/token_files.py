@@ -8,7 +8,9 @@ dictionary's hash and an index of offsets. The folder holds three tables: packs,
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 
 import numpy as np
 import zstandard
@@ -21,7 +23,7 @@ from ..session import fresh_path
 from ..sources.tables import read_table
 from .batches import add_computed, map_rows
 from .storage import stored
-from .tokenizer_files import broadcast_file, tokenizer_path
+from .tokenizer_files import broadcast_file, byte_symbols, tokenizer_path
 
 END_ID = 1
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
@@ -30,20 +32,53 @@ PACK = """part int, before bigint, first_id bigint, last_id bigint, dictionary s
     doc_ids array<bigint>, n_tokens array<bigint>, offsets array<bigint>, frames binary"""
 
 
+# How supported tokenizers split normalised text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for words of these characters, which normalisation only turns into lower case.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LETTERS_AND_DIGITS = {c for c in map(chr, range(256)) if PLAIN.fullmatch(c) and c.isalnum()}
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
 class WordIds:
-    """Ids of texts by a tokenizer that never joins characters across a space; repeated words are encoded once."""
+    """Ids of texts by a tokenizer that ignores case and white space; repeated words and their pieces are encoded once."""
 
     CACHED_WORDS = 700_000
 
     def __init__(self, data: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each Spark task
+        config = json.loads(data)
+        steps = [step["type"] for step in (config.get("normalizer") or {}).get("normalizers", [])]
+        splits = [step.get("pattern", {}).get("Regex") for step in (config.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+        if steps != ["NFC", "Replace", "Lowercase"] or splits != [SPLIT, None]:
+            raise ValueError("only tokenizers that lower-case the text, drop white space and split words by kind of character are supported")
         self.tokenizer = Tokenizer.from_str(data.decode())
+        self.model = self.tokenizer.model
+        self.special = re.compile("|".join(re.escape(token["content"]) for token in config["added_tokens"]) or "(?!)").search
+        self.symbols = byte_symbols()
+        self.serialized = [i.to_bytes(ID_BYTES, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece that the tokenizer splits no further before merging."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            text = piece if piece.isascii() else "".join(map(self.symbols.__getitem__, piece.encode()))
+            ids = b"".join([self.serialized[token.id] for token in self.model.tokenize(text)])
+            if len(piece) < 64:
+                self.pieces[piece] = ids
+        return ids
 
     def _ids(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            if not PLAIN.fullmatch(word) or self.special(word):
+                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            elif word.isalpha():
+                ids = self._piece(word.lower())
+            else:
+                ids = b"".join(map(self._piece, PIECES.findall(word.lower())))
             if len(word) < 64:
                 self.known[word] = ids
         return ids
@@ -53,12 +88,14 @@ class WordIds:
         known, out = self.known, []
         if len(known) > self.CACHED_WORDS:
             known.clear()
+        if len(self.pieces) > self.CACHED_WORDS:
+            self.pieces.clear()
         for word in text.replace("\n", " ").split(" "):
             ids = known.get(word)
             if ids is None:
                 core = word.rstrip(".,!?")
                 # Closing marks after a letter or digit are words of their own.
-                apart = core != word and core[-1:].isalnum()
+                apart = core != word and core[-1:] in LETTERS_AND_DIGITS
                 ids = self._ids(core) + self._ids(word[len(core) :]) if apart else self._ids(word)
                 if len(word) < 64:
                     known[word] = ids

@@ -7,6 +7,7 @@ limit, how many documents are longer, how many tokens survive truncation and whi
 from __future__ import annotations
 
 import base64
+import re
 
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,17 +19,37 @@ from .storage import stored
 from .tokenizer_files import broadcast_file, tokenizer_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHOLE = r"(?s:.+)"
+# Runs of white space that are too long for the pattern's look-ahead.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{4096,}")
 BLOCK = 1024  # lengths summed together before their blocks are
 
 
+def text_length(text: str, encoding: tiktoken.Encoding, whole: tiktoken.Encoding) -> int:
+    """The number of tokens of ``text``; ``whole`` has the same ranks as ``encoding`` and never splits.
+
+    The pattern takes a run of white space as one piece, but leaves its last character to a word that follows. Long runs are cut
+    out in just that way.
+    """
+    n = start = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        n += len(encoding.encode_ordinary(text[start : run.start()])) + len(whole.encode_ordinary(text[run.start() : end]))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
+
+
 def count_tokens(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """``docs`` plus the struct ``tokens`` with n, the number of tokens; null and empty texts have none."""
+    """``docs`` plus the struct ``tokens`` with n, the number of tokens; null and empty texts have none.
+
+    An input column named ``tokens`` is replaced.
+    """
     ranks = broadcast_file(docs.sparkSession, ranks_path)
 
     def setup():
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        return lambda body: (len(encoding.encode_ordinary(body or "")),)
+        encoding, whole = (tiktoken.Encoding(name, pat_str=name, mergeable_ranks=table, special_tokens={}) for name in (PATTERN, WHOLE))
+        return lambda body: (text_length(body or "", encoding, whole),)
 
     return add_computed(docs.drop("tokens"), "tokens", "n bigint", [text], setup)
 
