@@ -12,44 +12,41 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ..sources.tables import read_table
 from .batches import map_rows
 from .storage import stored
+from .token_lengths import PATTERN
 from .tokenizer_files import broadcast_file, byte_symbols, tokenizer_path
 
 # Cut before a run of white space that begins with a space: neither tokenizer joins characters across such a place.
 WORDS = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 21
 CHUNK = """chunk bigint, doc_ids array<bigint>, digests array<string>, sizes array<int>, words binary, totals binary,
-    link_sizes binary, links binary, pairs array<bigint>, n array<bigint>"""
+    links binary, pairs array<bigint>, n array<bigint>"""
 
 
 class Aligner:
-    """Encodes words with both tokenizers and links their tokens. Words seen before are looked up."""
-
-    CACHED_WORDS = 400_000
+    """Encodes many words at once with both tokenizers and links their tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each Spark task
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
+        vocab, symbols = json.loads(byte_level)["model"]["vocab"], {symbol: byte for byte, symbol in byte_symbols().items()}
+        ranks = {bytes(symbols[c] for c in token): i for token, i in vocab.items() if all(c in symbols for c in token)}
+        self.a = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for text, i in ranks.items():
+            self.a_bytes[i] = text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        symbols = {symbol: byte for byte, symbol in byte_symbols().items()}
-        added = {t["id"] for t in json.loads(byte_level)["added_tokens"]}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = token.encode() if i in added else bytes(symbols[c] for c in token)
         self.b_bytes = []
         for i in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(i)
@@ -59,50 +56,52 @@ class Aligner:
         by_bytes = {self.b_bytes[i]: i for i in sorted(plain, key=self.b.is_byte, reverse=True)}
         self.same = np.array([by_bytes.get(text, -1) for text in self.a_bytes])
         self.mark = self.b.piece_to_id("▁")
-        self.known: dict[str, tuple | None] = {}
-
-    def word(self, word: str) -> tuple | None:
-        """Groups as text, numbers of A tokens, B tokens, groups and links, and the linked pairs; None if bytes get lost."""
-        if word in self.known:
-            return self.known[word]
-        if len(self.known) >= self.CACHED_WORDS:
-            self.known.clear()
-        found = self.align(word)
-        if len(word) < 64:
-            self.known[word] = found
-        return found
-
-    def align(self, word: str) -> tuple | None:
-        a = self.a.encode(word, add_special_tokens=False).ids
-        b = self.b.encode(word[1:]) if word != " " else [self.mark]  # the model puts a space before the text
-        data = word.encode("utf-8", "replace")
-        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
-            return None
-        size, groups, links = len(self.b_bytes), [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append(a[i] * size + b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
-                i, j = first_a, first_b = i + 1, j + 1
-                if i == len(a):
-                    break
-                end_a, end_b = end_a + len(self.a_bytes[a[i]]), end_b + len(self.b_bytes[b[j]])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(self.a_bytes[a[i]])
-            else:
-                j += 1
-                end_b += len(self.b_bytes[b[j]])
-        return ";".join(groups), (len(a), len(b), len(groups), len(links)), np.array(links)
+        self.sizes = [np.array([len(text) for text in side]) for side in (self.a_bytes, self.b_bytes)]
+        # Ids as text, within a group and at its side's end.
+        self.inner = [np.array([f"{i}," for i in range(len(side))], object) for side in (self.a_bytes, self.b_bytes)]
+        self.last = [np.array([f"{i}{end}" for i in range(len(side))], object) for side, end in ((self.a_bytes, "|"), (self.b_bytes, ";"))]
+
+    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        b = self.b.encode([word[1:] for word in words], num_threads=1)  # the model puts a space before the text
+        return [self.a.encode_ordinary(word) for word in words], [ids if word != " " else [self.mark] for word, ids in zip(words, b)]
+
+    def align(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Which words both tokenizers keep; and for these, the groups as text, the numbers of A tokens, B tokens, groups and
+        links, and the linked pairs, one word after the other."""
+        a, b = self.encode(words)
+        kept = np.ones(len(words), bool)
+        for ids, texts in ((a, self.a_bytes), (b, self.b_bytes)):
+            for i, (word, row) in enumerate(zip(words, ids)):
+                if b"".join([texts[t] for t in row]) != word.encode("utf-8", "replace"):
+                    kept[i] = False
+        a, b = ([row for row, good in zip(side, kept.tolist()) if good] for side in (a, b))
+        n_a, n_b = (np.array([len(row) for row in side], np.int64) for side in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        # B tokens that overlap each A token.
+        low, high = np.searchsorted(end_b, end_a - self.sizes[0][a], "right"), np.searchsorted(end_b, end_a)
+        n_links = high - low + 1
+        links = np.repeat(a, n_links) * len(self.b_bytes) + b[_ranges(low, n_links)]
+        last_a = end_b[high] == end_a if len(a) else np.zeros(0, bool)
+        last_b = np.zeros(len(b), bool)
+        last_b[high[last_a]] = True
+        # Each group's A tokens stand before its B tokens.
+        stop_a, stop_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        text = np.empty(len(a) + len(b), object)
+        before = np.concatenate([[0], stop_b])
+        text[np.arange(len(a)) + before[np.cumsum(last_a) - last_a]] = np.where(last_a, self.last[0][a], self.inner[0][a])
+        text[np.arange(len(b)) + stop_a[np.cumsum(last_b) - last_b]] = np.where(last_b, self.last[1][b], self.inner[1][b])
+        parts, ends = text.tolist(), np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(parts[start:end]) for start, end in zip([0, *ends], ends)]
+        totals = np.stack([n_a, n_b, *_sums(np.stack([last_a, n_links], 1), n_a).T], 1)
+        return kept, groups, totals, links
 
 
 _ALIGNERS: dict[str, Aligner] = {}
 
 
 def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
-    """The aligner of this Python worker, with its known words."""
+    """The aligner of this Python worker."""
     key = hashlib.sha256(byte_level + pieces).hexdigest()
     if key not in _ALIGNERS:
         _ALIGNERS[key] = Aligner(byte_level, pieces)
@@ -112,44 +111,42 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
 class _Chunk(dict):
     """Documents as numbers of distinct words, and the words' links as numbers of distinct pairs."""
 
-    def __init__(self, aligner: Aligner):
-        self.aligner, self.groups, self.totals, self.links = aligner, [], [], []
-        self.docs: list[tuple] = []
+    def __init__(self):
+        self.docs: list[int | None] = []
         self.words: list[np.ndarray] = []
         self.size = 0
 
     def __missing__(self, word: str) -> int:
-        found = self.aligner.word(word)
-        if found is None:
-            self[word] = -1
-            return -1
-        groups, totals, links = found
-        self[word] = at = len(self.groups)
-        self.groups.append(groups)
-        self.totals.append(totals)
-        self.links.append(links)
+        self[word] = at = len(self)
         return at
 
     def add(self, doc_id: int | None, text: str | None) -> None:
-        words = np.fromiter(map(self.__getitem__, WORDS.findall(" " + text)) if text else (), np.int32)
-        digest = ""
-        if (words < 0).any():  # bytes got lost: no tokens
-            words = words[:0]
-        elif len(words):
-            digest = hashlib.sha256(";".join(map(self.groups.__getitem__, words.tolist())).encode()).hexdigest()
-        self.docs.append((doc_id, digest, len(words)))
-        self.words.append(words)
-        self.size += len(words)
-
-    def row(self, number: int) -> tuple:
-        doc_ids, digests, sizes = map(list, zip(*self.docs))
-        words = np.concatenate(self.words)
-        lengths = np.array([len(x) for x in self.links], np.int32)
-        pairs, links = np.unique(np.concatenate([np.zeros(0, np.int64), *self.links]), return_inverse=True)
+        self.docs.append(doc_id)
+        self.words.append(np.fromiter(map(self.__getitem__, WORDS.findall(" " + text)) if text else (), np.int64))
+        self.size += len(self.words[-1])
+
+    def row(self, number: int, aligner: Aligner) -> tuple:
+        kept, groups, totals, links = aligner.align(list(self))
+        place = np.where(kept, np.cumsum(kept) - 1, -1)
+        docs, digests = [], []
+        for words in self.words:
+            words = place[words]
+            if (words < 0).any():  # bytes got lost: no tokens
+                words = words[:0]
+            docs.append(words)
+            text = "".join([groups[word] for word in words.tolist()])
+            digests.append(hashlib.sha256(text[:-1].encode()).hexdigest() if text else "")
+        words = np.concatenate(docs)
+        pairs, links = np.unique(links, return_inverse=True)
         n = np.zeros(len(pairs), np.int64)
-        np.add.at(n, links, np.repeat(np.bincount(words, minlength=len(lengths)), lengths))
-        totals = np.array(self.totals, np.int32).reshape(-1, 4)
-        return number, doc_ids, digests, sizes, words.tobytes(), totals.tobytes(), lengths.tobytes(), links.astype(np.int32).tobytes(), pairs, n
+        np.add.at(n, links, np.repeat(np.bincount(words, minlength=len(groups)), totals[:, 3]))
+        packed = (x.astype(np.int32).tobytes() for x in (words, totals, links))
+        return number, self.docs, digests, [len(words) for words in docs], *packed, pairs, n
+
+
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers start..start+length-1 of each row, one after the other."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -173,14 +170,14 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
 
     def collect(rows: Iterator[tuple]) -> Iterator[tuple]:
         task, made = TaskContext.get().partitionId(), 0
-        chunk = _Chunk(_aligner(*[f.value for f in files]))
+        chunk, aligner = _Chunk(), _aligner(*[f.value for f in files])
         for row in rows:
             chunk.add(*row)
             if chunk.size >= CHUNK_WORDS:
-                yield chunk.row((task << 32) + made)
-                chunk, made = _Chunk(chunk.aligner), made + 1
+                yield chunk.row((task << 32) + made, aligner)
+                chunk, made = _Chunk(), made + 1
         if chunk.docs:
-            yield chunk.row((task << 32) + made)
+            yield chunk.row((task << 32) + made, aligner)
 
     chunks = stored(map_rows(docs.select("doc_id", "text"), CHUNK, collect, batch_rows=1), "aligned-chunks")
 
@@ -215,17 +212,17 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         vector, vector_best = frequent.value
-        for doc_ids, digests, sizes, words, totals, link_sizes, links, pairs, at, pair_n, pair_best in rows:
+        for doc_ids, digests, sizes, words, totals, links, pairs, at, pair_n, pair_best in rows:
             a = np.array(pairs, np.int64) // size
             n, best = vector[a], vector_best[a]
             if at:
                 n[at], best[at] = pair_n, pair_best
             words, links = np.frombuffer(words, np.int32), np.frombuffer(links, np.int32)
-            per_word = _sums(np.stack([best[links], n[links]], 1), np.frombuffer(link_sizes, np.int32))
-            per_word = np.concatenate([np.frombuffer(totals, np.int32).reshape(-1, 4), per_word], 1)
+            totals = np.frombuffer(totals, np.int32).reshape(-1, 4)
+            per_word = np.concatenate([totals, _sums(np.stack([best[links], n[links]], 1), totals[:, 3])], 1)
             yield from zip(doc_ids, *_sums(per_word[words], np.array(sizes)).T.tolist(), digests)
 
-    columns = "doc_ids", "digests", "sizes", "words", "totals", "link_sizes", "links", "pairs", "at", "pair_n", "best"
+    columns = "doc_ids", "digests", "sizes", "words", "totals", "links", "pairs", "at", "pair_n", "best"
     out = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
     return map_rows(chunks.join(answers, "chunk", "left").select(*columns), out, score, 4096)
 
