@@ -58,6 +58,25 @@ def with_daily_segment(rows: DataFrame, local_date: str = "local_date") -> DataF
     )
 
 
+def in_whole_day_windows(days: DataFrame, windows: dict[str, int], local_date: str = "local_date") -> DataFrame:
+    """Rows of one day each, once for every window of whole days that holds the day.
+
+    ``windows`` gives each label's length in days; one window starts on every date, so they overlap. A day goes to as many
+    windows as they are long together, whatever lies between its rows and the next ones: aggregate to days first.
+    """
+    starts = [F.struct(F.lit(label).alias("_label"), F.lit(n).alias("_n"), F.lit(back).alias("_back")) for label, n in windows.items() for back in range(n)]
+    d = days.withColumn("_w", F.explode(F.array(*starts))).select("*", "_w.*").drop("_w")
+    first = date_start(F.date_sub(F.col(local_date), F.col("_back")))
+    end = F.timestamp_add("SECOND", F.col("_n") * 86400 - 1, first)
+    return (
+        d.withColumn("local_segment", segment_key(F.col("_label"), first, end))
+        .withColumn("local_segment_label", F.col("_label"))
+        .withColumn("local_segment_start_datetime", first)
+        .withColumn("local_segment_end_datetime", end)
+        .drop("_label", "_n", "_back")
+    )
+
+
 def daily_segments(localized: DataFrame) -> DataFrame:
     """Daily instances per participant and zone, for every date from the first to the last local date.
 
@@ -327,6 +346,7 @@ __all__ = [
     "event_segments",
     "filter_study_dates",
     "frequency_segments",
+    "in_whole_day_windows",
     "periodic_definitions",
     "periodic_segments",
     "require_valid_events",

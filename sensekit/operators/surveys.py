@@ -32,7 +32,7 @@ def survey_sessions(log: DataFrame) -> DataFrame:
 
     A session starts at a trigger, or at an open whose previous survey row
     is not a trigger. Returns pid, session_start, type, score, part_of_day,
-    response_minutes, plus local_date, has_trigger, first_log.
+    response_minutes, plus local_date, local_start, has_trigger, first_log.
     """
     m = F.col("log_message")
     action = (
@@ -52,7 +52,7 @@ def survey_sessions(log: DataFrame) -> DataFrame:
     d = with_run_ids(d, ["pid"], order, F.col("_start"), run_name="_session").filter(F.col("_session") > 0)
     is_log = F.col("_action") == "log"
     s = d.groupBy("pid", "_session").agg(
-        F.min_by(F.struct("timestamp", "local_hour", "local_date", "_action"), F.struct(*order)).alias("_first"),
+        F.min_by(F.struct("timestamp", "local_hour", "local_date", "local_date_time", "_action"), F.struct(*order)).alias("_first"),
         F.min(F.when(F.col("_action") == "trigger", F.col("timestamp"))).alias("_trigger"),
         F.max((F.col("_action") == "open").cast("int")).alias("_opened"),
         F.min_by(F.when(is_log, F.col("_score")), F.when(is_log, F.struct(*order))).alias("_raw_score"),
@@ -77,6 +77,7 @@ def survey_sessions(log: DataFrame) -> DataFrame:
         part.alias("part_of_day"),
         ((F.col("first_log") - F.col("_trigger")) / 60000.0).alias("response_minutes"),
         F.col("_first.local_date").alias("local_date"),
+        F.col("_first.local_date_time").alias("local_start"),
         triggered.alias("has_trigger"),
         "first_log",
     )
@@ -103,6 +104,28 @@ def daily_mood(sessions: DataFrame, episodes: DataFrame) -> DataFrame:
     )
 
 
+def survey_weeks(sessions: DataFrame, correction_minutes: int = 60) -> DataFrame:
+    """Sessions per participant and study week, by type and by score, and corrections.
+
+    Weeks count from the participant's first session, in local time. A correction is a self-started answer less than
+    ``correction_minutes`` after the session before. Weeks and corrections are settled over all sessions; then those of
+    the participant's first and last date are left out. ``sessions`` also holds ``local_start``, the start as wall clock.
+    """
+    s = with_neighbours(sessions, ["pid"], ["session_start"], ["session_start"])
+    gap = F.col("session_start") - F.col("prev.session_start")
+    s = s.withColumn("_correction", (F.col("type") == "initiated_responded") & (gap < correction_minutes * 60_000))
+    ends = s.groupBy("pid").agg(
+        F.min_by("local_start", "session_start").alias("_first"), F.min("local_date").alias("_d0"), F.max("local_date").alias("_d1")
+    )
+    s = s.join(ends, "pid").filter((F.col("local_date") > F.col("_d0")) & (F.col("local_date") < F.col("_d1")))
+    week = 1 + F.floor(F.timestamp_diff("SECOND", F.col("_first"), F.col("local_start")) / (7 * 86400))
+    return s.groupBy("pid", week.cast("int").alias("study_week")).agg(
+        *[F.count(F.when(F.col("type") == t, 1)).alias(t) for t in SESSION_TYPES],
+        F.count(F.when(F.col("_correction"), 1)).alias("corrections"),
+        *[F.count(F.when(F.col("score") == n, 1)).alias(f"score_{n}") for n in range(5)],
+    )
+
+
 def survey_compliance(sessions: DataFrame) -> DataFrame:
     """Per participant, without the first and last local date with sessions."""
     w = Window.partitionBy("pid")

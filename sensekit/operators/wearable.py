@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import describe, signal_stats
 from ..functions.time import DAY_MS
-from .segments import with_daily_segment
+from .segments import in_whole_day_windows, with_daily_segment
 
 SEG = ["pid", "local_segment"]
 HR_ZONES = ("outofrange", "fatburn", "cardio", "peak")
@@ -87,21 +87,21 @@ def steps_intraday_features(rows: DataFrame, threshold: int = 10, interval_minut
     return stats.join(bouts.groupBy(*SEG).agg(*agg), SEG)
 
 
-def exclude_sleep(samples: DataFrame, sleep: DataFrame) -> DataFrame:
-    """Drop samples whose wall clock lies in ``[start, end]`` of any sleep record of the same device.
+def exclude_sleep(samples: DataFrame, sleep: DataFrame, by: str = "device_id") -> DataFrame:
+    """Drop samples whose wall clock lies in ``[start, end]`` of any sleep record with the same ``by``.
 
-    An anti join on ``(device_id, date)`` with sleeps cut into the dates they
+    An anti join on ``(by, date)`` with sleeps cut into the dates they
     touch, plus the range check.
     """
     s = sleep.select(
-        F.col("device_id").alias("_dev"),
+        F.col(by).alias("_by"),
         F.col("local_start_date_time").alias("_s"),
         F.col("local_end_date_time").alias("_e"),
         F.explode(F.sequence(F.to_date("local_start_date_time"), F.to_date("local_end_date_time"))).alias("_d"),
     )
     x = samples.withColumn("_sd", F.to_date("local_date_time"))
     cond = (
-        (F.col("device_id") == F.col("_dev"))
+        (F.col(by) == F.col("_by"))
         & (F.col("_sd") == F.col("_d"))
         & (F.col("local_date_time") >= F.col("_s"))
         & (F.col("local_date_time") <= F.col("_e"))
@@ -109,6 +109,53 @@ def exclude_sleep(samples: DataFrame, sleep: DataFrame) -> DataFrame:
     return x.join(s, cond, "left_anti").drop("_sd")
 
 
+def exclude_nights(samples: DataFrame, sleep: DataFrame, start_minute: int = 23 * 60, end_minute: int = 7 * 60) -> DataFrame:
+    """Drop samples in a fixed nightly window, bounds included, unless the participant recorded any sleep during that night.
+
+    The window runs from ``start_minute`` of a date to ``end_minute`` of the next one, or of the same one if that is later.
+    A night that overlaps a recorded sleep is left to the record as a whole.
+    """
+    next_day = int(end_minute <= start_minute)
+    minute = F.hour("local_date_time") * 60 + F.minute("local_date_time") + F.second("local_date_time") / 60.0
+    today = F.to_date("local_date_time")
+    night = F.when((minute >= start_minute) & (F.lit(bool(next_day)) | (minute <= end_minute)), today)
+    if next_day:
+        night = night.when(minute <= end_minute, F.date_sub(today, 1))
+    first, last = F.date_sub(F.to_date("local_start_date_time"), 1), F.to_date("local_end_date_time")
+    nights = sleep.select("pid", "local_start_date_time", "local_end_date_time", F.explode(F.sequence(first, last)).alias("_night"))
+    begins = F.timestamp_add("MINUTE", F.lit(start_minute), F.col("_night").cast("timestamp_ntz"))
+    ends = F.timestamp_add("MINUTE", F.lit(end_minute + 1440 * next_day), F.col("_night").cast("timestamp_ntz"))
+    overlaps = (begins < F.col("local_end_date_time")) & (ends > F.col("local_start_date_time"))
+    recorded = nights.filter(overlaps).select("pid", "_night").distinct().withColumn("_recorded", F.lit(True))
+    d = samples.withColumn("_night", night).join(recorded, ["pid", "_night"], "left")
+    return d.filter(F.col("_night").isNull() | F.col("_recorded")).drop("_night", "_recorded")
+
+
+def multiday_features(steps: DataFrame, restinghr: DataFrame, main_sleep: DataFrame, windows: dict[str, int]) -> DataFrame:
+    """Steps, resting heart rate and main sleep over overlapping windows of whole days (``windows``: label and length in days).
+
+    The inputs hold one value per row with ``pid`` and ``local_date``. Only these daily values go into the windows, each into
+    as many as hold its day; no window reads another's rows again.
+    """
+    empty = {"steps": "double", "restinghr": "double", "minutes_asleep": "double", "efficiency": "double", "sleeps": "int"}
+
+    def values(df: DataFrame, **known) -> DataFrame:
+        return df.select("pid", "local_date", *[known.get(c, F.lit(None)).cast(t).alias(c) for c, t in empty.items()])
+
+    days = values(steps.filter("steps is not null"), steps=F.col("steps"))
+    days = days.unionByName(values(restinghr.filter("restinghr is not null"), restinghr=F.col("restinghr")))
+    sleep = {c: F.col(c) for c in ("minutes_asleep", "efficiency")}
+    days = days.unionByName(values(main_sleep, sleeps=F.lit(1), **sleep))
+    return in_whole_day_windows(days, windows).groupBy(*SEG, "local_segment_label").agg(
+        *describe("steps", "sumsteps"),
+        *describe("restinghr", "restinghr"),
+        F.count("sleeps").alias("countepisodemain"),
+        F.coalesce(F.sum("minutes_asleep"), F.lit(0.0)).alias("sumdurationasleepmain"),
+        F.avg("minutes_asleep").alias("avgdurationasleepmain"),
+        F.avg("efficiency").alias("avgefficiencymain"),
+    )
+
+
 # activity classes of intraday calorie samples by level
 CALORIE_LEVELS = {"sedentary": 0, "lightlyactive": 1, "fairlyactive": 2, "veryactive": 3}
 
@@ -156,6 +203,42 @@ def calorie_episode_features(rows: DataFrame, gap_minutes: int = 5, mvpa_level:
     return filled
 
 
+def activity_episodes(rows: DataFrame, gap_minutes: int = 5, mvpa_level: int = 2, high_met: float = 3.0) -> DataFrame:
+    """Unbroken runs of samples of one type within an instance, each sample at most ``gap_minutes`` after the one before.
+
+    Types are the four levels, mvpa (level >= ``mvpa_level``), lowmet and highmet (METs below, or from, ``high_met``); a sample
+    belongs to up to three of them and all types are numbered in one pass. ``start`` and ``end`` are minutes from midnight.
+    """
+    level, mets = F.col("level"), F.col("mets")
+    types = {name: level == value for name, value in CALORIE_LEVELS.items()}
+    types |= {"mvpa": level >= mvpa_level, "lowmet": mets < high_met, "highmet": mets >= high_met}
+    own = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in types.items()]))
+    d = rows.withColumn("episode_type", F.explode(own))
+    w = Window.partitionBy(*SEG, "episode_type").orderBy("local_date_time")
+    gap = F.timestamp_diff("SECOND", F.lag("local_date_time").over(w), F.col("local_date_time"))
+    d = d.withColumn("_new", F.coalesce((gap > gap_minutes * 60).cast("int"), F.lit(1)))
+    d = d.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    minute = F.timestamp_diff("SECOND", F.col("local_segment_start_datetime"), F.col("local_date_time")) / 60.0
+    return d.groupBy(*SEG, "episode_type", "_run").agg(
+        F.min(minute).alias("start"), (F.max(minute) + 1).alias("end"),
+        (F.max(minute) + 1 - F.min(minute)).alias("duration"),
+        F.sum("value").alias("calories"), F.sum("mets").alias("mets"),
+    )
+
+
+def activity_episode_times(episodes: DataFrame) -> DataFrame:
+    """Per instance and type: number of episodes, times of the first, last and longest (the earliest of equals), and
+    sum, avg, min, max and std of their duration, calories and METs."""
+    picks = {"first": F.min(F.struct("start", "end")), "last": F.max(F.struct("start", "end"))}
+    longest = F.min(F.struct((-F.col("duration")).alias("_d"), "start", "end"))
+    named = [pick.alias(name) for name, pick in (picks | {"longest": longest}).items()]
+    stats = ("sum", "avg", "min", "max", "std")
+    measured = [c for name in ("duration", "calories", "mets") for c in describe(name, name, stats)]
+    times = [F.col(f"{name}.{at}").alias(f"{at}time{name}episode") for name in ("first", "last", "longest") for at in ("start", "end")]
+    out = episodes.groupBy(*SEG, "episode_type").agg(F.count("*").alias("countepisode"), *named, *measured)
+    return out.select(*SEG, "episode_type", "countepisode", *times, *[f"{stat}{name}" for name in ("duration", "calories", "mets") for stat in stats])
+
+
 def wearable_yield(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Minute and hour yield of wall-clock samples per daily instance (length 24 h - 1 ms)."""
     L = (DAY_MS - 1) / 60000.0
@@ -320,6 +403,34 @@ def sleep_timing(episodes: DataFrame, last_night_end: int = 660) -> DataFrame:
     )
 
 
+def sleep_levels_by_night(episodes: DataFrame, last_night_end: int = 660) -> DataFrame:
+    """Average minutes and share of each sleep level over week, weekend and all nights of main sleep.
+
+    A sleep belongs to the night of its start date, or of the date before if it starts before ``last_night_end`` minutes;
+    weekend nights are those of Friday and Saturday. All levels of all families count for every night, with 0 where missing.
+    """
+    d = episodes.filter(F.col("is_main_sleep") == 1)
+    started = F.min("local_start_date_time").over(Window.partitionBy("device_id", "type_episode_id"))
+    d = d.withColumn("night", F.to_date(F.timestamp_add("MINUTE", F.lit(-last_night_end), started)))
+    unified = F.when(F.col("unified_level") == 1, "asleep").otherwise("awake")
+    views = F.array(F.struct(F.col("type").alias("family"), "level"), F.struct(F.lit("unified").alias("family"), unified.alias("level")))
+    found = d.withColumn("_v", F.explode(views)).groupBy("pid", "night", "_v").agg(F.sum("duration").alias("duration"))
+    total = d.groupBy("pid", "night").agg(F.sum("duration").alias("total"))
+    is_weekend = F.dayofweek("night").isin(6, 7)
+    kinds = F.array(F.lit("all"), F.when(is_weekend, "weekend").otherwise("week"))
+    nights = total.select("pid", F.explode(kinds).alias("night_kind")).groupBy("pid", "night_kind").agg(F.count("*").alias("nights"))
+    grid = [F.struct(F.lit(f).alias("family"), F.lit(level).alias("level")) for f in ("classic", "stages", "unified") for level in SLEEP_LEVELS[f]]
+    every = nights.withColumn("_g", F.explode(F.array(*grid))).select("pid", "night_kind", "nights", "_g.*")
+    sums = found.join(total, ["pid", "night"]).withColumn("night_kind", F.explode(kinds)).groupBy("pid", "night_kind", "_v.family", "_v.level").agg(
+        F.sum("duration").alias("_sum"), F.sum(F.try_divide("duration", "total")).alias("_ratio")
+    )
+    out = every.join(sums, ["pid", "night_kind", "family", "level"], "left").fillna(0.0, ["_sum", "_ratio"])
+    return out.select(
+        "pid", "night_kind", "family", "level", "nights",
+        (F.col("_sum") / F.col("nights")).alias("avgduration"), (F.col("_ratio") / F.col("nights")).alias("avgratioduration"),
+    )
+
+
 def sleep_regularity(nights: DataFrame) -> DataFrame:
     """Per participant: averages and sd of start, end, midpoint for week, weekend and all nights;
     social jet lag (weekend - weekday mean midpoint); RMSSD of consecutive-night changes."""

@@ -46,6 +46,11 @@ def survey_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.survey_compliance(sessions(Study(spark, data_dir)))
 
 
+def survey_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers, ignored prompts, corrections and scores per participant and study week."""
+    return sv.survey_weeks(sessions(Study(spark, data_dir)))
+
+
 def cohort_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     return sv.cohort_compliance(sv.survey_compliance(sessions(study)), cohorts(study))

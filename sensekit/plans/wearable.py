@@ -82,13 +82,39 @@ def steps_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return wr.steps_summary_features(rows)
 
 
+def multiday_tracker_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps, resting heart rate and main sleep over every three and every seven days, written as a feature table."""
+    study = Study(spark, data_dir)
+    raw = _raw(study)
+    steps = wr.wallclock_daily(fb.steps_summary(raw), study.fitbit_owners)
+    heart = wr.wallclock_daily(fb.heartrate_summary(raw), study.fitbit_owners).withColumnRenamed("heartrate_daily_restinghr", "restinghr")
+    main = fb.sleep_summary(raw).filter(F.col("is_main_sleep") == 1).join(study.fitbit_owners.select("device_id", "pid"), "device_id")
+    main = main.withColumn("local_date", F.to_date(F.timestamp_add("MINUTE", F.lit(-660), F.col("local_start_date_time"))))
+    features = wr.multiday_features(steps, heart, main, {"threeday": 3, "sevenday": 7})
+    return write_table(features, output_path(spark, data_dir, "multiday_tracker_features"))
+
+
+STEP_COLUMNS = [
+    "pid", "local_segment", "sumsteps", "maxsteps", "minsteps", "avgsteps", "stdsteps",
+    "countepisodeactivebout", "sumdurationactivebout", "countepisodesedentarybout", "sumdurationsedentarybout",
+]
+
+
 def steps_intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     rows = wr.wallclock_daily(fb.steps_intraday(_raw(study)), study.fitbit_owners)
-    return wr.steps_intraday_features(rows).select(
-        "pid", "local_segment", "sumsteps", "maxsteps", "minsteps", "avgsteps", "stdsteps",
-        "countepisodeactivebout", "sumdurationactivebout", "countepisodesedentarybout", "sumdurationsedentarybout",
-    )
+    return wr.steps_intraday_features(rows).select(*STEP_COLUMNS)
+
+
+def waking_steps_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily steps while awake: outside recorded sleep, and outside a fixed night where no sleep was recorded."""
+    study = Study(spark, data_dir)
+    raw = _raw(study)
+    rows = wr.wallclock_daily(fb.steps_intraday(raw), study.fitbit_owners)
+    sleep = fb.sleep_summary(raw).filter("local_end_date_time >= local_start_date_time")
+    sleep = sleep.join(study.fitbit_owners.select("device_id", "pid"), "device_id")
+    awake = wr.exclude_nights(wr.exclude_sleep(rows, sleep.drop("device_id"), by="pid"), sleep)
+    return wr.steps_intraday_features(awake).select(*STEP_COLUMNS)
 
 
 def exclude_sleep_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +131,13 @@ def calorie_episode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def activity_episode_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity episodes by level and MET class, with their times and energy use."""
+    study = Study(spark, data_dir)
+    rows = wr.wallclock_daily(fb.calories_intraday(_raw(study)), study.fitbit_owners)
+    return wr.activity_episode_times(wr.activity_episodes(rows))
+
+
 def wearable_data_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     rows = wr.wallclock_daily(fb.heartrate_intraday(_raw(study)), study.fitbit_owners)
@@ -149,3 +182,8 @@ def sleep_timing_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-sleep timing statistics, social jet lag and night-to-night change per participant."""
     study = Study(spark, data_dir)
     return wr.sleep_regularity(wr.sleep_timing(_sleep_episodes(study)))
+
+
+def sleep_levels_by_night_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average minutes and share of each sleep level on week, weekend and all nights."""
+    return wr.sleep_levels_by_night(_sleep_episodes(Study(spark, data_dir)))

@@ -257,14 +257,18 @@ def sleep_intraday(raw: DataFrame) -> DataFrame:
     3 awake), dated from the start date until the clock passes midnight.
     Classic levels: rows as given. Stages: 30 s ticks; a tick inside a
     ``shortData`` entry becomes ``wake``. ``type_episode_id`` numbers each
-    device's records from 0 in start order.
+    device's records from 0 in start order. Of a sleep uploaded again, the
+    latest upload counts.
     """
     r = _sleep_records(raw).select(
+        "timestamp",
         "device_id",
         "r",
         _wallclock(F.col("r.startTime")).alias("_start"),
         _wallclock(F.col("r.endTime")).alias("_end"),
-    ).dropDuplicates(["device_id", "_start", "r"])
+        F.col("r.isMainSleep").alias("_main"),
+    ).filter(F.col("_start").isNotNull())
+    r = latest_upload(r, ("device_id", "_start", "_main"))
     w = Window.partitionBy("device_id").orderBy("_start", F.col("r.isMainSleep").desc())
     r = r.withColumn("type_episode_id", (F.row_number().over(w) - 1).cast("long"))
     is_v1 = F.col("r.awakeCount").isNotNull()
