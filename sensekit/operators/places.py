@@ -9,9 +9,9 @@ neighbours of each other:
   that many rows makes all its points core without any pair test, and only
   points of sparser cells are tested against nearby cells' points;
 * core points of one cell are connected; two cells are connected when a
-  pair of their core points is within eps; components are found per
-  participant over this cell graph, whose size grows with the area visited,
-  not with the number of fixes;
+  pair of their core points is within eps, which is found by cutting both cells
+  further, not by comparing all points; components are found by
+  distributed rounds over the cells of all participants;
 * a border point joins the cluster of its nearest core point (then the
   smallest coordinates); other points are noise (-1).
 
@@ -25,6 +25,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.graph import connected_components
 from ..functions.sequence import with_neighbours
 from ..session import cut_lineage
 from .locations import haversine_m
@@ -55,6 +56,52 @@ def _nearby_pairs(a: DataFrame, b: DataFrame, keys: list[str], eps: float) -> Da
     return j.filter(F.col("dist") <= eps)
 
 
+def linked_cells(core: DataFrame, keys: list[str], eps: float, side: float) -> DataFrame:
+    """Pairs of cells (a, b), as structs, that hold two core points within ``eps`` of each other.
+
+    Exact without comparing all points: a pair of cells is judged by the boxes around its points. If the boxes lie too far
+    apart, it is out; if they lie within eps all over, or two of their points do, it is linked; else both cells are cut in
+    four and the parts are judged in the same way. Only parts that are still undecided go on.
+    """
+    whole = [*keys, "cx", "cy"]
+    points = core.select(*whole, "lat", "lon", (F.col("lat") / side).alias("_x"), (F.col("lon") / side).alias("_y"))
+
+    def boxes(level: int, name: str) -> DataFrame:
+        """The occupied parts of all cells, with the box around their points and one of the points."""
+        part = F.struct(F.floor(F.col("_x") * 2**level).alias("x"), F.floor(F.col("_y") * 2**level).alias("y"))
+        box = points.groupBy(F.struct(*whole).alias(name), part.alias(f"{name}_part")).agg(
+            F.min("lat").alias("s"), F.max("lat").alias("n"), F.min("lon").alias("w"), F.max("lon").alias("e"), F.min(F.struct("lat", "lon")).alias("p")
+        )
+        return box.select(name, f"{name}_part", F.struct("s", "n", "w", "e", "p").alias(f"{name}_box"))
+
+    def judge(pairs: DataFrame) -> DataFrame:
+        a, b = F.col("a_box"), F.col("b_box")
+
+        def distance(lat, lon):
+            return F.sqrt(lat**2 + lon**2)
+
+        gap = distance(F.greatest(a.s - b.n, b.s - a.n, F.lit(0.0)), F.greatest(a.w - b.e, b.w - a.e, F.lit(0.0)))
+        reach = distance(F.greatest(a.n - b.s, b.n - a.s), F.greatest(a.e - b.w, b.e - a.w))
+        near = (reach <= eps) | (distance(a.p.lat - b.p.lat, a.p.lon - b.p.lon) <= eps)
+        judged = pairs.where(gap <= eps).select("a", "b", "a_part", "b_part", near.alias("near"))
+        return cut_lineage(judged.withColumn("near", F.max("near").over(Window.partitionBy("a", "b"))))
+
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS if (dx, dy) > (0, 0)])
+    around = boxes(0, "a").withColumn("_o", F.explode(offsets))
+    b = F.struct(*[F.col(f"a.{k}").alias(k) for k in keys], (F.col("a.cx") + F.col("_o.dx")).alias("cx"), (F.col("a.cy") + F.col("_o.dy")).alias("cy"))
+    judged = judge(around.withColumn("b", b).drop("_o").join(boxes(0, "b"), "b"))
+    linked, level = judged.where("near").select("a", "b").distinct(), 0
+    while not (undecided := judged.where("not near")).isEmpty():
+        level += 1
+        for name in "ab":
+            parent = F.struct(F.floor(F.col(f"{name}_part.x") / 2).alias("x"), F.floor(F.col(f"{name}_part.y") / 2).alias("y"))
+            parts = boxes(level, name).withColumn("_parent", parent)
+            undecided = undecided.withColumnRenamed(f"{name}_part", "_parent").join(parts, [name, "_parent"]).drop("_parent")
+        judged = judge(undecided)
+        linked = linked.unionByName(judged.where("near").select("a", "b").distinct())
+    return linked
+
+
 def cluster_places(
     stationary: DataFrame,
     eps_m: float = 100.0,
@@ -90,38 +137,10 @@ def cluster_places(
     # distinct points with their core flag feed four joins below; written once
     pts = cut_lineage(pts.select(*keys, "lat", "lon", "rows", "cx", "cy", "core"))
     core = pts.filter("core").select(*keys, "lat", "lon", "cx", "cy")
-    # cell graph: a core cell links to a nearby core cell when two core points are within eps
-    links = _nearby_pairs(core, core, keys, eps).select(
-        *[F.col("a_" + k).alias(k) for k in keys], "a_cx", "a_cy", "b_cx", "b_cy"
-    ).distinct()
-    core_cells = core.select(*keys, F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy")).distinct()
-    graph = core_cells.withColumn("b_cx", F.col("a_cx")).withColumn("b_cy", F.col("a_cy")).unionByName(links)
-
-    def components(pdf):
-        import pandas as pd
-
-        parent = {}
-
-        def find(x):
-            while parent.setdefault(x, x) != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for ax, ay, bx, by in zip(pdf["a_cx"], pdf["a_cy"], pdf["b_cx"], pdf["b_cy"]):
-            ra, rb = find((ax, ay)), find((bx, by))
-            if ra != rb:
-                parent[max(ra, rb)] = min(ra, rb)
-        cells = list(parent)
-        roots = [find(c) for c in cells]
-        out = pd.DataFrame({"cx": [c[0] for c in cells], "cy": [c[1] for c in cells],
-                            "comp": [f"{r[0]}:{r[1]}" for r in roots]})
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out
-
-    key_schema = ", ".join(f"{k} string" for k in keys)
-    comp = graph.groupBy(*keys).applyInPandas(components, f"cx long, cy long, comp string, {key_schema}")
+    cell = F.struct(*keys, "cx", "cy")
+    links = linked_cells(core, keys, eps, side)
+    alone = core.select(cell.alias("a"), cell.alias("b")).distinct()
+    comp = connected_components(alone.unionByName(links)).select("node.*", F.struct("component.cx", "component.cy").alias("comp"))
     core_lab = core.join(comp, [*keys, "cx", "cy"])
     # border points: nearest core point within eps (then smallest coordinates)
     border = pts.filter(~F.col("core")).select(*keys, "lat", "lon", "cx", "cy")

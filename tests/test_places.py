@@ -1,6 +1,7 @@
 import numpy as np
 
-from sensekit.operators.places import METRES_PER_DEGREE, cluster_places, place_features
+from sensekit.functions.graph import connected_components
+from sensekit.operators.places import METRES_PER_DEGREE, cluster_places, linked_cells, place_features
 
 
 def _brute_dbscan(points, weights, eps, min_samples):
@@ -68,3 +69,36 @@ def test_transitions_stay_within_the_day_and_top_places_are_the_participants(spa
     assert [got[d].numberlocationtransitions for d in ("d1", "d2", "d3")] == [0, 2, 0]
     assert (got["d2"].timeattop1location, got["d2"].timeattop2location) == (0.0, 20.0)
     assert (got["d3"].numberofsignificantplaces, got["d3"].maxlengthstayatclusters) == (0, 0.0)
+
+
+def test_linked_cells_equal_brute_force(spark):
+    # made-up core points on a fine grid, so that many distances lie near the limit or on it
+    rng = np.random.default_rng(6)
+    eps, side = 10.0, 10.0 / np.sqrt(2)
+    rows = sorted({(pid, float(x), float(y)) for pid in "pq" for x, y in rng.integers(-30, 30, size=(60, 2)) / 1.0})
+    core = spark.createDataFrame(rows, "pid string, lat double, lon double").selectExpr("*", f"floor(lat / {side}) cx", f"floor(lon / {side}) cy")
+    got = {tuple(sorted([tuple(r.a), tuple(r.b)])) for r in linked_cells(core, ["pid"], eps, side).collect()}
+    cell = {r: (r[0], int(np.floor(r[1] / side)), int(np.floor(r[2] / side))) for r in rows}
+    want = {
+        tuple(sorted([cell[a], cell[b]]))
+        for a in rows for b in rows
+        if a[0] == b[0] and cell[a] != cell[b] and np.hypot(a[1] - b[1], a[2] - b[2]) <= eps
+    }
+    assert got == want
+
+
+def test_dense_neighbouring_cells_are_not_compared_point_by_point(spark):
+    # two places of 50,000 distinct fixes each, 0.9995 and then 1.0005 times the limit apart
+    eps = 100.0 / METRES_PER_DEGREE
+    spot = "id % 2 * {gap} + 40.7D + (id div 2 % 250) * {step} double_latitude, -74.0D + (id div 500) * {step} double_longitude"
+    fixes = spark.range(100_000).selectExpr("'p' pid", *spot.format(gap=1.2485 * eps, step=eps / 1000).split(", "))
+    assert cluster_places(fixes).select("cluster").distinct().count() == 1
+    fixes = spark.range(100_000).selectExpr("'p' pid", *spot.format(gap=1.2495 * eps, step=eps / 1000).split(", "))
+    assert cluster_places(fixes).groupBy("cluster").count().count() == 2
+
+
+def test_components_of_a_chain_with_struct_nodes(spark):
+    edges = spark.range(30).selectExpr("struct('p' k, id n) a", "struct('p' k, id + 1 n) b")
+    edges = edges.unionByName(spark.range(1).selectExpr("struct('q' k, id n) a", "struct('q' k, id n) b"))
+    got = {(r.node.k, r.node.n): (r.component.k, r.component.n) for r in connected_components(edges).collect()}
+    assert got == {**{("p", i): ("p", 0) for i in range(31)}, ("q", 0): ("q", 0)}
