@@ -15,8 +15,10 @@ from ..functions.sequence import with_row_index
 from ..functions.stats import signal_stats
 from ..functions.time import local_wallclock
 from ..session import output_path
+from ..sources.platforms import device_platforms, with_platform
 from ..sources.roster import attach_participants
 from ..sources.sinks import write_table
+from ..sources.timeseries import read_timeseries_export
 from ..sources.wristband import read_archives
 from .phone import unified_calls
 from .screen import unified_screen
@@ -164,3 +166,23 @@ def app_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "duration", (F.col("end_timestamp") - F.col("start_timestamp")) / 60000.0
     )
     return use.app_group_features(launches, pieces, ph.most_launched_package(launches))
+
+
+def ingest_exported_battery(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
+    """Battery readings from a time-series export, with their phone's platform told from its device details.
+
+    ``export`` holds the measurements ``battery`` and ``device``. Written per participant; phones of the roster whose platform
+    cannot be told give no rows and are written to the table ``unknown_platforms``.
+    """
+    study = Study(spark, data_dir)
+    details = read_timeseries_export(spark, f"{export}/device", ["device_id", "brand"], schema="device_id string, brand string")
+    listed = study.phone_owners.select("device_id", "pid")
+    # Phones without any report of their brand are unknown too.
+    platforms = device_platforms(listed.select("device_id").join(details, "device_id", "left"))
+    write_table(platforms.filter("problem is not null"), output_path(spark, data_dir, "unknown_platforms"), partition_by=None)
+    values = ["battery_status", "battery_level"]
+    schema = "device_id string, timestamp long, battery_status int, battery_level int"
+    rows = read_timeseries_export(spark, f"{export}/battery", ["device_id", "timestamp", *values], schema=schema)
+    rows = with_platform(rows.dropDuplicates().join(listed, "device_id"), platforms)
+    unified = sn.unify_battery(rows).select("pid", "device_id", "platform", "timestamp", *values)
+    return write_table(unified, output_path(spark, data_dir, "phone_battery_exported"))
