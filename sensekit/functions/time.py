@@ -90,14 +90,14 @@ def parse_roster_datetime(text) -> Column:
 def duration_text_ms(text) -> Column:
     """``'1H 25M 0S'``-style text (any subset of H, M, S parts, or ``'0'``) -> milliseconds.
 
-    Returns null when the text is not made only of such parts.
+    Returns null when the text is not made only of such parts, or is longer than time can count.
     """
     t = F.trim(col(text))
     valid = t.rlike(r"^(0|[0-9]+[HMS]( [0-9]+[HMS])*)$")
 
     def part(unit):
         v = F.regexp_extract(t, rf"([0-9]+){unit}", 1)
-        return F.when(v == "", F.lit(0)).otherwise(v.cast("long"))
+        return F.when(v == "", F.lit(0)).otherwise(v.try_cast("long"))
 
-    ms = (part("H") * 3600 + part("M") * 60 + part("S")) * 1000
-    return F.when(valid, ms)
+    ms = (part("H").cast("double") * 3600 + part("M") * 60 + part("S")) * 1000
+    return F.when(valid & (ms < 2.0**53), ms.cast("long"))

@@ -472,7 +472,7 @@ def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200
 
 # ------------------------------------------------------------------ segment roll-up
 
-_SUMMED = ("hometime", "disttravelled", "siglocsvisited", "minutes_data_used", "minsmissing")
+_SUMMED = ("hometime", "disttravelled", "siglocsvisited", "minutes_data_used")
 _MAXED = ("maxdiam", "maxhomedist")
 
 
@@ -481,7 +481,7 @@ def mobility_by_segment(daily: DataFrame, instances: DataFrame) -> DataFrame:
 
     ``instances`` holds ``pid``, ``local_segment`` and the local dates
     ``start_date`` and ``end_date`` it spans. Home time, distance, places
-    visited and minutes are summed, the diameter and largest distance from
+    visited and minutes of data are summed, the diameter and largest distance from
     home take the maximum, the other features the mean. Instances are
     expanded to their dates and joined on (pid, date), so no range join.
     """

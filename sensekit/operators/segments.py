@@ -189,7 +189,6 @@ def periodic_segments(localized: DataFrame, definitions: DataFrame, include_past
 # ---------------------------------------------------------------- events --------
 
 MIN_EVENT_MS = 10**12  # smaller numbers are taken for seconds
-_PARTS = r"^(0|[0-9]+[HMS]( [0-9]+[HMS])*)$"
 
 
 def validate_event_segments(events: DataFrame) -> DataFrame:
@@ -206,8 +205,8 @@ def validate_event_segments(events: DataFrame) -> DataFrame:
     checks = {
         "null_timestamp": ts.isNull(),
         "seconds_timestamp": ts.isNotNull() & (ts < F.lit(MIN_EVENT_MS)),
-        "bad_length": ~F.coalesce(F.trim("length").rlike(_PARTS), F.lit(False)),
-        "bad_shift": ~F.coalesce(F.trim("shift").rlike(_PARTS), F.lit(False)),
+        "bad_length": duration_text_ms("length").isNull(),
+        "bad_shift": duration_text_ms("shift").isNull(),
         "bad_direction": ~F.coalesce(F.col("shift_direction").isin(-1, 0, 1), F.lit(False)),
     }
     flagged = events.select(

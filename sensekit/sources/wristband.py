@@ -24,14 +24,22 @@ _BLOCK = 100_000
 
 
 def signal_samples(signal: str, text: bytes) -> pd.DataFrame:
-    """``timestamp`` (epoch ms) and ``value`` of each sample; for ACC also x, y, z, and their magnitude as the value."""
+    """``timestamp`` (epoch ms, rounded down) and ``value`` of each sample; for ACC also x, y, z, and their magnitude as the value.
+
+    A sample that is no number or was only half written is left out; the samples after it keep their times.
+    """
     lines = [line for line in text.decode("ascii", "replace").splitlines() if line.strip()]
-    table = np.array([line.split(",") for line in lines[1 if signal == "IBI" else 2 :]], dtype=float)
+    width = {"ACC": 3, "IBI": 2}.get(signal, 1)
+    cells = [line.split(",") for line in lines[1 if signal == "IBI" else 2 :]]
+    table = pd.DataFrame([c if len(c) == width else [None] * width for c in cells], columns=range(width)).apply(pd.to_numeric, errors="coerce").to_numpy(float)
     start = float(lines[0].split(",")[0]) if lines else 0.0
     if not len(table):
         return pd.DataFrame({"timestamp": np.zeros(0, np.int64), "value": np.zeros(0)})
     offsets = table[:, 0] if signal == "IBI" else np.arange(len(table)) / float(lines[1].split(",")[0])
-    out = pd.DataFrame({"timestamp": np.rint((start + offsets) * 1000).astype(np.int64)})
+    good = ~np.isnan(table).any(axis=1)
+    table, offsets = table[good], offsets[good]
+    # Times that are whole milliseconds but for the last bits of the sum stay whole.
+    out = pd.DataFrame({"timestamp": np.floor(np.round((start + offsets) * 1000, 3)).astype(np.int64)})
     if signal == "ACC":
         out[["x", "y", "z"]] = table
         out["value"] = np.sqrt((table**2).sum(axis=1))

@@ -17,3 +17,11 @@ def test_periodic_definitions_start_on_their_dates(spark):
     assert [d for d, _ in starts.pop("daily")] == list(range(2, 11))
     # instances of eight days overlap, so they alternate between two lanes
     assert starts == {"long week": [(2, 0), (9, 1)], "fifth": [(5, 0)], "62nd of quarter": [(3, 0)], "65th of year": [(6, 0)]}
+
+
+def test_lengths_beyond_counting_are_reported(spark):
+    from sensekit.operators.segments import validate_event_segments
+
+    rows = [(i, "call", 1_770_000_000_000 + i * 10**9, length, "0", 0, "d") for i, length in enumerate(["1H", "99999999999999999999H", "9999999999999999H", "1H 5M"])]
+    events = spark.createDataFrame(rows, "row_id long, label string, event_timestamp long, length string, shift string, shift_direction int, device_id string")
+    assert sorted((r.row_id, r.violation) for r in validate_event_segments(events).collect()) == [(1, "bad_length"), (2, "bad_length")]

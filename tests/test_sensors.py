@@ -146,3 +146,13 @@ def test_days_without_resting_rate_count_their_calories(spark):
     df = spark.createDataFrame(rows, "pid string, local_segment string, heartrate_daily_restinghr double, heartrate_daily_caloriespeak double")
     got = {r.local_segment: (r.avgrestinghr, r.sumcaloriespeak) for r in heartrate_summary_features(df).collect()}
     assert got == {"a": (60.0, 15.0), "b": (None, 0.0)}
+
+
+def test_half_written_wristband_samples_are_left_out():
+    from sensekit.sources.wristband import signal_samples
+
+    # made-up recording at 32 Hz with a damaged and an unfinished line
+    samples = signal_samples("ACC", b"1000.0,1000.0,1000.0\n32.0,32.0,32.0\n3,4,0\n1,x,1\n0,0,2\n5,")
+    assert samples["timestamp"].tolist() == [1_000_000, 1_000_062] and samples["value"].tolist() == [5.0, 2.0]
+    assert signal_samples("IBI", b"1000.0, IBI\n0.5,0.8\n1.3")["value"].tolist() == [0.8]
+    assert signal_samples("HR", b"1000.0\n1.0\n").empty
