@@ -31,7 +31,7 @@ from .tokenizer_files import broadcast_file, byte_symbols, tokenizer_path
 
 # Cut before a run of white space that begins with a space: neither tokenizer joins characters across such a place.
 WORDS = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 19
 CHUNK = """chunk bigint, doc_ids array<bigint>, digests array<string>, sizes array<int>, words binary, totals binary,
     links binary, pairs array<bigint>, n array<bigint>"""
 
