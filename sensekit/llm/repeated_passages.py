@@ -30,7 +30,7 @@ LENGTH = 100
 PIECE = 32
 BATCH_BYTES = 4 << 20
 LONG_TEXT = 1 << 20  # longer texts are cut, with overlap
-BUCKET_BYTES = 16 << 20  # text whose slices one step holds at a time
+BUCKET_BYTES = 12 << 20  # text whose slices one step holds at a time
 INDEX_BYTES = 2 << 20
 SAMPLED_DOCUMENTS = 1000
 COMMON_SHARE = 0.02  # pieces in more of the sampled documents are common
@@ -281,7 +281,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """For each document with repeated strings: id, tag (of its text), and starts and lengths of what repeats, unordered."""
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
-    slices = deal_slices(docs, buckets, common_pieces(docs)).repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    slices = deal_slices(docs, buckets, common_pieces(docs)).repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         held, last = [], None
