@@ -28,10 +28,10 @@ from .storage import stored
 
 LENGTH = 100
 PIECE = 32
-BATCH_BYTES = 4 << 20
-LONG_TEXT = 1 << 20  # longer texts are cut, with overlap
-BUCKET_BYTES = 12 << 20  # text whose slices one step holds at a time
-INDEX_BYTES = 2 << 20
+BATCH_BYTES = 3 << 19
+LONG_TEXT = 1 << 19  # longer texts are cut, with overlap
+BUCKET_BYTES = 8 << 20  # text whose slices one step holds at a time
+INDEX_BYTES = 1 << 20
 SAMPLED_DOCUMENTS = 1000
 COMMON_SHARE = 0.02  # pieces in more of the sampled documents are common
 END = 255  # ends each slice; occurs in no UTF-8 text
