@@ -5,7 +5,7 @@ import numpy as np
 
 from sensekit.functions.stats import miller_madow_entropy, weighted_entropy
 from sensekit.operators.phone import ios_calls, update_app_catalogue
-from sensekit.operators.reports import _kendall_tau_b, yield_histogram
+from sensekit.operators.reports import feature_correlation, yield_histogram
 from sensekit.operators.wearable import calorie_episode_features
 
 
@@ -43,13 +43,14 @@ def test_ios_call_sequences(spark):
     assert got == [("t1", 100, 1, 90), ("t2", 300, 2, 0), ("t3", 400, 3, 0)]
 
 
-def test_kendall_tau_b_matches_brute_force():
+def test_kendall_tau_b_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.integers(0, 6, 60).astype(float)
     y = (x + rng.integers(0, 4, 60)).astype(float)
     import pandas as pd
 
-    got = _kendall_tau_b(pd.DataFrame({"x": x, "y": y}))
+    rows = pd.DataFrame({"pid": "p", "local_segment": [str(i) for i in range(60)], "local_segment_label": "daily", "x": x, "y": y})
+    got = feature_correlation(spark.createDataFrame(rows), ["x", "y"], "kendall", threshold=0.0).first().correlation
     s = nx = ny = 0
     for i in range(len(x)):
         for j in range(i + 1, len(x)):
