@@ -1,9 +1,9 @@
 """Document quality from rules judged together with the document's host.
 
 Every document is measured by a few rules. Failures are counted per host, the hosts' failure rates are shrunk
-towards what is usual over all hosts, and the hosts' verdicts go back to the documents: a document that breaks a
-rule is dropped, except on hosts that hardly ever break that rule, where it is taken for an exception. Documents that
-break no rule are kept whatever their host. All of it is DataFrame expressions.
+towards what is usual over all hosts, and the hosts' verdicts go back to the documents: on a host that breaks a rule
+more often than usual that rule's limit is tighter, on one that breaks it less often it is wider. Hosts that do not
+differ beyond chance all have the plain limits. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ class QualityRules:
     max_dup_line_share: float = 0.5
     min_mean_word: float = 1.5
     max_mean_word: float = 60.0
-    max_host_rate: float = 0.01  # shrunk failure rate up to which a host's failures are exceptions
+    max_leeway: float = 2.0  # a host's record widens or tightens its limits by at most this factor
 
 
 def _covered(starts: Column, width: int) -> Column:
@@ -89,51 +89,55 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.select("row", *MEASURES)
 
 
-def _failures(rules: QualityRules) -> dict[str, Column]:
-    words = F.greatest(F.col("n_words"), F.lit(1))
+def _excess(rules: QualityRules) -> dict[str, Column]:
+    """How many times its limit a document reaches, per rule; above 1 the rule is broken. Texts without words reach 0."""
+    words, lines = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("n_lines"), F.lit(1))
     mean = F.col("word_chars") / words
     return {
-        "symbols": F.col("n_symbols") > rules.max_symbols_per_word * words,
-        "dup_lines": F.col("n_dup_lines") > rules.max_dup_line_share * F.col("n_lines"),
-        "word_length": (mean < rules.min_mean_word) | (mean > rules.max_mean_word),
+        "symbols": F.col("n_symbols") / (rules.max_symbols_per_word * words),
+        "dup_lines": F.col("n_dup_lines") / (rules.max_dup_line_share * lines),
+        "word_length": F.greatest(F.try_divide(F.lit(rules.min_mean_word), mean), mean / rules.max_mean_word),
     }
 
 
 def host_rates(measured: DataFrame, host: Column, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per host: n_documents and, for each rule in ``HOST_RULES``, the failure rate shrunk by a beta prior.
+    """Per host: n_documents and, for each rule in ``HOST_RULES``, its failure rate and its leeway.
 
-    The prior is fitted to the hosts' raw rates by the method of moments. A host with few documents is drawn
-    towards the mean of all hosts, one with many keeps its own rate. When all hosts have the same rate, the
-    mean is used. Documents without a host form one host of their own.
+    ``{rule}_rate`` is shrunk by a beta prior, fitted to the hosts' raw rates by the method of moments after taking off
+    the spread that chance alone gives. A host with few documents is drawn towards the mean of all hosts, one with many
+    keeps its own rate; when hosts differ no more than by chance, all have the mean. ``{rule}_leeway`` is that mean over
+    the host's rate, within ``max_leeway`` either way. Documents without a host form one host of their own.
     """
-    failed = [F.sum(broken.cast("long")).alias(rule) for rule, broken in _failures(rules).items()]
+    failed = [F.sum((excess > 1).cast("long")).alias(rule) for rule, excess in _excess(rules).items()]
     hosts = stored(measured.groupBy(host.alias("host")).agg(F.count("*").alias("n_documents"), *failed), "host-failures")
     raw = {rule: F.col(rule) / F.col("n_documents") for rule in HOST_RULES}
-    prior = hosts.agg(*[f(raw[rule]).alias(f"{name}_{rule}") for rule in HOST_RULES for name, f in (("mean", F.avg), ("var", F.var_pop))]).first()
-    rates = []
+    moments = [f(raw[rule]).alias(f"{name}_{rule}") for rule in HOST_RULES for name, f in (("mean", F.avg), ("var", F.var_pop))]
+    prior = hosts.agg(F.avg(1 / F.col("n_documents")).alias("chance"), *moments).first()
+    columns = []
     for rule in HOST_RULES:
-        mean, var = prior[f"mean_{rule}"] or 0.0, prior[f"var_{rule}"] or 0.0
+        mean = prior[f"mean_{rule}"] or 0.0
+        var = (prior[f"var_{rule}"] or 0.0) - mean * (1 - mean) * (prior["chance"] or 0.0)
+        rate = F.lit(float(mean))
         if var > 0:
             strength = max(mean * (1 - mean) / var - 1, 0.0)
             rate = (F.col(rule) + mean * strength) / (F.col("n_documents") + strength)
-        else:
-            rate = F.lit(float(mean))
-        rates.append(rate.alias(f"{rule}_rate"))
-    return hosts.select("host", "n_documents", *rates)
+        ratio = F.coalesce(F.try_divide(F.lit(float(mean)), rate), F.lit(rules.max_leeway if mean else 1.0))
+        leeway = F.greatest(F.least(ratio, F.lit(rules.max_leeway)), F.lit(1 / rules.max_leeway))
+        columns += [rate.alias(f"{rule}_rate"), leeway.alias(f"{rule}_leeway")]
+    return hosts.select("host", "n_documents", *columns)
 
 
 def judge_documents(measured: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """``measured`` (from ``measure_texts``) plus base_failed and kept.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in repeated windows.
-    ``kept``: not base_failed, and no rule broken that the host breaks more than exceptionally.
+    ``kept``: not base_failed, and within every rule's limit times the host's leeway.
     """
     of_host = F.col("row")[host]
-    hosts = host_rates(measured, of_host, rules)
-    verdicts = hosts.select("host", *[(F.col(f"{rule}_rate") > rules.max_host_rate).alias(f"host_{rule}") for rule in HOST_RULES])
+    verdicts = host_rates(measured, of_host, rules).select("host", *[f"{rule}_leeway" for rule in HOST_RULES])
     joined = measured.join(verdicts, of_host.eqNullSafe(F.col("host")), "left")
     base = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    broken = [broken & F.coalesce(F.col(f"host_{rule}"), F.lit(False)) for rule, broken in _failures(rules).items()]
+    broken = [excess > F.coalesce(f"{rule}_leeway", F.lit(1.0)) for rule, excess in _excess(rules).items()]
     # One array instead of a chain of ORs: a filter on ``kept`` then stays above the join as a whole. Parts of it pushed
     # below would spell out the measures' expressions again wherever they are used.
     rejected = F.array_contains(F.array(base, *broken), True)
