@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -47,6 +48,13 @@ def item_windows(items: list[tuple[str, str]], width: int = WINDOW) -> dict[byte
     return {w: sorted(of) for w, of in windows.items()}
 
 
+def word_runs(text: str, positions: list[int]) -> list[dict]:
+    """Start and end, in code points of ``text``, of the runs of neighbouring words at the sorted ``positions``."""
+    spans = [m.span() for m in _WORD.finditer(text.translate(_UPPER))]
+    runs = np.split(positions, np.flatnonzero(np.diff(positions) > 1) + 1)
+    return [{"start": spans[r[0]][0], "end": spans[r[-1]][1]} for r in runs]
+
+
 class PassageFinder:
     """Finds windows of benchmark items in texts."""
 
@@ -74,10 +82,7 @@ class PassageFinder:
             edges[at + n] -= 1
             items.update(of)
         hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
-        spans = [m.span() for m in _WORD.finditer(text.translate(_UPPER))]
-        runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1)
-        passages = [{"start": spans[r[0]][0], "end": spans[r[-1]][1]} for r in runs]
-        return len(words), hit.tolist(), sorted(items), passages
+        return len(words), hit.tolist(), sorted(items), word_runs(text, hit)
 
 
 _FINDERS: dict[str, PassageFinder] = {}
@@ -103,30 +108,35 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", wid
 
     ``hit_words`` are the positions of words inside an occurrence of any window, ``items`` the ids of the items concerned,
     as sorted strings, and ``passages`` the runs of hit words in the original text. Null texts have no words. A benchmark
-    too large for one automaton is searched block by block.
+    too large for one automaton is searched block by block, with the same result: each block leaves only what it hit.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
     items = benchmark.where(F.col("text").isNotNull()).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
-    found = None
-    for block in _blocks(items, block_bytes):
-        windows, block_id = spark.sparkContext.broadcast(item_windows([tuple(r) for r in block.collect()], width)), uuid.uuid4().hex
+    blocks = _blocks(items, block_bytes)
+    if len(blocks) == 1:
+        return _search(rows, blocks[0], width).select("row", "found")
+    key = F.sha2("text", 256).alias("text_key")
+    hits = [
+        stored(_search(rows.select("text"), block, width).where(F.size("found.hit_words") > 0).select(key, "found.hit_words", "found.items"), "block-hits")
+        for block in blocks
+    ]
+    merged = reduce(DataFrame.unionByName, hits).groupBy("text_key").agg(
+        *[F.sort_array(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "items")]
+    )
+    joined = rows.withColumn("text_key", key).join(stored(merged, "benchmark-hits"), "text_key", "left")
+    return add_computed(joined, "found", FOUND, ["text", "hit_words", "items"], lambda: _place).select("row", "found")
 
-        def setup(windows=windows, block_id=block_id):
-            return _finder(windows, block_id).find
 
-        part = add_computed(rows, "part", FOUND, ["text"], setup)
-        if found is None:
-            rows, found = part.withColumnRenamed("part", "found"), True
-        else:
-            rows = stored(part.withColumn("found", _merged(part)).drop("part"), "passages")
-    return rows.select("row", "found")
+def _search(rows: DataFrame, block: DataFrame, width: int) -> DataFrame:
+    """``rows`` plus ``found``: the windows of one block of items in the column ``text``."""
+    windows = rows.sparkSession.sparkContext.broadcast(item_windows([tuple(r) for r in block.collect()], width))
+    block_id = uuid.uuid4().hex
+    return add_computed(rows, "found", FOUND, ["text"], lambda: _finder(windows, block_id).find)
 
 
-def _merged(part: DataFrame):
-    """What two blocks found in one text. Passages of different blocks are listed side by side."""
-    union = {f: F.sort_array(F.array_union(f"found.{f}", f"part.{f}")).alias(f) for f in ("hit_words", "items", "passages")}
-    return F.struct("found.n_words", *union.values())
+def _place(text: str | None, hit_words: list[int] | None, items: list[str] | None) -> tuple[int, list[int], list[str], list[dict]]:
+    """``found`` of a text whose hit words are known."""
+    return len(normal_words(text)), hit_words or [], items or [], word_runs(text, hit_words) if hit_words else []
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 pytest.importorskip("sensekit.llm")
 
@@ -61,6 +62,24 @@ def test_quality_rules_on_odd_rows(spark, odd):
     assert quality_rules.measure_texts(loop).first().n_repeat_words == 6
 
 
+def test_a_hosts_record_decides_on_its_borderline_documents(spark):
+    # 60 words with 8 symbols lie a third beyond the limit, with 4 a third below
+    def text(i, symbols):
+        return prose(i, 60) + "#" * symbols
+
+    rows = [("clean", text(i, 0)) for i in range(99)] + [("usual", text(i, 30 * (i % 10 < 3))) for i in range(99)]
+    rows += [("bad", text(i, 30 * (i % 5 < 3))) for i in range(99)]
+    rows += [(host, text(500, n)) for host in ("clean", "usual", "bad", "new") for n in (0, 4, 8)]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    judged = quality_rules.judge_documents(quality_rules.measure_texts(docs)).where("n_symbols in (4, 8)")
+    kept = {(r.row.source, r.n_symbols): r.kept for r in judged.collect()}
+    assert kept == {("clean", 4): True, ("clean", 8): True, ("usual", 4): True, ("usual", 8): False,
+                    ("bad", 4): False, ("bad", 8): False, ("new", 4): True, ("new", 8): False}
+    alike = docs.where("source = 'usual'").selectExpr("case when hash(text) % 2 = 0 then 'a' else 'b' end source", "text")
+    rates = quality_rules.host_rates(quality_rules.measure_texts(alike), F.col("row.source")).collect()
+    assert {r.symbols_leeway for r in rates} == {1.0} and len({r.symbols_rate for r in rates}) == 1
+
+
 def test_pieces_equal_the_library():
     import sentencepiece
 
@@ -141,6 +160,16 @@ def test_passages_map_to_the_original(spark, odd):
     assert decontamination.drop_contaminated(odd, bench).count() == odd.count()
 
 
+def test_passages_do_not_depend_on_the_number_of_blocks(spark, odd):
+    # items that overlap each other in one text, a text found twice, and nothing found
+    words = prose(12, 60).split()
+    docs = spark.createDataFrame([(i, " ".join(words[: 60 - i // 2 * 40])) for i in range(3)] + [(9, None), (10, "x y")], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(words[i * 7 : i * 7 + 28])) for i in range(4)], "item_id long, text string")
+    one, many = ({r.row.doc_id: r.found for r in decontamination.find_passages(docs, bench, block_bytes=b).collect()} for b in (1 << 20, 150))
+    assert one == many and len(many[0].passages) == 1 and many[0]["items"] == ["0", "1", "2", "3"]
+    assert decontamination.find_passages(odd, bench, block_bytes=150).count() == odd.count()
+
+
 def test_archives_ignore_records_inside_pages(spark, tmp_path):
     # made-up page that holds a whole record
     fake = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
