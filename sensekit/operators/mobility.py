@@ -402,37 +402,43 @@ def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, r
 
 # ----------------------------------------------------------------- routine index
 
-def _within_counts(points: DataFrame, keys: list[str], radius_m: float) -> DataFrame:
-    """Per point (``keys``, ``local_date``): other points of its ``keys`` within ``radius_m``.
+def _agreeing_days(points: DataFrame, keys: list[str], radius_m: float) -> DataFrame:
+    """Per row of ``points`` with a position x, y: rows of other days of its ``keys`` whose tx, ty lies within ``radius_m``.
 
-    Cells of side radius/sqrt(2): points of one cell are all within the
-    radius and are counted by aggregation; only points of the 5 x 5 block of
+    Cells of side radius/sqrt(2): what lies in one cell is within the
+    radius and is counted by aggregation; only points of the 5 x 5 block of
     cells around are tested in pairs.
     """
     side = radius_m / math.sqrt(2)
-    p = points.withColumn("cx", F.floor(F.col("x") / side)).withColumn("cy", F.floor(F.col("y") / side))
-    own = p.groupBy(*keys, "cx", "cy").agg(F.count("*").alias("_own"))
+
+    def cell(c: str):
+        return F.floor(F.col(c) / side)
+
+    targets = points.select(*keys, F.col("local_date").alias("_day"), "tx", "ty", cell("tx").alias("cx"), cell("ty").alias("cy"))
+    p = points.filter(F.col("x").isNotNull()).withColumn("cx", cell("x")).withColumn("cy", cell("y"))
+    together = targets.groupBy(*keys, "cx", "cy").agg(F.count("*").alias("_together"))
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in range(-2, 3) for dy in range(-2, 3)
                      if (dx, dy) != (0, 0)])
-    a = p.select(*keys, "local_date", "x", "y", "cx", "cy").withColumn("_o", F.explode(offs)).select(
-        *keys, "local_date", F.col("x").alias("_ax"), F.col("y").alias("_ay"),
-        (F.col("cx") + F.col("_o.dx")).alias("cx"), (F.col("cy") + F.col("_o.dy")).alias("cy"),
+    around = p.select(*keys, "local_date", "x", "y", "cx", "cy").withColumn("_o", F.explode(offs)).select(
+        *keys, "local_date", "x", "y", (F.col("cx") + F.col("_o.dx")).alias("cx"), (F.col("cy") + F.col("_o.dy")).alias("cy"),
     )
-    near = a.join(p.select(*keys, "cx", "cy", "x", "y"), [*keys, "cx", "cy"]).filter(
-        F.hypot(F.col("x") - F.col("_ax"), F.col("y") - F.col("_ay")) <= radius_m
+    near = around.join(targets, [*keys, "cx", "cy"]).filter(
+        (F.col("_day") != F.col("local_date")) & (F.hypot(F.col("x") - F.col("tx"), F.col("y") - F.col("ty")) <= radius_m)
     ).groupBy(*keys, "local_date").agg(F.count("*").alias("_near"))
-    return p.join(own, [*keys, "cx", "cy"]).join(near, [*keys, "local_date"], "left").select(
-        *keys, "local_date", (F.col("_own") - 1 + F.coalesce("_near", F.lit(0))).alias("within")
+    own = ((F.col("cx") == cell("tx")) & (F.col("cy") == cell("ty"))).cast("int")
+    return p.join(together, [*keys, "cx", "cy"], "left").join(near, [*keys, "local_date"], "left").select(
+        *keys, "local_date", (F.coalesce("_together", F.lit(0)) - own + F.coalesce("_near", F.lit(0))).alias("within")
     )
 
 
 def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """``circdnrtn`` and ``wkenddayrtn`` per participant and local day.
 
-    Each day is checked at the 24 local half hours (00:30 ... 23:30): the
+    Each day is checked at the 24 local half hours (00:30 ... 23:30), where its
     position is that of the segment covering the instant (a flight is
-    interpolated). Two days agree at a checkpoint when both have a position
-    and they lie within ``radius_m``. ``circdnrtn`` is the mean share of
+    interpolated). Another day agrees when it was within ``radius_m`` of that
+    position: where its pause or flight began that did so nearest to the checkpoint,
+    less than 30 minutes away (the earlier of two), or else at its own position. ``circdnrtn`` is the mean share of
     agreeing checkpoints over all other days of the participant;
     ``wkenddayrtn`` the same over other days of the same kind (Saturday and
     Sunday, or weekdays).
@@ -454,12 +460,21 @@ def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200
     c = c.groupBy("pid", "local_date", "hour").agg(F.min_by(F.struct("x", "y"), "_ms").alias("_p")).select(
         "pid", "local_date", "hour", "_p.x", "_p.y"
     )
+    # less than 30 minutes from a half hour means within its clock hour, but for the full hour itself
+    began = s.withColumn("_wc", local_wallclock(F.col("t0"), tz, False))
+    away = F.abs((F.minute("_wc") * 60 + F.second("_wc") - 1800) * 1000 + F.pmod("t0", F.lit(1000)))
+    began = began.filter(away < 1_800_000).groupBy("pid", F.to_date("_wc").alias("local_date"), F.hour("_wc").alias("hour")).agg(
+        F.min_by(F.struct("x0", "y0"), F.struct(away, "t0")).alias("_b")
+    )
+    c = c.join(began, ["pid", "local_date", "hour"], "full").select(
+        "pid", "local_date", "hour", "x", "y", F.coalesce("_b.x0", "x").alias("tx"), F.coalesce("_b.y0", "y").alias("ty")
+    )
     c = c.withColumn("weekend", F.dayofweek("local_date").isin(1, 7))
     c = cut_lineage(c)
     days = c.groupBy("pid").agg(F.count_distinct("local_date").alias("_n"))
     kind_days = c.groupBy("pid", "weekend").agg(F.count_distinct("local_date").alias("_nk"))
-    all_days = _within_counts(c, ["pid", "hour"], radius_m).groupBy("pid", "local_date").agg(F.sum("within").alias("_a"))
-    same_kind = _within_counts(c, ["pid", "hour", "weekend"], radius_m).groupBy("pid", "weekend", "local_date").agg(
+    all_days = _agreeing_days(c, ["pid", "hour"], radius_m).groupBy("pid", "local_date").agg(F.sum("within").alias("_a"))
+    same_kind = _agreeing_days(c, ["pid", "hour", "weekend"], radius_m).groupBy("pid", "weekend", "local_date").agg(
         F.sum("within").alias("_k")
     )
     out = same_kind.join(all_days, ["pid", "local_date"]).join(days, "pid").join(kind_days, ["pid", "weekend"])

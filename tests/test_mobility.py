@@ -99,6 +99,45 @@ def test_routine_index_counts_agreeing_checkpoints(spark):
         assert got[d] == pytest.approx(want[d])
 
 
+def test_routine_index_equals_a_loop_over_checkpoints(spark):
+    import random
+    from datetime import date, timedelta
+
+    from sensekit.operators.mobility import routine_index
+
+    pick, day, rows = random.Random(3), 24 * HOUR, []
+    monday = (date(2026, 3, 2) - date(1970, 1, 1)).days * day
+    for d in range(12):  # made-up pauses of 20 minutes to 5 hours at a few places, with gaps
+        t = pick.randrange(3 * HOUR)
+        while t < day - 6 * HOUR:
+            end = t + pick.randrange(HOUR // 3, 5 * HOUR)
+            x, y = pick.randrange(4) * 150.0, pick.randrange(3) * 130.0
+            rows.append(("p", "pause", monday + d * day + t, monday + d * day + end, x, y, x, y))
+            t = end + pick.choice([0, 0, HOUR])
+    traj = spark.createDataFrame(rows, "pid string, kind string, t0 long, t1 long, x0 double, y0 double, x1 double, y1 double")
+    got = {r.local_date: (r.circdnrtn, r.wkenddayrtn) for r in routine_index(traj, spark.createDataFrame([("p", "UTC")], "pid string, tz string")).collect()}
+
+    def at(d, h):
+        mark = monday + d * day + h * HOUR + HOUR // 2
+        covering = [(r[4], r[5]) for r in rows if r[2] <= mark < r[3]]
+        begun = sorted((abs(r[2] - mark), r[2], r[4], r[5]) for r in rows if abs(r[2] - mark) < HOUR // 2)
+        return (covering or [None])[0], begun[0][2:] if begun else (covering or [None])[0]
+
+    spots = {(d, h): at(d, h) for d in range(12) for h in range(24)}
+    for d in range(12):
+        def share(others):
+            agree = 0
+            for h in range(24):
+                here = spots[d, h][0]
+                there = [spots[o, h][1] for o in others]
+                agree += sum(here is not None and t is not None and ((t[0] - here[0]) ** 2 + (t[1] - here[1]) ** 2) ** 0.5 <= 200 for t in there)
+            return agree / (24 * len(others))
+
+        others = [o for o in range(12) if o != d]
+        want = share(others), share([o for o in others if (o % 7 > 4) == (d % 7 > 4)])
+        assert got[date(2026, 3, 2) + timedelta(d)] == pytest.approx(want)
+
+
 def test_single_pause_is_the_home(spark):
     df = spark.createDataFrame([("q", "pause", 0, HOUR, 10.0, 20.0)], "pid string, kind string, t0 long, t1 long, x0 double, y0 double")
     zones = spark.createDataFrame([("q", "UTC")], "pid string, tz string")
