@@ -8,15 +8,14 @@ partial aggregation. No problem is ever gathered into one task, so a
 participant with millions of points costs no more memory than one with ten.
 
 A problem stops when its centres move by at most ``tol`` times the mean
-per-dimension variance of its points (squared shift, summed over centres),
-or after ``max_iter`` rounds, with a warning. A centre that loses all its points keeps its
-position. Labels are the index of the nearest centre; ties go to the lower
+per-dimension variance of its points (squared shift, summed over centres).
+Every move lowers the summed squared distance, so that point is always reached.
+A centre that loses all its points keeps its position. Labels are the index of the nearest centre; ties go to the lower
 index.
 """
 
 from __future__ import annotations
 
-import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,7 +45,6 @@ def kmeans(
     keys: list[str],
     dims: list[str],
     weight: str | None = None,
-    max_iter: int = 300,
     tol: float = 1e-4,
 ) -> tuple[DataFrame, DataFrame]:
     """Run k-means per problem; return (points with ``label`` and ``sq_dist``, final centres).
@@ -65,7 +63,7 @@ def kmeans(
     )
     state = seeds.select(*keys, "center_id", *[F.col(d).cast("double") for d in dims]).join(spread, keys)
     state = cut_lineage(state.withColumn("_done", F.lit(False)))
-    for _ in range(max_iter):
+    while not state.filter(~F.col("_done")).isEmpty():
         active = state.filter(~F.col("_done"))
         assigned = _nearest(pts, active, keys, dims)
         means = assigned.groupBy(*keys, F.col("label").alias("center_id")).agg(
@@ -82,11 +80,6 @@ def kmeans(
             (F.col("_shift") <= F.col("_tol")).alias("_done"),
         )
         state = cut_lineage(state.filter("_done").unionByName(moved))
-        if state.filter(~F.col("_done")).isEmpty():
-            break
-    else:
-        moving = state.filter(~F.col("_done")).select(*keys).distinct().count()
-        warnings.warn(f"{moving} k-means problems still moved after {max_iter} rounds; their last centres are used", stacklevel=2)
     centres = state.select(*keys, "center_id", *dims)
     labelled = _nearest(pts, centres, keys, dims).drop("_w")
     return labelled, centres

@@ -8,6 +8,8 @@ before the shuffle, so a participant with many rows is spread over tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -270,13 +272,15 @@ def app_episode_features(clipped: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ data yield --------
 
-def sensed_seconds(frames: list[DataFrame]) -> DataFrame:
-    """Distinct ``(pid, device_id, timestamp)`` seconds at which any sensor has a row."""
-    parts = [f.select("pid", "device_id", (F.floor(F.col("timestamp") / 1000) * 1000).alias("timestamp")) for f in frames]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.distinct()
+def sensed_seconds(frames: list[DataFrame], owners: DataFrame) -> DataFrame:
+    """Distinct ``(pid, device_id, timestamp)`` seconds at which any sensor of a phone in ``owners`` has a row.
+
+    ``frames`` are raw sensor tables. Only device and second are read, repeats go before anything moves, and owners are
+    joined once for all sensors.
+    """
+    second = (F.floor(F.col("timestamp") / 1000) * 1000).alias("timestamp")
+    seconds = reduce(DataFrame.unionByName, [f.select("device_id", second) for f in frames]).distinct()
+    return seconds.join(owners, "device_id").select("pid", "device_id", "timestamp")
 
 
 def data_yield(rows: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ from ..operators import phone as ph
 from ..operators.episodes import clip_to_daily
 from ..operators.segments import event_segments as build_event_segments
 from ..operators.segments import validate_event_segments as find_violations
-from ..operators.segments import day_bounds
+from ..operators.segments import day_bounds, require_valid_events
 from ..operators.timezones import dominant_timezone as longest_zone
 from ..operators.timezones import participant_dominant_timezone
 from ..session import cut_lineage, output_path
@@ -56,11 +56,17 @@ def validate_event_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(ev).select(F.col("row_id").cast("long"), "label", "device_id", "violation")
 
 
-def event_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elapsed-time instances of the valid event rows, labelled in the owner's dominant zone."""
+def event_segments(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Elapsed-time instances of the valid event rows, labelled in the owner's dominant zone.
+
+    ``strict`` stops the job if any row of the event table breaks a rule, naming the rules.
+    """
     study = Study(spark, data_dir)
+    events = study.table("segment_events")
+    if strict:
+        require_valid_events(with_row_index(events))
     zones = participant_dominant_timezone(study.zone_history, study.phone_owners)
-    return build_event_segments(study.table("segment_events"), study.phone_owners, zones)
+    return build_event_segments(events, study.phone_owners, zones)
 
 
 # ------------------------------------------------------------------ calls -------
@@ -189,9 +195,7 @@ def accelerometer_exertion_features(spark: SparkSession, data_dir: str) -> DataF
 
 def sensed_daily(study: Study, sensors=YIELD_SENSORS) -> DataFrame:
     """Sensed seconds of all listed phone sensors, zoned, with their daily instance bounds."""
-    frames = [study.phone(s) for s in sensors]
-    sensed = ph.sensed_seconds(frames)
-    d = study.daily(sensed)
+    d = study.daily(ph.sensed_seconds([study.table(s) for s in sensors], study.phone_owners))
     lo, hi = day_bounds(F.col("local_date"), F.col("local_timezone"))
     return d.withColumn("start_ms", lo).withColumn("end_ms", hi)
 

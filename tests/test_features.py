@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 
 from sensekit.functions.stats import miller_madow_entropy, weighted_entropy
@@ -99,3 +100,38 @@ def test_catalogue_update_from_pages(spark):
         ("c.missing", "unknown", "page"),
         ("d.unlisted", "unknown", "page"),
     ]
+
+
+def test_data_yield_counts_distinct_minutes_of_all_sensors(spark):
+    from sensekit.operators.phone import data_yield, sensed_seconds
+
+    owners = spark.createDataFrame([("d1", "p", "android")], "device_id string, pid string, platform string")
+    # made-up rows: 40 minutes of the first hour by two sensors, 10 of the second, one phone without an owner
+    first = spark.createDataFrame([("d1", m * 60_000 + 5) for m in range(30)] + [("d9", 0)], "device_id string, timestamp long")
+    second = spark.createDataFrame([("d1", m * 60_000 + 7) for m in [*range(20, 40), *range(60, 70)]], "device_id string, timestamp long")
+    seconds = sensed_seconds([first, second.withColumn("more", F.lit(1))], owners)
+    assert seconds.count() == 50
+    day = {"local_segment": F.lit("s"), "start_ms": F.lit(0), "end_ms": F.lit(4 * 3_600_000)}
+    (got,) = data_yield(seconds.withColumns(day)).collect()
+    assert (got.ratiovalidyieldedminutes, got.ratiovalidyieldedhours) == (50 / 240, 1 / 4)
+
+
+def test_minutes_without_sensors_count_zero(spark):
+    from sensekit.operators.reports import sensors_per_minute
+
+    rows = spark.createDataFrame([("p", "s", "a", 0), ("p", "s", "a", 9), ("p", "s", "b", 9), ("p", "s", "b", 120_000)],
+                                 "pid string, local_segment string, sensor string, timestamp long")
+    day = spark.createDataFrame([("p", "s", 0, 239_999)], "pid string, local_segment string, start_ms long, end_ms long")
+    assert [r.sensors for r in sensors_per_minute(rows, day).orderBy("minute").collect()] == [2, 0, 1, 0]
+
+
+def test_importances_of_every_fold(spark):
+    from sensekit.operators.models import feature_importances
+
+    rows = [(f"p{i}", "s", float(i % 2), 1.0 * (i % 3), i % 2) for i in range(20)]
+    schema = "pid string, local_segment string, a double, b double, target int"
+    data = spark.createDataFrame(rows, schema)
+    got = feature_importances(data, ["a", "b"], folds=2, model="tree").collect()
+    assert {(r.fold, r.feature): r.importance for r in got} == {(k, f): float(f == "a") for k in (0, 1) for f in "ab"}
+    alike = feature_importances(data.where("target = 1"), ["a", "b"], folds=2).collect()
+    assert [r.importance for r in alike] == [None] * 4
