@@ -46,8 +46,9 @@ def _append_new_rows(spark: SparkSession, owners: DataFrame, out_path: str):
                 .select(*OUT_COLUMNS)
             )
             rows = rows.join(seen, OUT_COLUMNS, "left_anti")
+        # rows of one participant are brought together, so a batch adds few files to each
         (
-            rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            rows.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", F.col("pid"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pid", "batch")

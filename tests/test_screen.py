@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from sensekit.operators.episodes import clip_to_daily, clipped_minutes, resample_episodes, screen_episodes, unify_screen
+from sensekit.streaming.screen import SCREEN_SCHEMA, read_ingested, start_screen_ingest
 
 COLS = "pid string, device_id string, timestamp long, screen_status int, platform string"
 
@@ -76,3 +77,21 @@ def test_resample_slices(spark):
     df = spark.createDataFrame([("p", "a", 0, 0, 130000)], "pid string, device_id string, episode_id long, start_timestamp long, end_timestamp long")
     got = [(r.slice, r.start_timestamp, r.end_timestamp) for r in resample_episodes(df).orderBy("slice").collect()]
     assert got == [(0, 0, 59999), (1, 60000, 119999), (2, 120000, 130000)]
+
+
+def test_ingested_batch_adds_one_file_per_participant(spark, tmp_path):
+    source, out = str(tmp_path / "screen"), tmp_path / "out"
+    roster = spark.createDataFrame(
+        [(f"p{i}", f"phone{i}", "android", None, None, None, None, None) for i in range(4)],
+        "pid string, phone_device_ids string, phone_platforms string, fitbit_device_ids string, phone_start_date string, "
+        "phone_end_date string, fitbit_start_date string, fitbit_end_date string",
+    )
+    rows = [(t, f"phone{i}", t % 4) for i in range(4) for t in range(50)]
+    spark.createDataFrame(rows + rows[:20], SCREEN_SCHEMA).repartition(3).write.parquet(source)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks for few rows
+    try:
+        start_screen_ingest(spark, source, roster, str(out), str(tmp_path / "progress")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.device_id, r.timestamp) for r in read_ingested(spark, str(out)).collect()) == sorted((d, t) for t, d, _ in rows)
+    assert [len(list(p.rglob("*.parquet"))) for p in out.glob("pid=*")] == [1] * 4
