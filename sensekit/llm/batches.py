@@ -12,10 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_ROWS = 256
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def add_computed(df: DataFrame, name: str, schema: str, inputs: list[str], setup: Callable[[], Callable[..., tuple]]) -> DataFrame:
@@ -39,13 +39,17 @@ def add_computed(df: DataFrame, name: str, schema: str, inputs: list[str], setup
     return df.mapInArrow(run, out)
 
 
-def map_rows(df: DataFrame, schema: str, function: Callable[[Iterator[tuple]], Iterable[tuple]], batch_rows: int = SLICE_ROWS) -> DataFrame:
-    """Rows that ``function`` makes of each task's rows, read one after the other in partition order."""
+def map_rows(df: DataFrame, schema: str, function: Callable[[Iterator[tuple]], Iterable[tuple]], batch_rows: int = SLICE_ROWS,
+             read_rows: int = SLICE_ROWS) -> DataFrame:
+    """Rows that ``function`` makes of each task's rows, read one after the other in partition order.
+
+    ``read_rows`` rows are turned into Python values at once: few, where single rows hold megabytes.
+    """
     out = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in _slices(batches) for row in zip(*[c.to_pylist() for c in part.columns]))
+        rows = (row for part in _slices(batches, read_rows) for row in zip(*[c.to_pylist() for c in part.columns]))
         held: list[tuple] = []
         for made in function(rows):
             held.append(made)

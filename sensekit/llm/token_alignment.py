@@ -25,15 +25,16 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .batches import map_rows
-from .storage import stored
+from .storage import WIDE_ROWS, stored
 from .token_lengths import PATTERN
 from .tokenizer_files import broadcast_file, byte_symbols, tokenizer_path
 
 # Cut before a run of white space that begins with a space: neither tokenizer joins characters across such a place.
 WORDS = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
 CHUNK_WORDS = 1 << 19
+ALIGNED_WORDS = 1 << 14  # distinct words aligned at once
 CHUNK = """chunk bigint, doc_ids array<bigint>, digests array<string>, sizes array<int>, words binary, totals binary,
-    links binary, pairs array<bigint>, n array<bigint>"""
+    links binary, pairs binary, n binary"""
 
 
 class Aligner:
@@ -57,6 +58,7 @@ class Aligner:
         self.same = np.array([by_bytes.get(text, -1) for text in self.a_bytes])
         self.mark = self.b.piece_to_id("▁")
         self.sizes = [np.array([len(text) for text in side]) for side in (self.a_bytes, self.b_bytes)]
+        self.pair_type = np.dtype(np.uint32 if len(self.a_bytes) * len(self.b_bytes) < 1 << 32 else np.int64)
         # Ids as text, within a group and at its side's end.
         self.inner = [np.array([f"{i}," for i in range(len(side))], object) for side in (self.a_bytes, self.b_bytes)]
         self.last = [np.array([f"{i}{end}" for i in range(len(side))], object) for side, end in ((self.a_bytes, "|"), (self.b_bytes, ";"))]
@@ -126,7 +128,10 @@ class _Chunk(dict):
         self.size += len(self.words[-1])
 
     def row(self, number: int, aligner: Aligner) -> tuple:
-        kept, groups, totals, links = aligner.align(list(self))
+        distinct = list(self)
+        parts = [aligner.align(distinct[i : i + ALIGNED_WORDS]) for i in range(0, max(len(distinct), 1), ALIGNED_WORDS)]
+        kept, totals, links = (np.concatenate([part[i] for part in parts]) for i in (0, 2, 3))
+        groups = list(chain.from_iterable(part[1] for part in parts))
         place = np.where(kept, np.cumsum(kept) - 1, -1)
         docs, digests = [], []
         for words in self.words:
@@ -141,7 +146,7 @@ class _Chunk(dict):
         n = np.zeros(len(pairs), np.int64)
         np.add.at(n, links, np.repeat(np.bincount(words, minlength=len(groups)), totals[:, 3]))
         packed = (x.astype(np.int32).tobytes() for x in (words, totals, links))
-        return number, self.docs, digests, [len(words) for words in docs], *packed, pairs, n
+        return number, self.docs, digests, [len(words) for words in docs], *packed, pairs.astype(aligner.pair_type).tobytes(), n.tobytes()
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -166,7 +171,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
     spark = docs.sparkSession
     files = broadcast_file(spark, byte_level_path), broadcast_file(spark, pieces_path)
     aligner = Aligner(*[f.value for f in files])
-    same, size = spark.sparkContext.broadcast(aligner.same), len(aligner.b_bytes)
+    same, size, pair_type = spark.sparkContext.broadcast(aligner.same), len(aligner.b_bytes), aligner.pair_type
 
     def collect(rows: Iterator[tuple]) -> Iterator[tuple]:
         task, made = TaskContext.get().partitionId(), 0
@@ -179,25 +184,25 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
         if chunk.docs:
             yield chunk.row((task << 32) + made, aligner)
 
-    chunks = stored(map_rows(docs.select("doc_id", "text"), CHUNK, collect, batch_rows=1), "aligned-chunks")
+    chunks = stored(map_rows(docs.select("doc_id", "text"), CHUNK, collect, batch_rows=1), "aligned-chunks", **WIDE_ROWS)
 
     def count_same(rows: Iterator[tuple]) -> Iterator[tuple]:
         total = np.zeros(len(same.value), np.int64)
         for pairs, n in rows:
-            pairs = np.array(pairs, np.int64)
+            pairs = np.frombuffer(pairs, pair_type).astype(np.int64)
             regular = same.value[pairs // size] == pairs % size
-            np.add.at(total, pairs[regular] // size, np.array(n, np.int64)[regular])
+            np.add.at(total, pairs[regular] // size, np.frombuffer(n, np.int64)[regular])
         for a in np.flatnonzero(total).tolist():
             yield a * size + int(same.value[a]), int(total[a])
 
     def irregular(rows: Iterator[tuple]) -> Iterator[tuple]:
         for number, pairs, n in rows:
-            pairs = np.array(pairs, np.int64)
+            pairs, n = np.frombuffer(pairs, pair_type).astype(np.int64), np.frombuffer(n, np.int64)
             for at in np.flatnonzero(same.value[pairs // size] != pairs % size).tolist():
-                yield number, at, int(pairs[at]), n[at]
+                yield number, at, int(pairs[at]), int(n[at])
 
-    regular = map_rows(chunks.select("pairs", "n"), "pair bigint, n bigint", count_same, 4096)
-    others = stored(map_rows(chunks.select("chunk", "pairs", "n"), "chunk bigint, at int, pair bigint, n bigint", irregular, 4096), "irregular-pairs")
+    regular = map_rows(chunks.select("pairs", "n"), "pair bigint, n bigint", count_same, 4096, read_rows=1)
+    others = stored(map_rows(chunks.select("chunk", "pairs", "n"), "chunk bigint, at int, pair bigint, n bigint", irregular, 4096, read_rows=1), "irregular-pairs")
     counts = stored(regular.unionByName(others.select("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
     top = counts.groupBy((F.col("pair") % size).alias("b")).agg(F.max("n").alias("top"))
     scored = counts.join(F.broadcast(top), F.col("pair") % size == F.col("b")).select("pair", "n", (F.col("n") == F.col("top")).alias("best"))
@@ -213,7 +218,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         vector, vector_best = frequent.value
         for doc_ids, digests, sizes, words, totals, links, pairs, at, pair_n, pair_best in rows:
-            a = np.array(pairs, np.int64) // size
+            a = np.frombuffer(pairs, pair_type).astype(np.int64) // size
             n, best = vector[a], vector_best[a]
             if at:
                 n[at], best[at] = pair_n, pair_best
@@ -224,7 +229,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
 
     columns = "doc_ids", "digests", "sizes", "words", "totals", "links", "pairs", "at", "pair_n", "best"
     out = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
-    return map_rows(chunks.join(answers, "chunk", "left").select(*columns), out, score, 4096)
+    return map_rows(chunks.join(answers, "chunk", "left").select(*columns), out, score, 4096, read_rows=1)
 
 
 def document_alignment(spark: SparkSession, data_dir: str, byte_level_path: str | None = None, pieces_path: str | None = None) -> DataFrame:

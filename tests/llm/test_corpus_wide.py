@@ -170,3 +170,14 @@ def test_token_counts_with_long_white_space(spark, monkeypatch):
     monkeypatch.setattr(token_lengths, "LONG_SPACE", re.compile(r"[^\S\x1c-\x1f]{3,}"))
     for text in made_up_texts(6, 5000, "ab     \n\n\t\x1c\x85 é'"):
         assert token_lengths.text_length(text, usual, whole) == len(usual.encode_ordinary(text))
+
+
+def test_wide_rows_are_stored_in_small_groups(spark):
+    import os
+
+    import pyarrow.dataset as ds
+    from sensekit.llm.storage import WIDE_ROWS, stored
+
+    rows = spark.createDataFrame([(i, bytearray(os.urandom(1 << 20))) for i in range(40)], "id int, data binary").coalesce(1)
+    files = ds.dataset(stored(rows, "wide", **WIDE_ROWS).inputFiles()[0].removeprefix("file://"))
+    assert max(group.num_rows for part in files.get_fragments() for group in part.row_groups) < 20
