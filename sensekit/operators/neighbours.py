@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.nearest import nearest_points
+from ..session import cut_lineage
+
 DAY = ["pid", "local_segment"]
 
 
@@ -40,54 +43,22 @@ def _scales(rows: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
-def _scaled(value: Column, i: int) -> Column:
-    """A value on the participant's scale of feature ``i``; 0 where the feature does not vary among the others."""
-    return F.when(F.col("span")[i] > 0, (value - F.col("low")[i]) / F.col("span")[i]).otherwise(0.0)
-
-
-def nearest_days(rows: DataFrame, features: list[str], k: int, bins: int = 6) -> DataFrame:
+def nearest_days(rows: DataFrame, features: list[str], k: int) -> DataFrame:
     """The ``k`` nearest days of other participants for each day: pid, local_segment, rank, target, others (days to choose from).
 
     Features are scaled by the other participants' days, whose mean also stands for nulls; distance is Euclidean, ties go to
-    the smallest pid, then local_segment. Exact without comparing all days: days lie in blocks cut at quantiles of three
-    features. The boxes around the blocks tell how far the k-th neighbour can be at most, and blocks beyond that are not read.
+    the smallest pid, then local_segment. Of equal days, only those are searched that can be among the ``k`` first.
     """
-    cuts = rows.approxQuantile(features[:3], [i / bins for i in range(1, bins)], 0.01)
-    bin_of = [F.coalesce(sum((F.col(c) > q).cast("int") for q in sorted(set(at))), F.lit(-1)) if at else F.lit(0) for c, at in zip(features, cuts)]
-    days = rows.select(*DAY, "target", F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.concat_ws(",", *bin_of).alias("block"))
-    numbers = range(len(features))
-    per_pid = days.groupBy("block", "pid").agg(
-        F.count("*").alias("n"),
-        *[fn(F.col("x")[i]).alias(f"{name}{i}") for i in numbers for name, fn in (("lo", F.min), ("hi", F.max))],
-        *[F.max(F.col("x")[i].isNull()).alias(f"gap{i}") for i in numbers],
-    )
-    blocks = per_pid.groupBy("block").agg(
-        (F.sum("n") - F.max("n")).alias("sure"),  # days of others, whoever asks
-        *[F.min(f"lo{i}").alias(f"lo{i}") for i in numbers], *[F.max(f"hi{i}").alias(f"hi{i}") for i in numbers],
-        *[F.max(f"gap{i}").alias(f"gap{i}") for i in numbers],
-    )
-    asked = days.join(_scales(rows, features), "pid")
-    asked = asked.withColumn("q", F.array(*[_scaled(F.coalesce(F.col("x")[i], F.col("mean")[i]), i) for i in numbers])).drop("x", "block", "target")
-    # A few hundred blocks at most, whatever the number of days.
-    pairs = asked.crossJoin(F.broadcast(blocks))
-    least, most = F.lit(0.0), F.lit(0.0)
-    for i in numbers:
-        filled = F.when(F.col(f"gap{i}"), F.col("mean")[i])
-        low, high = _scaled(F.least(f"lo{i}", filled), i), _scaled(F.greatest(f"hi{i}", filled), i)
-        q = F.col("q")[i]
-        least = least + F.greatest(low - q, q - high, F.lit(0.0)) ** 2
-        most = most + F.greatest(F.abs(q - low), F.abs(q - high)) ** 2
-    pairs = pairs.withColumn("least", least).withColumn("most", most)
-    within = F.sum("sure").over(Window.partitionBy(*DAY).orderBy("most"))
-    pairs = pairs.withColumn("bound", F.when(within >= k, F.col("most")))
-    pairs = pairs.withColumn("bound", F.min("bound").over(Window.partitionBy(*DAY)))
-    near = pairs.where(F.col("bound").isNull() | (F.col("least") <= F.col("bound") * (1 + 1e-9)))
-    other = days.select(F.col("pid").alias("_pid"), F.col("local_segment").alias("_segment"), "target", "x", "block")
-    tried = near.select(*DAY, "others", "mean", "low", "span", "q", "block").join(other, "block").where("_pid != pid")
-    distance = F.sqrt(sum((F.col("q")[i] - _scaled(F.coalesce(F.col("x")[i], F.col("mean")[i]), i)) ** 2 for i in numbers))
-    tried = tried.select(*DAY, "others", "target", distance.alias("distance"), "_pid", "_segment")
-    order = Window.partitionBy(*DAY).orderBy("distance", "_pid", "_segment")
-    return tried.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(*DAY, "rank", "target", "others")
+    days = rows.select(*DAY, "target", F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
+    points = days.withColumn("_n", F.row_number().over(Window.partitionBy("x", "pid").orderBy("local_segment"))).where(F.col("_n") <= k)
+    # whoever asks is left out: k more days stand in for theirs
+    points = points.withColumn("_n", F.row_number().over(Window.partitionBy("x").orderBy(*DAY))).where(F.col("_n") <= 2 * k)
+    points = points.select(F.col("pid").alias("owner"), F.col("local_segment").alias("item"), F.col("target").cast("int").alias("label"), "x")
+    asked = cut_lineage(days.join(_scales(rows, features), "pid"))
+    filled = F.transform("x", lambda v, i: F.coalesce(v, F.get("mean", i)))
+    queries = asked.select(*DAY, F.col("pid").alias("owner"), filled.alias("x"), "mean", "low", "span")
+    near = nearest_points(points, queries, DAY, k).select(*DAY, "rank", F.col("label").alias("target"))
+    return near.join(asked.select(*DAY, "others"), DAY)
 
 
 def neighbour_predictions(rows: DataFrame, features: list[str], neighbours: tuple[int, ...] = (3, 5, 7)) -> DataFrame:
