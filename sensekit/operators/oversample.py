@@ -10,72 +10,39 @@ neighbour and the interpolation gap come from hashes of the row and slot,
 so the result is the same on every run.
 
 Nearest neighbours are exact without comparing all pairs: repeated feature
-vectors are searched once, and distinct vectors are placed on a 1-D
-projection cut into buckets of about ``bucket_rows`` vectors. A first
-pass over the own and adjacent buckets bounds each row's k-th neighbour
-distance; since projected gaps never exceed true distances, the second pass
-only visits buckets within that bound of the row's projection.
+vectors are searched once, and distinct vectors lie in cells of about
+``bucket_rows`` vectors, of which only those near enough are looked into.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.nearest import nearest_points
 from ..functions.sequence import with_row_numbers
 from ..session import cut_lineage
 
 
-def _dist(features: list[str]) -> F.Column:
-    return F.sqrt(reduce(lambda a, b: a + b, [(F.col("a." + f) - F.col("b." + f)) ** 2 for f in features]))
-
-
-def _band_neighbours(rows: DataFrame, features: list[str], scope: list[str], k: int, bucket_rows: int) -> DataFrame:
-    """``(scope, row_id, nn_rank, nn_id, d)``: the ``k`` nearest other rows by a banded search (ties: smaller id)."""
-    proj = reduce(lambda a, b: a + b, [F.col(f) for f in features]) / math.sqrt(len(features))
-    p = rows.withColumn("_proj", proj)
-    span = p.groupBy(*scope).agg(
-        F.min("_proj").alias("_lo"), F.max("_proj").alias("_hi"), F.count("*").alias("_n")
-    ).withColumn("_bw", F.greatest((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / bucket_rows), F.lit(1e-9)))
-    p = cut_lineage(p.join(span, scope).withColumn("_b", F.floor((F.col("_proj") - F.col("_lo")) / F.col("_bw"))))
-    cols = [*scope, "row_id", "_proj", "_b", "_bw", "_lo", *features]
-    a = p.select(*cols).alias("a")
-
-    def probe(lo: F.Column, hi: F.Column) -> DataFrame:
-        ex = a.withColumn("_q", F.explode(F.sequence(lo, hi))).alias("a")
-        b = p.select(*cols).alias("b")
-        cond = [F.col("a." + s) == F.col("b." + s) for s in scope] + [F.col("a._q") == F.col("b._b"),
-                                                                        F.col("a.row_id") != F.col("b.row_id")]
-        return ex.join(b, reduce(lambda x, y: x & y, cond)).select(
-            *[F.col("a." + s).alias(s) for s in scope], F.col("a.row_id").alias("row_id"),
-            F.col("b.row_id").alias("nn_id"), _dist(features).alias("d"),
-        )
-
-    # pass 1: own and adjacent buckets give an upper bound on the k-th distance
-    first = probe(F.col("a._b") - 1, F.col("a._b") + 1)
-    w = Window.partitionBy(*scope, "row_id").orderBy("d", "nn_id")
-    bound = first.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == k).select(*scope, "row_id", F.col("d").alias("_bound"))
-    top_b = p.groupBy(*scope).agg(F.max("_b").alias("_bmax"))
-    a = a.join(bound, [*scope, "row_id"], "left").join(top_b, scope).alias("a")
-    # rows without k candidates nearby search their whole scope
-    reach = F.col("a._bound") / F.col("a._bw")
-    lo = F.coalesce(F.floor((F.col("a._proj") - F.col("a._lo")) / F.col("a._bw") - reach), F.lit(0))
-    hi = F.coalesce(F.floor((F.col("a._proj") - F.col("a._lo")) / F.col("a._bw") + reach), F.col("a._bmax"))
-    lo = F.greatest(lo, F.lit(0))
-    hi = F.least(hi, F.col("a._bmax"))
-    exact = probe(lo.cast("long"), hi.cast("long"))
-    exact = exact.withColumn("nn_rank", F.row_number().over(w)).filter(F.col("nn_rank") <= k)
-    return exact.select(*scope, "row_id", "nn_rank", "nn_id", "d")
+def _vector_neighbours(vectors: DataFrame, features: list[str], scope: list[str], k: int, cell_rows: int) -> DataFrame:
+    """``(scope, row_id, nn_id, d)``: the ``k`` nearest other vectors of the same scope (ties: smaller id)."""
+    # the scope is one more dimension, in which others are out of reach
+    x = F.array(*[F.col(f).cast("double") for f in features], F.xxhash64(*scope).cast("double"))
+    points = vectors.select(*scope, "row_id", F.col("row_id").alias("owner"), F.col("row_id").alias("item"), F.lit(0).alias("label"), x.alias("x"))
+
+    def view(value: float, last: float) -> F.Column:
+        return F.array(*[F.lit(value)] * len(features), F.lit(last))
+
+    queries = points.select("*", view(0.0, 0.0).alias("mean"), view(0.0, 0.0).alias("low"), view(1.0, 1e-200).alias("span"))
+    near = nearest_points(points, queries, [*scope, "row_id"], k, cell_rows)
+    return near.select(*scope, "row_id", F.col("item").alias("nn_id"), F.col("distance").alias("d"))
 
 
 def nearest_neighbours(rows: DataFrame, features: list[str], scope: list[str], k: int = 5,
-                       bucket_rows: int = 64) -> DataFrame:
+                       bucket_rows: int = 1024) -> DataFrame:
     """``(scope, row_id, nn_rank, nn_id)`` for the ``k`` nearest other rows.
 
-    Repeated feature vectors are searched once: the banded search runs over
+    Repeated feature vectors are searched once: the search runs over
     distinct vectors, then each row takes its candidates from the smallest
     ``k + 1`` row ids of its own vector and of its vector's ``k`` nearest
     vectors, so a vector held by millions of rows adds at most ``k + 1``
@@ -84,7 +51,7 @@ def nearest_neighbours(rows: DataFrame, features: list[str], scope: list[str], k
     """
     r = rows.withColumn("_v", F.xxhash64(*features))
     vectors = r.groupBy(*scope, "_v").agg(*[F.first(f).alias(f) for f in features]).withColumnRenamed("_v", "row_id")
-    vnn = _band_neighbours(vectors, features, scope, k, bucket_rows).select(
+    vnn = _vector_neighbours(vectors, features, scope, k, bucket_rows).select(
         *scope, F.col("row_id").alias("_v"), F.col("nn_id").alias("_u"), "d"
     )
     ids = r.select(*scope, "_v", "row_id")
