@@ -86,6 +86,8 @@ def test_ingested_batch_adds_one_file_per_participant(spark, tmp_path):
         "pid string, phone_device_ids string, phone_platforms string, fitbit_device_ids string, phone_start_date string, "
         "phone_end_date string, fitbit_start_date string, fitbit_end_date string",
     )
+    roster.write.parquet(str(tmp_path / "roster"))
+    roster = spark.read.parquet(str(tmp_path / "roster"))  # of known size: joined without a shuffle
     rows = [(t, f"phone{i}", t % 4) for i in range(4) for t in range(50)]
     spark.createDataFrame(rows + rows[:20], SCREEN_SCHEMA).repartition(3).write.parquet(source)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks for few rows
