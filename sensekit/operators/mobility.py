@@ -28,6 +28,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,58 +77,65 @@ def bin_positions(projected: DataFrame, bin_ms: int = BIN_MS) -> DataFrame:
     return b.withColumn("burst", F.col("bin") - F.row_number().over(w)).select("pid", "day", "burst", "bin", "t", "x", "y")
 
 
-def _is_flight(x: np.ndarray, y: np.ndarray, r: float, w: float) -> bool:
-    dx, dy = x[-1] - x[0], y[-1] - y[0]
-    chord = math.hypot(dx, dy)
-    if chord < r or np.min(np.hypot(np.diff(x), np.diff(y))) < r:
-        return False
-    if len(x) == 2:
-        return True
-    off = np.abs((x[1:-1] - x[0]) * dy - (y[1:-1] - y[0]) * dx) / chord
-    return bool(off.max() <= w)
-
-
 def _flights_and_pauses(t: np.ndarray, x: np.ndarray, y: np.ndarray, r: float, w: float) -> list[list]:
     """Greedy split of one burst into [kind, t0, t1, x0, y0, x1, y1] segments."""
-    n = len(t)
+    ts, xs, ys = t.tolist(), x.tolist(), y.tolist()
+    n = len(ts)
     if n == 1:
-        return [["pause", t[0], t[0], x[0], y[0], x[0], y[0]]]
-    out, a, k, since = [], 0, 1, t[0]
+        return [["pause", ts[0], ts[0], xs[0], ys[0], xs[0], ys[0]]]
+
+    def straight(a: int, k: int, end: int) -> bool:
+        # whether the bins k to end - 1 lie within w of the chord from a to end
+        dx, dy = xs[end] - xs[a], ys[end] - ys[a]
+        chord = math.hypot(dx, dy)
+        if chord < r:
+            return False
+        off = np.abs((x[k:end] - xs[a]) * dy - (y[k:end] - ys[a]) * dx) / chord
+        return bool(off.max() <= w)
+
+    out, a, k, since = [], 0, 1, ts[0]
     while k < n:
-        path = [a, k]
-        if not _is_flight(x[path], y[path], r, w):
+        if math.hypot(xs[k] - xs[a], ys[k] - ys[a]) < r:
             k += 1  # absorbed into the pause at the anchor
             continue
         j = k
-        while j + 1 < n and _is_flight(x[[a, *range(k, j + 2)]], y[[a, *range(k, j + 2)]], r, w):
+        while j + 1 < n and not math.hypot(xs[j + 1] - xs[j], ys[j + 1] - ys[j]) < r and straight(a, k, j + 1):
             j += 1
-        start = t[k - 1]
+        start = ts[k - 1]
         if start > since:
-            out.append(["pause", since, start, x[a], y[a], x[a], y[a]])
-        out.append(["flight", start, t[j], x[a], y[a], x[j], y[j]])
-        a, k, since = j, j + 1, t[j]
-    if t[n - 1] > since or not out:
-        out.append(["pause", since, t[n - 1], x[a], y[a], x[a], y[a]])
+            out.append(["pause", since, start, xs[a], ys[a], xs[a], ys[a]])
+        out.append(["flight", start, ts[j], xs[a], ys[a], xs[j], ys[j]])
+        a, k, since = j, j + 1, ts[j]
+    if ts[n - 1] > since or not out:
+        out.append(["pause", since, ts[n - 1], xs[a], ys[a], xs[a], ys[a]])
     return out
 
 
 def _collapse_pauses(segs: list[list], pause_m: float, pause_s: float) -> list[list]:
     """Merge runs of segments within ``pause_m`` of their centroid lasting ``pause_s`` (or all pauses) into one pause."""
+    if len(segs) == 1:
+        return segs
+    xs, ys = [v for s in segs for v in (s[3], s[5])], [v for s in segs for v in (s[4], s[6])]
+    ax, ay = np.array(xs), np.array(ys)
     out, i = [], 0
     while i < len(segs):
-        pts = [(segs[i][3], segs[i][4]), (segs[i][5], segs[i][6])]
-        j = i + 1
+        # the run's centroid and bounding box grow with it; only where the box reaches too far are the points looked at
+        sx, sy = xs[2 * i] + xs[2 * i + 1], ys[2 * i] + ys[2 * i + 1]
+        box = min(xs[2 * i:2 * i + 2]), max(xs[2 * i:2 * i + 2]), min(ys[2 * i:2 * i + 2]), max(ys[2 * i:2 * i + 2])
+        cx, cy, j = sx / 2, sy / 2, i + 1
         while j < len(segs):
-            cand = pts + [(segs[j][3], segs[j][4]), (segs[j][5], segs[j][6])]
-            c = np.mean(cand, axis=0)
-            if max(math.hypot(px - c[0], py - c[1]) for px, py in cand) > pause_m:
-                break
-            pts, j = cand, j + 1
+            (xa, xb), (ya, yb), n = xs[2 * j:2 * j + 2], ys[2 * j:2 * j + 2], 2 * (j - i + 1)
+            sx, sy = sx + xa + xb, sy + ya + yb
+            mx, my = sx / n, sy / n
+            box = min(box[0], xa, xb), max(box[1], xa, xb), min(box[2], ya, yb), max(box[3], ya, yb)
+            if math.hypot(max(mx - box[0], box[1] - mx), max(my - box[2], box[3] - my)) > pause_m:
+                if np.hypot(ax[2 * i:2 * j + 2] - mx, ay[2 * i:2 * j + 2] - my).max() > pause_m:
+                    break
+            cx, cy, j = mx, my, j + 1
         run = segs[i:j]
         long_enough = (run[-1][2] - run[0][1]) >= pause_s * 1000
         if j - i > 1 and (long_enough or all(s[0] == "pause" for s in run)):
-            c = np.mean(pts, axis=0)
-            out.append(["pause", run[0][1], run[-1][2], c[0], c[1], c[0], c[1]])
+            out.append(["pause", run[0][1], run[-1][2], cx, cy, cx, cy])
             i = j
         else:
             out.append(segs[i])
@@ -153,38 +161,43 @@ def extract_segments(bins: DataFrame, r: float = math.sqrt(10), w: float | None
     else:
         width = bins.withColumn("w", F.lit(float(w)))
 
-    def per_day(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_day(day: pa.Table) -> pa.Table:
         # one participant's UTC day: at most 86 400 000 / bin_ms bins, walked burst by burst
-        pdf = pdf.sort_values("t")
-        segs = []
-        for _, b in pdf.groupby("burst", sort=True):
-            part = _flights_and_pauses(b["t"].to_numpy(), b["x"].to_numpy(), b["y"].to_numpy(), r, float(b["w"].iloc[0]))
-            segs.extend(_collapse_pauses(part, pause_m, pause_s))
-        out = pd.DataFrame(segs, columns=["kind", "t0", "t1", "x0", "y0", "x1", "y1"])
-        out.insert(0, "pid", pdf["pid"].iloc[0])
-        return out.astype({"t0": "int64", "t1": "int64"})
-
-    return width.groupBy("pid", "day").applyInPandas(per_day, SEGMENT_SCHEMA)
+        t, x, y, burst = (day[c].to_numpy() for c in ("t", "x", "y", "burst"))
+        order = np.argsort(t)
+        t, x, y, burst = t[order], x[order], y[order], burst[order]
+        first = np.flatnonzero(np.r_[True, burst[1:] != burst[:-1]])
+        end = np.r_[first[1:], len(t)]
+        # a burst of one bin is a pause as it stands; only longer ones are walked
+        lone = first[end - first == 1]
+        wide, segs = day["w"][0].as_py(), []
+        for a, b in zip(first.tolist(), end.tolist()):
+            if b - a > 1:
+                segs.extend(_collapse_pauses(_flights_and_pauses(t[a:b], x[a:b], y[a:b], r, wide), pause_m, pause_s))
+        walked = list(zip(*segs)) or [()] * 7
+        cols = [np.r_[one, np.array(more, one.dtype)] for one, more in zip((t[lone], t[lone], x[lone], y[lone], x[lone], y[lone]), walked[1:])]
+        kinds = pa.array(["pause"] * len(lone) + list(walked[0]), pa.string())
+        pids = pa.array([day["pid"][0].as_py()] * len(kinds), pa.string())
+        return pa.table([pids, kinds, *cols], ["pid", "kind", "t0", "t1", "x0", "y0", "x1", "y1"])
+
+    return width.select("pid", "day", "burst", "t", "x", "y", "w").groupBy("pid", "day").applyInArrow(per_day, SEGMENT_SCHEMA)
 
 
 def fill_gaps(segments: DataFrame, pause_m: float = 60.0) -> DataFrame:
     """Segments plus a straight flight (or pause, for close ends) over every gap between two segments; ``filled`` marks them."""
     n = with_neighbours(segments, ["pid"], ["t0", "t1"], ["t1", "x1", "y1"], bucket=F.floor(F.col("t0") / DAY_MS))
-    gaps = n.filter(F.col("prev").isNotNull() & (F.col("prev.t1") < F.col("t0"))).select(
-        "pid",
-        F.when(F.hypot(F.col("x0") - F.col("prev.x1"), F.col("y0") - F.col("prev.y1")) <= pause_m, "pause")
-        .otherwise("flight").alias("kind"),
-        F.col("prev.t1").alias("t0"), F.col("t0").alias("t1"),
-        F.col("prev.x1").alias("x0"), F.col("prev.y1").alias("y0"), F.col("x0").alias("x1"), F.col("y0").alias("y1"),
-    )
-    close = F.col("kind") == "pause"
-    gaps = gaps.withColumn("x0", F.when(close, (F.col("x0") + F.col("x1")) / 2).otherwise(F.col("x0"))).withColumn(
-        "y0", F.when(close, (F.col("y0") + F.col("y1")) / 2).otherwise(F.col("y0"))
-    )
-    gaps = gaps.withColumn("x1", F.when(close, F.col("x0")).otherwise(F.col("x1"))).withColumn(
-        "y1", F.when(close, F.col("y0")).otherwise(F.col("y1"))
-    )
-    return segments.withColumn("filled", F.lit(False)).unionByName(gaps.withColumn("filled", F.lit(True)))
+    close = F.hypot(F.col("x0") - F.col("prev.x1"), F.col("y0") - F.col("prev.y1")) <= pause_m
+    mid_x, mid_y = (F.col("prev.x1") + F.col("x0")) / 2, (F.col("prev.y1") + F.col("y0")) / 2
+    gap = {
+        "kind": F.when(close, "pause").otherwise("flight"), "t0": F.col("prev.t1"), "t1": F.col("t0"),
+        "x0": F.when(close, mid_x).otherwise(F.col("prev.x1")), "y0": F.when(close, mid_y).otherwise(F.col("prev.y1")),
+        "x1": F.when(close, mid_x).otherwise(F.col("x0")), "y1": F.when(close, mid_y).otherwise(F.col("y0")),
+        "filled": F.lit(True),
+    }
+    own = F.struct(*[F.col(c) for c in gap if c != "filled"], F.lit(False).alias("filled"))
+    # each segment brings the gap before it, so the segments are worked out once
+    before = F.when(F.col("prev.t1") < F.col("t0"), F.array(own, F.struct(*[v.alias(c) for c, v in gap.items()])))
+    return n.select("pid", F.inline(F.coalesce(before, F.array(own))))
 
 
 def with_coordinates(segments: DataFrame, projection: DataFrame) -> DataFrame:

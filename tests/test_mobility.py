@@ -177,3 +177,22 @@ def test_bins_average_and_bursts_split_at_gaps_and_days(spark):
     for b, _, day, burst in got:
         runs.setdefault((day, burst), []).append(b)
     assert sorted(runs.values()) == [[0, 1, 2], [5, 6]]
+
+
+def test_days_are_walked_once_and_lone_bins_are_pauses(spark, capsys):
+    from sensekit.operators.mobility import extract_segments
+
+    # made-up bins: ten 20 m steps in a row, then two lone bins an hour apart
+    rows = [("p", 0, 0, k * 10_000, k * 20.0, 0.0) for k in range(10)] + [("p", 0, 1, HOUR, 200.0, 0.0), ("p", 0, 2, 2 * HOUR, 5000.0, 0.0)]
+    bins = spark.createDataFrame(rows, "pid string, day long, burst long, t long, x double, y double")
+    trajectory = fill_gaps(extract_segments(bins))
+    trajectory.explain()
+    assert capsys.readouterr().out.count("FlatMapGroups") == 1
+    got = sorted((r.t0, r.t1, r.kind, r.x0, r.x1, r.filled) for r in trajectory.collect())
+    assert got == [
+        (0, 90_000, "flight", 0.0, 180.0, False),
+        (90_000, HOUR, "pause", 190.0, 190.0, True),
+        (HOUR, HOUR, "pause", 200.0, 200.0, False),
+        (HOUR, 2 * HOUR, "flight", 200.0, 5000.0, True),
+        (2 * HOUR, 2 * HOUR, "pause", 5000.0, 5000.0, False),
+    ]
