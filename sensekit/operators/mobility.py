@@ -218,19 +218,17 @@ def with_coordinates(segments: DataFrame, projection: DataFrame) -> DataFrame:
 def _farthest_first(points: DataFrame, seeds: DataFrame, upto: int) -> DataFrame:
     """Extend nested seeds (pid, center_id, x, y) per participant to ``upto`` picks by farthest-first traversal."""
     for _ in range(upto):
-        have = seeds.groupBy("pid").agg(F.count("*").alias("_m"))
-        d = points.join(seeds.select("pid", F.col("x").alias("_sx"), F.col("y").alias("_sy")), "pid").groupBy(
-            "pid", "x", "y", "weight", "t0"
-        ).agg(F.min(F.hypot(F.col("x") - F.col("_sx"), F.col("y") - F.col("_sy"))).alias("_d"))
-        pick = d.filter(F.col("_d") > 0).groupBy("pid").agg(
-            F.max_by(F.struct("x", "y"), F.struct("_d", "weight", -F.col("t0"))).alias("_p")
-        )
-        pick = pick.join(have, "pid").filter(F.col("_m") < upto).select(
-            "pid", F.col("_m").alias("center_id"), F.col("_p.x").alias("x"), F.col("_p.y").alias("y")
+        # a few seeds per participant go to the points, which stay where they are
+        packed = seeds.groupBy("pid").agg(F.count("*").alias("_m"), F.collect_list(F.struct("x", "y")).alias("_seeds"))
+        apart = F.array_min(F.transform("_seeds", lambda c: F.hypot(F.col("x") - c["x"], F.col("y") - c["y"])))
+        d = points.join(packed.filter(F.col("_m") < upto), "pid").withColumn("_d", apart).filter(F.col("_d") > 0)
+        pick = d.groupBy("pid").agg(
+            F.max("_m").alias("center_id"), F.max_by(F.struct("x", "y"), F.struct("_d", "weight", -F.col("t0"))).alias("_p")
         )
+        pick = cut_lineage(pick.select("pid", "center_id", "_p.x", "_p.y"))
         if pick.isEmpty():
             break
-        seeds = cut_lineage(seeds.unionByName(pick))
+        seeds = seeds.unionByName(pick)
     return seeds
 
 
@@ -294,7 +292,7 @@ def significant_locations(trajectory: DataFrame, zones: DataFrame, radius_m: flo
         centres = centres.unionByName(lone)
     mid_ms = ((F.col("t0") + F.col("t1")) / 2).cast("long")
     hour = F.hour(local_wallclock(mid_ms, F.col("tz")))
-    near = pauses.join(zones.select("pid", "tz"), "pid", "left").join(centres, "pid").filter(
+    near = pauses.filter(F.col("secs") > 0).join(zones.select("pid", "tz"), "pid", "left").join(centres, "pid").filter(
         F.hypot(F.col("x") - F.col("cx"), F.col("y") - F.col("cy")) < radius_m
     )
     night = (hour >= 21) | (hour < 6)

@@ -196,3 +196,20 @@ def test_days_are_walked_once_and_lone_bins_are_pauses(spark, capsys):
         (HOUR, 2 * HOUR, "flight", 200.0, 5000.0, True),
         (2 * HOUR, 2 * HOUR, "pause", 5000.0, 5000.0, False),
     ]
+
+
+def test_each_round_of_seeds_writes_only_its_picks(spark, monkeypatch):
+    from sensekit.operators import mobility
+
+    written = []
+
+    def counted(df):
+        written.append(df.count())
+        return df
+
+    monkeypatch.setattr(mobility, "cut_lineage", counted)
+    points = spark.createDataFrame([("p", float(x), 0.0, 1, x) for x in (0, 1, 50, 90, 100)], "pid string, x double, y double, weight long, t0 long")
+    seeds = spark.createDataFrame([("p", 0, 0.0, 0.0)], "pid string, center_id int, x double, y double")
+    got = mobility._farthest_first(points, seeds, 4).orderBy("center_id").collect()
+    assert [(r.center_id, r.x) for r in got] == [(0, 0.0), (1, 100.0), (2, 50.0), (3, 90.0)]
+    assert written == [1, 1, 1, 0]
