@@ -161,26 +161,26 @@ def extract_segments(bins: DataFrame, r: float = math.sqrt(10), w: float | None
     else:
         width = bins.withColumn("w", F.lit(float(w)))
 
-    def per_day(day: pa.Table) -> pa.Table:
-        # one participant's UTC day: at most 86 400 000 / bin_ms bins, walked burst by burst
-        t, x, y, burst = (day[c].to_numpy() for c in ("t", "x", "y", "burst"))
+    def per_week(bins: pa.Table) -> pa.Table:
+        # one participant's seven UTC days: at most 604 800 000 / bin_ms bins, walked burst by burst
+        t, x, y, day, burst = (bins[c].to_numpy() for c in ("t", "x", "y", "day", "burst"))
         order = np.argsort(t)
-        t, x, y, burst = t[order], x[order], y[order], burst[order]
-        first = np.flatnonzero(np.r_[True, burst[1:] != burst[:-1]])
+        t, x, y, day, burst = t[order], x[order], y[order], day[order], burst[order]
+        first = np.flatnonzero(np.r_[True, (burst[1:] != burst[:-1]) | (day[1:] != day[:-1])])
         end = np.r_[first[1:], len(t)]
         # a burst of one bin is a pause as it stands; only longer ones are walked
         lone = first[end - first == 1]
-        wide, segs = day["w"][0].as_py(), []
+        wide, segs = bins["w"][0].as_py(), []
         for a, b in zip(first.tolist(), end.tolist()):
             if b - a > 1:
                 segs.extend(_collapse_pauses(_flights_and_pauses(t[a:b], x[a:b], y[a:b], r, wide), pause_m, pause_s))
         walked = list(zip(*segs)) or [()] * 7
         cols = [np.r_[one, np.array(more, one.dtype)] for one, more in zip((t[lone], t[lone], x[lone], y[lone], x[lone], y[lone]), walked[1:])]
         kinds = pa.array(["pause"] * len(lone) + list(walked[0]), pa.string())
-        pids = pa.array([day["pid"][0].as_py()] * len(kinds), pa.string())
+        pids = pa.array([bins["pid"][0].as_py()] * len(kinds), pa.string())
         return pa.table([pids, kinds, *cols], ["pid", "kind", "t0", "t1", "x0", "y0", "x1", "y1"])
 
-    return width.select("pid", "day", "burst", "t", "x", "y", "w").groupBy("pid", "day").applyInArrow(per_day, SEGMENT_SCHEMA)
+    return width.select("pid", "day", "burst", "t", "x", "y", "w").groupBy("pid", F.floor(F.col("day") / 7)).applyInArrow(per_week, SEGMENT_SCHEMA)
 
 
 def fill_gaps(segments: DataFrame, pause_m: float = 60.0) -> DataFrame:
@@ -316,25 +316,24 @@ def _turn(o, a, b) -> float:
 
 
 def _diameter(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Largest distance between two points of the group, over its convex hull."""
-    pts = np.unique(pdf[["x", "y"]].to_numpy(), axis=0)
-    if len(pts) > 2:
-        pts = pts[np.lexsort((pts[:, 1], pts[:, 0]))]
-
-        def half(seq):
-            h = []
-            for p in seq:
-                while len(h) >= 2 and _turn(h[-2], h[-1], p) <= 0:
-                    h.pop()
-                h.append(p)
-            return h[:-1]
-
-        pts = np.array(half(pts) + half(pts[::-1]))
-    d = 0.0
-    if len(pts) > 1:
-        diff = pts[:, None, :] - pts[None, :, :]
-        d = float(np.sqrt((diff ** 2).sum(axis=2)).max())
-    return pd.DataFrame({"pid": [pdf["pid"].iloc[0]], "local_date": [pdf["local_date"].iloc[0]], "maxdiam": [d]})
+    """Largest distance between two points of each participant and day, over their convex hull."""
+
+    def half(seq):
+        h = []
+        for p in seq:
+            while len(h) >= 2 and _turn(h[-2], h[-1], p) <= 0:
+                h.pop()
+            h.append(p)
+        return h[:-1]
+
+    out = []
+    for (pid, date), day in pdf.groupby(["pid", "local_date"], sort=False, dropna=False):
+        pts = sorted(set(zip(day["x"].tolist(), day["y"].tolist())))
+        if len(pts) > 2:
+            pts = half(pts) + half(pts[::-1])
+        x, y = np.array(pts).T
+        out.append((pid, date, float(np.hypot(x[:, None] - x, y[:, None] - y).max())))
+    return pd.DataFrame(out, columns=["pid", "local_date", "maxdiam"])
 
 
 def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, radius_m: float = 200.0) -> DataFrame:
@@ -377,9 +376,9 @@ def daily_mobility(trajectory: DataFrame, places: DataFrame, zones: DataFrame, r
         F.sum(F.when(~F.col("filled"), F.col("secs")).otherwise(0.0)).alias("_fobs"),
     )
     spread = s.groupBy(*keys).agg(F.max("_hd").alias("maxhomedist"))
-    diam = s.select("pid", "local_date", "x0", "y0").withColumnsRenamed({"x0": "x", "y0": "y"}).groupBy(*keys).applyInPandas(
-        _diameter, "pid string, local_date date, maxdiam double"
-    )
+    # a participant's month at a time: a call for every day would cost more than its work
+    points = s.select("pid", "local_date", F.col("x0").alias("x"), F.col("y0").alias("y"))
+    diam = points.groupBy("pid", F.trunc("local_date", "month")).applyInPandas(_diameter, "pid string, local_date date, maxdiam double")
     at = pz.join(places.select("pid", "place", F.col("x").alias("px"), F.col("y").alias("py")), "pid").filter(
         F.hypot(F.col("x0") - F.col("px"), F.col("y0") - F.col("py")) < radius_m
     ).groupBy(*keys, "place").agg(F.sum("secs").alias("_t"))
@@ -458,8 +457,8 @@ def routine_index(trajectory: DataFrame, zones: DataFrame, radius_m: float = 200
     s = trajectory.join(zones.select("pid", "tz"), "pid")
     first = F.date_trunc("HOUR", local_wallclock(F.col("t0"), tz))
     last = local_wallclock(F.col("t1"), tz)
-    marks = F.sequence(F.timestamp_add("MINUTE", F.lit(-30), first), last, F.expr("INTERVAL 30 MINUTES"))
-    c = s.withColumn("_wc", F.explode(marks)).filter(F.minute("_wc") == 30)
+    marks = F.sequence(F.timestamp_add("MINUTE", F.lit(-30), first), last, F.expr("INTERVAL 1 HOUR"))
+    c = s.withColumn("_wc", F.explode(marks))
     c = c.withColumn("_ms", wallclock_to_ms(F.col("_wc"), tz)).filter((F.col("_ms") >= F.col("t0")) & (F.col("_ms") < F.col("t1")))
     frac = F.when(F.col("t1") > F.col("t0"), (F.col("_ms") - F.col("t0")) / (F.col("t1") - F.col("t0"))).otherwise(0.0)
     c = c.select(

@@ -198,6 +198,12 @@ def test_days_are_walked_once_and_lone_bins_are_pauses(spark, capsys):
     ]
 
 
+def test_diameter_of_several_days_at_once():
+    day1, day2 = pd.Timestamp("2026-03-01").date(), pd.Timestamp("2026-03-02").date()
+    pdf = pd.DataFrame({"pid": "p", "local_date": [day1, day2, day1, day2, day1], "x": [0.0, 7.0, 3.0, 7.0, 1.0], "y": [0.0, 1.0, 4.0, 1.0, 1.0]})
+    assert _diameter(pdf).values.tolist() == [["p", day1, 5.0], ["p", day2, 0.0]]
+
+
 def test_each_round_of_seeds_writes_only_its_picks(spark, monkeypatch):
     from sensekit.operators import mobility
 
