@@ -33,6 +33,15 @@ def test_neighbours_cross_bucket_edges(spark):
     assert got["n"].fillna(-1).astype("int64").tolist() == pdf["n"].fillna(-1).astype("int64").tolist()
 
 
+def test_neighbours_move_rows_twice(spark):
+    df = spark.createDataFrame(_rows(), "k string, timestamp long, v int")
+    got = with_neighbours(df, ["k"], ["timestamp", "v"], ["timestamp", "v"])
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 2
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # once by bucket, once to join the buckets' ends
+
+
 def test_run_ids_continue_across_buckets(spark):
     rows = _rows(seed=2)
     df = spark.createDataFrame(rows, "k string, timestamp long, v int").dropDuplicates(["k", "timestamp"])
